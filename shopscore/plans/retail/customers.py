@@ -19,7 +19,8 @@ from shopscore.operators.stats import exact_percentiles, quintile_score
 from shopscore.plans.retail.lines import last_years, lines_job as _job, pct, revenue
 from shopscore.session import checkpoint_root
 
-_ALL = Window.partitionBy()
+def _all():
+    return Window.partitionBy()
 
 # Segment rules, first match wins: (label, condition on r_score and f_score).
 RFM_SEGMENTS = [
@@ -164,8 +165,8 @@ def membership_retention(lines: DataFrame, years_back: int = 1) -> DataFrame:
     per = per_cust.groupBy("member_type").agg(F.count(F.lit(1)).alias("customers"),
                                               F.count_if(F.col("_n") > 1).alias("retained"))
     per = per.withColumn("retention_pct", pct(F.col("retained"), F.col("customers")))
-    p = F.max(F.when(F.col("member_type") == "Prime", F.col("retention_pct"))).over(_ALL)
-    n = F.max(F.when(F.col("member_type") == "Non-Prime", F.col("retention_pct"))).over(_ALL)
+    p = F.max(F.when(F.col("member_type") == "Prime", F.col("retention_pct"))).over(_all())
+    n = F.max(F.when(F.col("member_type") == "Non-Prime", F.col("retention_pct"))).over(_all())
     return per.withColumn("ratio", F.when(n != 0, p / n))
 
 

@@ -14,7 +14,8 @@ from shopscore.operators.calendar import fill_spine, period_end, period_start
 from shopscore.operators.ranking import top_k
 from shopscore.plans.retail.lines import lines_job as _job, last_years, latest_year, month_name, pct, read_lines, revenue
 
-_ALL = Window.partitionBy()
+def _all():
+    return Window.partitionBy()
 
 
 def _growth(series: DataFrame, order_col: str, value: str = "revenue") -> DataFrame:
@@ -97,8 +98,8 @@ def top15_subcategories(lines: DataFrame, k: int = 15, share_top: int = 10, year
     """Top subcategories by six-year revenue with each share and the top-ten share of all revenue."""
     per = last_years(lines, years_back).groupBy("subcategory").agg(revenue().alias("revenue"))
     ranked = top_k(per, None, [F.col("revenue").desc(), F.col("subcategory").asc()])
-    total = F.sum("revenue").over(_ALL)
-    top_sum = F.sum(F.when(F.col("rank") <= share_top, F.col("revenue"))).over(_ALL)
+    total = F.sum("revenue").over(_all())
+    top_sum = F.sum(F.when(F.col("rank") <= share_top, F.col("revenue"))).over(_all())
     ranked = ranked.select("rank", "subcategory", "revenue",
                            (F.col("revenue") / total * 100.0).alias("share_pct"),
                            (top_sum / total * 100.0).alias("top10_share_pct"))
@@ -159,7 +160,7 @@ def month_weekday_heatmap(lines: DataFrame, years_back: int = 5) -> DataFrame:
 def _pooled_months(lines: DataFrame) -> DataFrame:
     per = lines.groupBy(F.month("order_date").cast("int").alias("month")).agg(
         F.first(month_name()).alias("month_name"), revenue().alias("revenue"))
-    return per.withColumn("_avg", F.avg("revenue").over(_ALL))
+    return per.withColumn("_avg", F.avg("revenue").over(_all()))
 
 
 def peak_months(lines: DataFrame, factor: float = 1.1, years_back: int = 5) -> DataFrame:
@@ -182,8 +183,8 @@ def prime_lift(lines: DataFrame, years_back: int = 5) -> DataFrame:
     per = last_years(lines, years_back).where(F.col("is_prime_member").isNotNull()).groupBy(
         "is_prime_member").agg(F.avg("final_amount_inr").alias("mean_value"),
                                revenue().alias("total_value"), F.count(F.lit(1)).alias("line_count"))
-    p = F.max(F.when(F.col("is_prime_member"), F.col("mean_value"))).over(_ALL)
-    n = F.max(F.when(~F.col("is_prime_member"), F.col("mean_value"))).over(_ALL)
+    p = F.max(F.when(F.col("is_prime_member"), F.col("mean_value"))).over(_all())
+    n = F.max(F.when(~F.col("is_prime_member"), F.col("mean_value"))).over(_all())
     return per.withColumn("aov_lift_pct", F.try_divide(p - n, n) * 100.0)
 
 
