@@ -50,3 +50,30 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], rank_col: str = "r
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
     ranked = ordered.join(F.broadcast(offsets), "_part")
     return ranked.withColumn(rank_col, F.col("_off") + F.col("_local") + 1).drop("_mid", "_part", "_local", "_off")
+
+
+def prefix_max_before(df: DataFrame, order: Sequence[Column | str], value: str, out: str,
+                      partitions: int | None = None) -> DataFrame:
+    """For each row, the maximum of ``value`` over all rows strictly before it in ``order``.
+
+    Rows are range-partitioned on ``order`` (balanced by sampling), so each
+    partition holds a contiguous slice of the order. Inside a partition a
+    window over the slice gives the running maximum; the maxima of earlier
+    partitions (one row per partition) supply the rest. The slice assignment
+    is checkpointed so both passes agree.
+    """
+    from shopscore.session import checkpoint_root
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = sliced.checkpoint(eager=True)
+    inside = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.withColumn("_lb", F.max(value).over(inside))
+    tops = sliced.groupBy("_slice").agg(F.max(value).alias("_top"))
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tops.select("_slice", F.max("_top").over(earlier).alias("_ob"))
+    # One row per slice: bounded by the partition count.
+    joined = local.join(F.broadcast(offsets), "_slice", "left")
+    return joined.withColumn(out, F.greatest("_lb", "_ob")).drop("_slice", "_lb", "_ob")
