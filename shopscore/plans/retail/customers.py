@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopscore.operators.dedup import first_n_per_key
 from shopscore.operators.ranking import global_rank, top_k
 from shopscore.operators.stats import exact_percentiles, quintile_score
-from shopscore.plans.retail.lines import last_years, lines_job as _job, pct, revenue
+from shopscore.plans.retail.lines import last_years, lines_job as _job, pct, retail_sql, revenue
 from shopscore.session import checkpoint_root
 
 def _all():
@@ -252,3 +252,130 @@ churn_risk_job = _job(churn_risk)
 churn_recency_job = _job(churn_recency)
 persona_spend_job = _job(persona_spend)
 persona_top_offer_job = _job(persona_top_offer)
+
+
+_RFM_CTES = """
+, c AS (SELECT customer_id, CAST(date_diff('day', max(order_date), (SELECT max(order_date) FROM win)) AS INT) recency,
+               count(*) frequency, sum(final_amount_inr) monetary FROM win GROUP BY 1),
+e AS (SELECT quantile_cont(monetary, [0.2, 0.4, 0.6, 0.8]) em, quantile_cont(recency, [0.2, 0.4, 0.6, 0.8]) er,
+             count(*) n FROM c),
+s AS (SELECT c.*,
+        CAST(6 - (1 + (recency > er[1])::INT + (recency > er[2])::INT + (recency > er[3])::INT
+                    + (recency > er[4])::INT) AS INT) r_score,
+        CAST(CASE WHEN n <= 1 THEN 1 ELSE greatest(1, ceil(5 * (row_number() OVER (ORDER BY frequency, customer_id) - 1)
+                                                          / (n - 1))) END AS INT) f_score,
+        CAST(1 + (monetary > em[1])::INT + (monetary > em[2])::INT + (monetary > em[3])::INT
+               + (monetary > em[4])::INT AS INT) m_score
+      FROM c, e),
+seg AS (SELECT *, CASE WHEN r_score >= 4 AND f_score >= 4 THEN 'Champions'
+                       WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal Customers'
+                       WHEN r_score >= 4 AND f_score < 3 THEN 'New Customers'
+                       WHEN r_score < 3 AND f_score >= 4 THEN 'At Risk'
+                       WHEN r_score <= 2 AND f_score <= 2 THEN 'Lost'
+                       ELSE 'Potential Enthusiasts' END segment FROM s)"""
+
+RFM_SEGMENTS_SQL = retail_sql(_RFM_CTES + """
+SELECT customer_id, recency, frequency, monetary, r_score, f_score, m_score, segment FROM seg""", 1)
+
+RFM_SEGMENT_SUMMARY_SQL = retail_sql(_RFM_CTES + """,
+q AS (SELECT segment, count(*) customers, min(monetary) mn, quantile_cont(monetary, 0.25) q1,
+             quantile_cont(monetary, 0.5) med, quantile_cont(monetary, 0.75) q3, max(monetary) mx,
+             list(customer_id ORDER BY customer_id)[1:5] sample_customers FROM seg GROUP BY 1)
+SELECT q.segment, customers, mn monetary_min, q1 monetary_q1, med monetary_median, q3 monetary_q3, mx monetary_max,
+       (SELECT count(*) FROM seg WHERE seg.segment = q.segment
+          AND (monetary < q1 - 1.5 * (q3 - q1) OR monetary > q3 + 1.5 * (q3 - q1))) outliers, sample_customers
+FROM q""", 1)
+
+_PURCHASES = """
+, p AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date, transaction_id) pn FROM win)"""
+
+PURCHASE_EVOLUTION_SQL = retail_sql(_PURCHASES + """
+SELECT CAST(pn AS INT) purchase_number, avg(final_amount_inr) mean_value, count(*) lines FROM p WHERE pn <= 10
+GROUP BY 1""", 1)
+
+CATEGORY_TRANSITIONS_SQL = retail_sql(_PURCHASES + """,
+t AS (SELECT a.subcategory from_subcategory, b.subcategory to_subcategory, count(*) customers
+      FROM p a JOIN p b ON a.customer_id = b.customer_id AND a.pn = 1 AND b.pn = 2 GROUP BY 1, 2)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY customers DESC, from_subcategory NULLS FIRST,
+                                              to_subcategory NULLS FIRST) AS INT) rank, * FROM t) WHERE rank <= 20""", 1)
+
+REPEAT_CONVERSION_SQL = retail_sql(_PURCHASES + """
+SELECT count(DISTINCT customer_id) total_customers, count(*) FILTER (WHERE pn = 2) repeat_customers,
+       (count(*) FILTER (WHERE pn = 2)) / count(DISTINCT customer_id) * 100 repeat_rate_pct,
+       (SELECT avg(date_diff('day', a.order_date, b.order_date)) FROM p a JOIN p b
+          ON a.customer_id = b.customer_id AND a.pn = 1 AND b.pn = 2) avg_days_to_second
+FROM p""", 1)
+
+PRIME_PROFILE_SQL = retail_sql("""
+SELECT avg(final_amount_inr) FILTER (WHERE is_prime_member) prime_aov,
+       avg(final_amount_inr) FILTER (WHERE NOT is_prime_member) non_prime_aov,
+       (avg(final_amount_inr) FILTER (WHERE is_prime_member) - avg(final_amount_inr) FILTER (WHERE NOT is_prime_member))
+         / avg(final_amount_inr) FILTER (WHERE NOT is_prime_member) * 100 aov_lift_pct,
+       count(*) FILTER (WHERE is_prime_member) / count(DISTINCT customer_id) FILTER (WHERE is_prime_member)
+         prime_lines_per_customer,
+       coalesce(sum(final_amount_inr) FILTER (WHERE is_prime_member), 0) / sum(final_amount_inr) * 100
+         prime_revenue_share_pct
+FROM win""", 1)
+
+_MEMBER = """
+, m AS (SELECT *, CASE WHEN is_prime_member THEN 'Prime' WHEN NOT is_prime_member THEN 'Non-Prime' END member_type
+        FROM win WHERE is_prime_member IS NOT NULL)"""
+
+CATEGORY_AFFINITY_SQL = retail_sql(_MEMBER + """,
+per AS (SELECT member_type, subcategory, count(*) / sum(count(*)) OVER (PARTITION BY member_type) share
+        FROM m GROUP BY 1, 2)
+SELECT member_type, CAST(rank AS INT) rank, subcategory, share FROM (
+  SELECT *, row_number() OVER (PARTITION BY member_type ORDER BY share DESC, subcategory NULLS FIRST) rank FROM per)
+WHERE rank <= 10""", 1)
+
+MEMBERSHIP_RETENTION_SQL = retail_sql(_MEMBER + """,
+pc AS (SELECT member_type, customer_id, count(*) n FROM m GROUP BY 1, 2),
+per AS (SELECT member_type, count(*) customers, count(*) FILTER (WHERE n > 1) retained,
+               count(*) FILTER (WHERE n > 1) / count(*) * 100 retention_pct FROM pc GROUP BY 1)
+SELECT *, (SELECT retention_pct FROM per WHERE member_type = 'Prime')
+          / nullif((SELECT retention_pct FROM per WHERE member_type = 'Non-Prime'), 0) ratio FROM per""", 1)
+
+COHORT_RETENTION_SQL = retail_sql("""
+, a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) m FROM win),
+j AS (SELECT *, min(m) OVER (PARTITION BY customer_id) join_month FROM a),
+per AS (SELECT join_month, CAST((year(m) * 12 + month(m)) - (year(join_month) * 12 + month(join_month)) AS INT) period,
+               count(*) customers FROM j GROUP BY 1, 2)
+SELECT *, customers / max(CASE WHEN period = 0 THEN customers END) OVER (PARTITION BY join_month) * 100 retention_pct
+FROM per""", 1)
+
+CHURN_RISK_SQL = retail_sql("""
+, c AS (SELECT customer_id, CAST(date_diff('day', max(order_date), (SELECT max(order_date) FROM win)) AS INT) recency,
+               count(*) frequency, sum(final_amount_inr) monetary FROM win GROUP BY 1),
+s AS (SELECT *, least(greatest(recency / 60, 0), 1.5) score FROM c),
+l AS (SELECT *, CASE WHEN score > 1.2 THEN 'High Risk (Churned)' WHEN score > 0.8 THEN 'Medium Risk (Warning)'
+                     ELSE 'Low Risk (Active)' END risk_category FROM s),
+v AS (SELECT customer_id, row_number() OVER (ORDER BY monetary DESC, customer_id) vip_rank FROM l
+      WHERE risk_category <> 'Low Risk (Active)')
+SELECT l.customer_id, recency, frequency, monetary, score, risk_category,
+       CAST(CASE WHEN vip_rank <= 10 THEN vip_rank END AS INT) vip_rank
+FROM l LEFT JOIN v USING (customer_id)""", 1)
+
+CHURN_RECENCY_SQL = retail_sql("""
+SELECT customer_id, max(order_date) last_order_date,
+       CAST(date_diff('day', max(order_date), (SELECT max(order_date) FROM win)) AS INT) days_since_last,
+       CASE WHEN date_diff('day', max(order_date), (SELECT max(order_date) FROM win)) > 180 THEN 'High Risk (Churned)'
+            WHEN date_diff('day', max(order_date), (SELECT max(order_date) FROM win)) > 90 THEN 'Medium Risk (Inactive)'
+            ELSE 'Low Risk (Active)' END risk_level
+FROM win GROUP BY 1""", 3)
+
+_PERSONA = """
+, pw AS (SELECT *, CASE WHEN subcategory IN ('Smartphones', 'Laptops', 'Gaming', 'Audio')
+                        THEN 'Tech Enthusiast (Gen Z/Millennial)'
+                        WHEN subcategory IN ('Appliances', 'Furniture', 'Kitchen', 'Home Decor')
+                        THEN 'Home Maker (Gen X/Boomer)' ELSE 'General Consumer' END persona FROM win)"""
+
+PERSONA_SPEND_SQL = retail_sql(_PERSONA + """
+SELECT persona, avg(final_amount_inr) mean_value, sum(final_amount_inr) total_value, count(*) lines FROM pw GROUP BY 1""",
+                               5)
+
+PERSONA_TOP_OFFER_SQL = retail_sql(_PERSONA + """,
+best AS (SELECT persona, subcategory top_subcategory FROM (
+           SELECT persona, subcategory, row_number() OVER (PARTITION BY persona
+                    ORDER BY sum(final_amount_inr) DESC, subcategory NULLS FIRST) k FROM pw GROUP BY 1, 2) WHERE k = 1)
+SELECT persona, customer_state, count(*) lines, any_value(top_subcategory) top_subcategory
+FROM pw LEFT JOIN best USING (persona) GROUP BY 1, 2""", 5)

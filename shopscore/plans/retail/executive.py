@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscore.operators.ranking import top_k
-from shopscore.plans.retail.lines import lines_job as _job, last_years, latest_year, pct, read_lines, revenue
+from shopscore.plans.retail.lines import lines_job as _job, last_years, latest_year, pct, retail_sql, revenue
 
 
 def _with_latest_year(per_year: DataFrame) -> DataFrame:
@@ -181,3 +181,76 @@ volume_value_job = _job(volume_value)
 financial_summary_job = _job(financial_summary)
 margin_by_subcategory_job = _job(margin_by_subcategory)
 quarter_projection_job = _job(quarter_projection)
+
+
+EXEC_KPIS_SQL = retail_sql("""
+SELECT CAST((SELECT max(order_year) FROM cur) AS INT) AS latest_year, c.rev AS total_revenue,
+       c.cust AS active_customers, c.aov AS avg_order_value, p.prev AS prev_revenue,
+       CASE WHEN p.prev > 0 THEN (c.rev - p.prev) / p.prev * 100 ELSE 0 END AS yoy_growth_pct
+FROM (SELECT sum(final_amount_inr) rev, count(DISTINCT customer_id) cust, avg(final_amount_inr) aov FROM ly) c,
+     (SELECT coalesce(sum(final_amount_inr), 0) prev FROM cur
+      WHERE order_year = (SELECT max(order_year) FROM cur) - 1) p""")
+
+MONTHLY_REVENUE_SQL = retail_sql("""
+SELECT order_year, CAST(month(order_date) AS INT) AS month, sum(final_amount_inr) AS revenue FROM ly GROUP BY 1, 2""")
+
+TOP_CATEGORIES_SQL = retail_sql("""
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY revenue DESC, category NULLS FIRST) AS INT) AS rank,
+                      category, revenue
+               FROM (SELECT category, sum(final_amount_inr) revenue FROM ly GROUP BY 1)) WHERE rank <= 8""")
+
+CATEGORY_SCORECARD_SQL = retail_sql("""
+SELECT subcategory, sum(final_amount_inr) revenue, count(DISTINCT customer_id) unique_customers,
+       count(*) FILTER (WHERE is_prime_member) prime_orders FROM ly GROUP BY 1""")
+
+MTD_PACE_SQL = retail_sql("""
+SELECT CAST(date_trunc('month', d) AS DATE) month_start, r mtd_revenue, c mtd_customers,
+       CAST(day(d) AS INT) day_of_month, CAST(day(last_day(d)) AS INT) days_in_month,
+       r / day(d) * day(last_day(d)) projected_revenue, day(d) / day(last_day(d)) * 100 required_pace_pct,
+       r / 500000000.0 * 100 actual_pace_pct,
+       CASE WHEN r / 500000000.0 * 100 < day(d) / day(last_day(d)) * 100 THEN 'Underperforming' ELSE 'On Track' END status
+FROM (SELECT max(order_date) d FROM ly) x,
+     (SELECT sum(final_amount_inr) r, count(DISTINCT customer_id) c FROM ly
+      WHERE date_trunc('month', order_date) = (SELECT date_trunc('month', max(order_date)) FROM ly)) m""")
+
+CUMULATIVE_DAILY_SQL = retail_sql("""
+SELECT order_date, daily_revenue, sum(daily_revenue) OVER (ORDER BY order_date) cumulative_revenue
+FROM (SELECT order_date, sum(final_amount_inr) daily_revenue FROM ly
+      WHERE date_trunc('month', order_date) = (SELECT date_trunc('month', max(order_date)) FROM ly) GROUP BY 1)""")
+
+MARKET_SHARE_SQL = retail_sql("""
+SELECT subcategory, revenue, revenue / sum(revenue) OVER () * 100 share_pct
+FROM (SELECT subcategory, sum(final_amount_inr) revenue FROM ly GROUP BY 1)""")
+
+STATE_REVENUE_SQL = retail_sql("""
+SELECT customer_state, sum(final_amount_inr) revenue, count(*) lines, count(DISTINCT customer_id) customers
+FROM win GROUP BY 1""", 5)
+
+HEALTH_INDICATORS_SQL = retail_sql("""
+SELECT coalesce(sum(final_amount_inr) FILTER (WHERE is_prime_member), 0) / sum(final_amount_inr) * 100
+         AS prime_revenue_share_pct,
+       (count(*) - count(DISTINCT customer_id)) / count(*) * 100 AS repeat_purchase_rate_pct,
+       avg(final_amount_inr) AS aov, p.prev_aov,
+       CASE WHEN p.prev_aov > 0 THEN (avg(final_amount_inr) - p.prev_aov) / p.prev_aov * 100 ELSE 0 END aov_growth_pct
+FROM ly, (SELECT coalesce(avg(final_amount_inr), 0) prev_aov FROM cur
+          WHERE order_year = (SELECT max(order_year) FROM cur) - 1) p GROUP BY p.prev_aov""")
+
+VOLUME_VALUE_SQL = retail_sql("""
+SELECT subcategory, sum(final_amount_inr) revenue, count(*) order_count, sum(final_amount_inr) / count(*) avg_order_value
+FROM ly GROUP BY 1""")
+
+FINANCIAL_SUMMARY_SQL = retail_sql("""
+SELECT r gross_revenue, 0.75 * r estimated_cost, 0.25 * r estimated_profit, 0.25 * r / r * 100 margin_pct,
+       0.18 * r tax_provision, 0.05 * r operating_expense, 0.25 * r - 0.05 * r net_profit
+FROM (SELECT sum(final_amount_inr) r FROM ly)""")
+
+MARGIN_BY_SUBCATEGORY_SQL = retail_sql("""
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY revenue DESC, subcategory NULLS FIRST) AS INT) rank,
+                      subcategory, revenue, estimated_profit, estimated_profit / revenue * 100 margin_pct
+               FROM (SELECT subcategory, sum(final_amount_inr) revenue, sum(0.25 * final_amount_inr) estimated_profit
+                     FROM ly GROUP BY 1)) WHERE rank <= 12""")
+
+QUARTER_PROJECTION_SQL = retail_sql("""
+SELECT CAST(s AS INT) step, m * (1 + 0.05 * s) projected_revenue
+FROM (SELECT avg(r) m FROM (SELECT month(order_date), sum(final_amount_inr) r FROM ly GROUP BY 1)),
+     range(1, 4) t(s)""")

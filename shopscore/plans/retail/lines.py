@@ -80,3 +80,28 @@ def lines_job(fn):
     job.__qualname__ = job.__name__
     job.__doc__ = f"Read ``retail_txn`` under ``base_dir`` and run :func:`{fn.__name__}`."
     return job
+
+
+# Reference SQL (DuckDB dialect) used by the tests as an independent statement of each query.
+CURRENT_LINES_CTE = """cur AS (
+  SELECT * FROM retail_txn
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC) = 1)"""
+
+
+def retail_sql(body: str, years_back: int | None = None) -> str:
+    """Reference SQL over current lines (``cur``), the latest year (``ly``) and the year window ``win``.
+
+    A body starting with a comma adds its own common table expressions first.
+    """
+    ctes = [CURRENT_LINES_CTE]
+    if years_back is not None:
+        ctes.append(f"win AS (SELECT * FROM cur WHERE order_year >= (SELECT max(order_year) FROM cur) - {years_back})")
+    ctes.append("ly AS (SELECT * FROM cur WHERE order_year = (SELECT max(order_year) FROM cur))")
+    head = "WITH " + ",\n".join(ctes)
+    return head + body if body.lstrip().startswith(",") else head + "\n" + body
+
+
+def sql_number(col: str) -> str:
+    """Reference SQL for the numeric value of trimmed text (null when not a number)."""
+    return (f"(CASE WHEN regexp_full_match(trim({col}), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+            f"THEN CAST(trim({col}) AS DOUBLE) END)")

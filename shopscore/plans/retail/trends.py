@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopscore.operators.calendar import fill_spine, period_end, period_start
 from shopscore.operators.ranking import top_k
-from shopscore.plans.retail.lines import lines_job as _job, last_years, latest_year, month_name, pct, read_lines, revenue
+from shopscore.plans.retail.lines import lines_job as _job, last_years, latest_year, month_name, pct, retail_sql, revenue
 
 def _all():
     return Window.partitionBy()
@@ -217,3 +217,120 @@ peak_months_job = _job(peak_months)
 promo_calendar_job = _job(promo_calendar)
 prime_lift_job = _job(prime_lift)
 approx_monthly_active_customers_job = _job(approx_monthly_active_customers)
+
+
+def _series_sql(source: str, unit: str, step: str, end_expr: str) -> str:
+    return f"""
+, agg AS (SELECT CAST(date_trunc('{unit}', order_date) AS DATE) p, sum(final_amount_inr) r FROM {source} GROUP BY 1),
+sp AS (SELECT CAST(unnest(generate_series(min(p), max(p), INTERVAL {step})) AS DATE) p FROM agg),
+s AS (SELECT sp.p, coalesce(agg.r, 0) revenue FROM sp LEFT JOIN agg USING (p))"""
+
+
+MOM_GROWTH_SQL = retail_sql(_series_sql("ly", "month", "1 MONTH", "") + """
+SELECT CAST(last_day(p) AS DATE) month_end, revenue,
+       CASE WHEN lag(revenue) OVER (ORDER BY p) <> 0
+            THEN (revenue - lag(revenue) OVER (ORDER BY p)) / lag(revenue) OVER (ORDER BY p) * 100 END growth_pct
+FROM s""")
+
+WOW_GROWTH_SQL = retail_sql(_series_sql("ly", "week", "7 DAY", "") + """,
+k AS (SELECT * FROM s ORDER BY p DESC LIMIT 8)
+SELECT CAST(p + INTERVAL 6 DAY AS DATE) week_end, revenue,
+       CASE WHEN lag(revenue) OVER (ORDER BY p) <> 0
+            THEN (revenue - lag(revenue) OVER (ORDER BY p)) / lag(revenue) OVER (ORDER BY p) * 100 END growth_pct
+FROM k""")
+
+RISING_SUBCATEGORIES_SQL = retail_sql("""
+, per AS (SELECT subcategory,
+               sum(final_amount_inr) FILTER (WHERE month(order_date) = (SELECT max(month(order_date)) FROM ly)) this_month,
+               sum(final_amount_inr) FILTER (WHERE month(order_date) = (SELECT max(month(order_date)) FROM ly) - 1)
+                 last_month
+        FROM ly GROUP BY 1)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY growth_pct DESC NULLS LAST, subcategory NULLS FIRST) AS INT) rank,
+                      subcategory, this_month, last_month, growth_pct
+               FROM (SELECT *, (this_month - last_month) / last_month * 100 growth_pct FROM per
+                     WHERE this_month IS NOT NULL AND last_month IS NOT NULL)) WHERE rank <= 10""")
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = retail_sql("""
+, agg AS (SELECT CAST(date_trunc('month', order_date) AS DATE) month_start, count(DISTINCT customer_id) c FROM ly GROUP BY 1),
+sp AS (SELECT CAST(unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS DATE) month_start FROM agg)
+SELECT month_start, coalesce(c, 0) active_customers FROM sp LEFT JOIN agg USING (month_start)""")
+
+REVENUE_TREND_SQL = retail_sql(_series_sql("win", "month", "1 MONTH", "") + """
+SELECT CAST(last_day(p) AS DATE) period_end, revenue,
+       CASE WHEN lag(revenue) OVER (ORDER BY p) <> 0
+            THEN (revenue - lag(revenue) OVER (ORDER BY p)) / lag(revenue) OVER (ORDER BY p) * 100 END growth_pct
+FROM s""", 5)
+
+GROWTH_FORECAST_SQL = retail_sql(_series_sql("win", "month", "1 MONTH", "") + """,
+g AS (SELECT avg(gr) g FROM (SELECT CASE WHEN lag(revenue) OVER (ORDER BY p) <> 0
+            THEN (revenue - lag(revenue) OVER (ORDER BY p)) / lag(revenue) OVER (ORDER BY p) END gr FROM s)),
+l AS (SELECT arg_max(revenue, p) r, max(p) p FROM s)
+SELECT CAST(i AS INT) step, CAST(last_day(l.p + to_months(CAST(i AS INT))) AS DATE) month_end,
+       l.r * pow(1 + g.g, i) forecast_revenue
+FROM g, l, range(1, 7) t(i)""", 5)
+
+SEASONAL_MEAN_SQL = retail_sql("""
+SELECT CAST(month(order_date) AS INT) AS "month", monthname(any_value(order_date)) month_name,
+       avg(final_amount_inr) mean_order_value FROM win GROUP BY 1""", 5)
+
+TOP15_SUBCATEGORIES_SQL = retail_sql("""
+, per AS (SELECT subcategory, sum(final_amount_inr) revenue FROM win GROUP BY 1),
+r AS (SELECT row_number() OVER (ORDER BY revenue DESC, subcategory NULLS FIRST) rank, * FROM per)
+SELECT CAST(rank AS INT) rank, subcategory, revenue, revenue / (SELECT sum(revenue) FROM per) * 100 share_pct,
+       (SELECT sum(revenue) FROM r WHERE rank <= 10) / (SELECT sum(revenue) FROM per) * 100 top10_share_pct
+FROM r WHERE rank <= 15""", 5)
+
+TOP5_MONTHLY_TREND_SQL = retail_sql("""
+, top AS (SELECT subcategory FROM (SELECT subcategory, sum(final_amount_inr) r FROM win GROUP BY 1)
+          ORDER BY r DESC, subcategory NULLS FIRST LIMIT 5)
+SELECT strftime(order_date, '%Y-%m') year_month, subcategory, sum(final_amount_inr) revenue
+FROM win WHERE subcategory IN (SELECT subcategory FROM top) GROUP BY 1, 2""", 5)
+
+GEO_ROLLUP_SQL = retail_sql("""
+SELECT CAST(3 - grouping(customer_tier) - grouping(customer_state) - grouping(c) AS INT) level,
+       customer_tier, customer_state, c customer_city, sum(final_amount_inr) revenue
+FROM (SELECT *, trim(customer_city) c FROM win) GROUP BY ROLLUP (customer_tier, customer_state, c)""", 5)
+
+TOP_CITIES_SQL = retail_sql("""
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY revenue DESC, customer_city NULLS FIRST) AS INT) rank,
+                      customer_city, revenue
+               FROM (SELECT trim(customer_city) customer_city, sum(final_amount_inr) revenue FROM win GROUP BY 1))
+WHERE rank <= 10""", 5)
+
+LOW_VALUE_CITIES_SQL = retail_sql("""
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY avg_order_value, customer_city NULLS FIRST) AS INT) rank,
+                      customer_city, avg_order_value, order_count
+               FROM (SELECT trim(customer_city) customer_city, avg(final_amount_inr) avg_order_value, count(*) order_count
+                     FROM win GROUP BY 1) WHERE order_count > 5)
+WHERE rank <= 10""", 5)
+
+MONTH_WEEKDAY_HEATMAP_SQL = retail_sql("""
+SELECT CAST(month(order_date) AS INT) AS "month", monthname(any_value(order_date)) month_name,
+       sum(final_amount_inr) FILTER (WHERE isodow(order_date) = 1) mon,
+       sum(final_amount_inr) FILTER (WHERE isodow(order_date) = 2) tue,
+       sum(final_amount_inr) FILTER (WHERE isodow(order_date) = 3) wed,
+       sum(final_amount_inr) FILTER (WHERE isodow(order_date) = 4) thu,
+       sum(final_amount_inr) FILTER (WHERE isodow(order_date) = 5) fri,
+       sum(final_amount_inr) FILTER (WHERE isodow(order_date) = 6) sat,
+       sum(final_amount_inr) FILTER (WHERE isodow(order_date) = 7) sun
+FROM win GROUP BY 1""", 5)
+
+PEAK_MONTHS_SQL = retail_sql("""
+, per AS (SELECT CAST(month(order_date) AS INT) AS "month", monthname(any_value(order_date)) month_name,
+                 sum(final_amount_inr) revenue FROM win GROUP BY 1)
+SELECT month, month_name, revenue, revenue / (SELECT avg(revenue) FROM per) ratio
+FROM per WHERE revenue > 1.1 * (SELECT avg(revenue) FROM per)""", 5)
+
+PROMO_CALENDAR_SQL = retail_sql("""
+, per AS (SELECT CAST(month(order_date) AS INT) AS "month", monthname(any_value(order_date)) month_name,
+                 sum(final_amount_inr) revenue FROM win GROUP BY 1)
+SELECT month, month_name, revenue,
+       CASE WHEN revenue > 1.2 * (SELECT avg(revenue) FROM per) THEN 'Peak (Overstock)'
+            WHEN revenue < 0.8 * (SELECT avg(revenue) FROM per) THEN 'Slump (Promote)' ELSE 'Stable' END performance
+FROM per""", 3)
+
+PRIME_LIFT_SQL = retail_sql("""
+, per AS (SELECT is_prime_member, avg(final_amount_inr) mean_value, sum(final_amount_inr) total_value,
+                 count(*) line_count FROM win WHERE is_prime_member IS NOT NULL GROUP BY 1)
+SELECT *, ((SELECT mean_value FROM per WHERE is_prime_member) - (SELECT mean_value FROM per WHERE NOT is_prime_member))
+          / (SELECT mean_value FROM per WHERE NOT is_prime_member) * 100 aov_lift_pct FROM per""", 5)
