@@ -28,14 +28,17 @@ def box_summary(df: DataFrame, by: Sequence[str], value: str, approx_accuracy: i
     ).select(*by, "n", "min", F.col("_q")[0].cast("double").alias("q1"),
              F.col("_q")[1].cast("double").alias("median"),
              F.col("_q")[2].cast("double").alias("q3"), "max")
-    fences = summary.select(*by, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
+    fences = summary.select(*[F.col(b).alias(f"_k{i}") for i, b in enumerate(by)],
+                            (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
                             (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
-    outliers = (rows.join(fences, list(by), "inner")
-                .groupBy(*by)
-                .agg(F.count_if((F.col(value) < F.col("_lo")) | (F.col(value) > F.col("_hi")))
-                     .alias("outliers")))
-    out = summary.join(outliers, list(by), "left")
-    return out.select(*by, "n", "min", "q1", "median", "q3", "max",
+    # Null-safe key equality: a null group is a group of its own.
+    cond = [rows[b].eqNullSafe(fences[f"_k{i}"]) for i, b in enumerate(by)]
+    outliers = (rows.join(fences, cond, "inner")
+                .groupBy(*[F.col(f"_k{i}") for i in range(len(by))])
+                .agg(F.count_if((F.col(value) < F.col("_lo")) | (F.col(value) > F.col("_hi"))).alias("outliers")))
+    back = [summary[b].eqNullSafe(outliers[f"_k{i}"]) for i, b in enumerate(by)]
+    out = summary.join(outliers, back, "left")
+    return out.select(*[summary[b] for b in by], "n", "min", "q1", "median", "q3", "max",
                       F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))
 
 

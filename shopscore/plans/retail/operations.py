@@ -9,7 +9,8 @@ from shopscore.functions.text import order_result
 from shopscore.operators.calendar import fill_spine, period_start
 from shopscore.operators.ranking import top_k
 from shopscore.operators.stats import box_summary, least_squares
-from shopscore.plans.retail.lines import (days_num, last_years, lines_job as _job, pct, rating_num, revenue)
+from shopscore.plans.retail.lines import (days_num, last_years, lines_job as _job, pct, rating_num, retail_sql, revenue,
+                                          sql_number)
 
 def _all():
     return Window.partitionBy()
@@ -241,3 +242,118 @@ scenario_grid_job = _job(scenario_grid)
 command_center_job = _job(command_center)
 daily_pulse_job = _job(daily_pulse)
 approx_delivery_quartiles_job = _job(approx_delivery_quartiles)
+
+
+_D = sql_number("delivery_days")
+_R = sql_number("customer_rating")
+_STRICT = """CASE WHEN lower(trim(return_status)) IN ('returned', '1', '1.0', 'yes') THEN 'Returned'
+                  WHEN lower(trim(return_status)) IN ('cancelled', 'canceled') THEN 'Cancelled' ELSE 'Successful' END"""
+
+FULFILLMENT_KPIS_SQL = retail_sql(f"""
+SELECT avg({_D}) avg_delivery_days, count(*) FILTER (WHERE {_D} <= 5) / count(*) * 100 on_time_rate_pct,
+       (SELECT delivery_type FROM (SELECT delivery_type, avg({_D}) m FROM win GROUP BY 1) WHERE m IS NOT NULL
+        ORDER BY m, delivery_type NULLS FIRST LIMIT 1) fastest_delivery_type FROM win""", 2)
+
+DELIVERY_BY_STATE_SQL = retail_sql(f"""
+SELECT customer_state, avg({_D}) avg_delivery_days, count(*) lines FROM win GROUP BY 1""", 2)
+
+_BOX = """
+SELECT {key}, count(v) n, CAST(min(v) AS DOUBLE) "min", quantile_cont(v, 0.25) q1, quantile_cont(v, 0.5) median,
+       quantile_cont(v, 0.75) q3, CAST(max(v) AS DOUBLE) "max",
+       count(*) FILTER (WHERE v < q1f OR v > q3f) outliers
+FROM (SELECT *, quantile_cont(v, 0.25) OVER (PARTITION BY {key}) - 1.5 * (quantile_cont(v, 0.75) OVER (PARTITION BY {key})
+                - quantile_cont(v, 0.25) OVER (PARTITION BY {key})) q1f,
+             quantile_cont(v, 0.75) OVER (PARTITION BY {key}) + 1.5 * (quantile_cont(v, 0.75) OVER (PARTITION BY {key})
+                - quantile_cont(v, 0.25) OVER (PARTITION BY {key})) q3f
+      FROM ({rows}) WHERE v IS NOT NULL) GROUP BY 1"""
+
+DELIVERY_TYPE_BOX_SQL = retail_sql(_BOX.format(key="delivery_type",
+                                               rows=f"SELECT delivery_type, {_D} v FROM win"), 2)
+
+DELAY_BOTTLENECKS_SQL = retail_sql(f"""
+SELECT subcategory, count(*) delay_count FROM win WHERE {_D} > 5 GROUP BY 1""", 2)
+
+PAYMENT_MIX_SQL = retail_sql("""
+, per AS (SELECT payment_method, count(*) lines, sum(final_amount_inr) revenue,
+                 sum(final_amount_inr) / count(*) avg_ticket FROM win GROUP BY 1)
+SELECT per.*,
+       coalesce(payment_method = (SELECT payment_method FROM per WHERE payment_method IS NOT NULL
+                                  ORDER BY lines DESC, payment_method LIMIT 1), false) most_popular,
+       coalesce(payment_method = (SELECT payment_method FROM per WHERE payment_method IS NOT NULL
+                                  ORDER BY avg_ticket DESC, payment_method LIMIT 1), false) highest_value
+FROM per""", 2)
+
+PAYMENT_TREND_SQL = retail_sql("""
+SELECT strftime(order_date, '%Y-%m') year_month, payment_method, count(*) lines FROM win GROUP BY 1, 2""", 2)
+
+REVENUE_LEAKAGE_SQL = retail_sql(f"""
+, f AS (SELECT *, {_STRICT} res FROM win)
+SELECT coalesce(sum(final_amount_inr) FILTER (WHERE res <> 'Successful'), 0)
+         + coalesce(sum(coalesce(delivery_charges, 0)) FILTER (WHERE res <> 'Successful'), 0) total_leakage,
+       count(*) FILTER (WHERE res = 'Returned') / count(*) * 100 return_rate_pct,
+       count(*) FILTER (WHERE res = 'Cancelled') / count(*) * 100 cancellation_rate_pct FROM f""", 2)
+
+CATEGORY_RETURNS_SQL = retail_sql(f"""
+, per AS (SELECT subcategory, count(*) lines, count(*) FILTER (WHERE {_STRICT} = 'Returned') returned FROM win GROUP BY 1)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY returned / lines DESC, subcategory NULLS FIRST) AS INT) rank,
+                      subcategory, lines, returned, returned / lines * 100 return_rate_pct,
+                      returned / lines * 100 > 10 high_risk FROM per) WHERE rank <= 10""", 2)
+
+CSAT_SCORECARD_SQL = retail_sql(f"""
+, f AS (SELECT coalesce({_R}, 0) r, coalesce({_D}, 0) d FROM win)
+SELECT avg(r) avg_csat, count(*) FILTER (WHERE r >= 4) / count(r) * 100 promoter_pct,
+       count(*) FILTER (WHERE r = 3) / count(r) * 100 passive_pct,
+       count(*) FILTER (WHERE r < 3) / count(r) * 100 detractor_pct, avg(d) avg_delivery_days FROM f""", 2)
+
+COMPLAINTS_BY_SUBCATEGORY_SQL = retail_sql("""
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY complaints DESC, subcategory NULLS FIRST) AS INT) rank, * FROM (
+  SELECT subcategory, count(*) complaints FROM win WHERE return_status IN ('Returned', '1') GROUP BY 1)) WHERE rank <= 10""",
+                                           2)
+
+SPEED_SATISFACTION_SQL = retail_sql(f"""
+, f AS (SELECT {_D} delivery_days, {_R} r FROM win WHERE {_D} IS NOT NULL AND {_R} IS NOT NULL),
+fit AS (SELECT regr_slope(r, delivery_days) slope, regr_intercept(r, delivery_days) intercept,
+               regr_r2(r, delivery_days) r2 FROM f)
+SELECT delivery_days, avg(r) avg_rating, count(*) lines, any_value(slope) slope, any_value(intercept) intercept,
+       any_value(r2) r2 FROM f, fit GROUP BY 1""", 2)
+
+VENDOR_SCORECARD_SQL = retail_sql(f"""
+, per AS (SELECT brand, avg(coalesce({_D}, 0)) avg_lead_time, avg(coalesce(product_rating, 0)) avg_quality_rating,
+                 count(*) order_volume, sum(coalesce(delivery_charges, 0)) total_logistics_cost FROM win GROUP BY 1)
+SELECT *, avg_lead_time > (SELECT avg(avg_lead_time) FROM per) AND avg_quality_rating < 3.5 at_risk FROM per""", 2)
+
+TOP_VENDOR_QUALITY_SQL = retail_sql(_BOX.format(
+    key="brand", rows="""SELECT brand, product_rating v FROM win WHERE brand IN (
+        SELECT brand FROM (SELECT brand, count(*) n FROM win GROUP BY 1) ORDER BY n DESC, brand NULLS FIRST LIMIT 10)"""), 2)
+
+_MONTHLY = """
+, agg AS (SELECT CAST(date_trunc('month', order_date) AS DATE) p, sum(final_amount_inr) r FROM win GROUP BY 1),
+sp AS (SELECT CAST(unnest(generate_series(min(p), max(p), INTERVAL 1 MONTH)) AS DATE) p FROM agg),
+s AS (SELECT sp.p, coalesce(agg.r, 0) revenue, row_number() OVER (ORDER BY sp.p) - 1 idx
+      FROM sp LEFT JOIN agg USING (p))"""
+
+LINEAR_FORECAST_SQL = retail_sql(_MONTHLY + """,
+fit AS (SELECT regr_slope(revenue, idx) slope, regr_intercept(revenue, idx) intercept, count(*) n, max(p) lp FROM s)
+SELECT CAST(i AS INT) step, CAST(last_day(lp + to_months(CAST(i AS INT))) AS DATE) month_end,
+       CAST(n - 1 + i AS INT) month_index, intercept + slope * (n - 1 + i) predicted_revenue, slope, intercept
+FROM fit, range(1, 4) t(i) WHERE n > 3""", 3)
+
+SCENARIO_GRID_SQL = retail_sql(_MONTHLY + """,
+c AS (SELECT arg_max(revenue, p) cur FROM s)
+SELECT CAST(pc AS INT) price_change_pct, CAST(mb AS INT) marketing_boost_pct,
+       cur * (1 - 0.005 * pc) * (1 + 0.002 * mb) simulated_revenue,
+       CASE WHEN cur <> 0 THEN (cur * (1 - 0.005 * pc) * (1 + 0.002 * mb) / cur - 1) * 100 END impact_pct
+FROM c, range(-20, 21) a(pc), range(0, 101) b(mb)""", 3)
+
+COMMAND_CENTER_SQL = retail_sql(f"""
+SELECT sum(final_amount_inr) total_revenue, avg(coalesce({_D}, 0)) avg_delivery_days, avg(coalesce({_R}, 0)) avg_rating,
+       count(*) FILTER (WHERE return_status = 'Returned') / count(*) * 100 return_rate_pct,
+       avg(coalesce({_D}, 0)) > 5 logistics_alert,
+       count(*) FILTER (WHERE return_status = 'Returned') / count(*) * 100 > 8 quality_alert,
+       (SELECT count(*) / 7 FROM win WHERE order_date > (SELECT max(order_date) FROM win) - INTERVAL 7 DAY)
+         recent_daily_orders
+FROM win""", 3)
+
+DAILY_PULSE_SQL = retail_sql(f"""
+SELECT order_date, sum(final_amount_inr) revenue, avg(coalesce({_D}, 0)) avg_delivery_days, count(*) lines
+FROM win GROUP BY 1""", 3)

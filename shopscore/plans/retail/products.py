@@ -9,7 +9,8 @@ from shopscore.functions.text import is_returned_lenient
 from shopscore.operators.ranking import top_k
 from shopscore.operators.stats import least_squares
 from shopscore.plans.retail.lines import (MONTH_ABBR_FMT, days_num, last_years, lines_job as _job,
-                                          month_name, pct, quantity_num, read_lines, read_stock, revenue)
+                                          month_name, pct, quantity_num, read_lines, read_stock, retail_sql, revenue,
+                                          sql_number)
 
 def _all():
     return Window.partitionBy()
@@ -287,3 +288,140 @@ brand_positioning_job = _job(brand_positioning)
 basket_pairs_job = _job(basket_pairs)
 upsell_spread_job = _job(upsell_spread)
 category_month_demand_job = _job(category_month_demand)
+
+
+_Q = sql_number("quantity")
+_D = sql_number("delivery_days")
+
+PRODUCT_MATRIX_SQL = retail_sql(f"""
+, per AS (SELECT subcategory, sum(final_amount_inr) revenue, count(*) order_count, sum({_Q}) units,
+                 avg(product_rating) avg_rating FROM win GROUP BY 1),
+med AS (SELECT quantile_cont(revenue, 0.5) m FROM per)
+SELECT subcategory, revenue, order_count, units, avg_rating,
+       CASE WHEN revenue > m AND avg_rating >= 4.0 THEN 'Star (High Value & Quality)'
+            WHEN revenue > m THEN 'Cash Cow (High Value)'
+            WHEN avg_rating < 3.5 THEN 'Underperformer (Quality Issue)' ELSE 'Niche / Emerging' END status
+FROM per, med""", 5)
+
+TOP_BRANDS_SQL = retail_sql("""
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY revenue DESC, brand NULLS FIRST) AS INT) rank, brand, revenue
+               FROM (SELECT brand, sum(final_amount_inr) revenue FROM win GROUP BY 1)) WHERE rank <= 10""", 5)
+
+_VELOCITY = f"""
+, span AS (SELECT CASE WHEN date_diff('day', min(order_date), max(order_date)) = 0 THEN 1
+                       ELSE date_diff('day', min(order_date), max(order_date)) END d FROM win),
+vel AS (SELECT subcategory, sum({_Q}) units, count(DISTINCT transaction_id) orders,
+               sum({_Q}) / (SELECT d FROM span) daily_velocity FROM win GROUP BY 1)"""
+
+SALES_VELOCITY_SQL = retail_sql(_VELOCITY + """
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY daily_velocity DESC NULLS LAST, subcategory NULLS FIRST) AS INT)
+                      rank, subcategory, units, orders, daily_velocity FROM vel) WHERE rank <= 15""", 5)
+
+_STOCK = """,
+sd AS (SELECT subcategory, snapshot_date, sum(units_on_hand) u FROM stock_levels GROUP BY 1, 2),
+st AS (SELECT subcategory, avg(u) avg_stock, arg_max(u, snapshot_date) cur FROM sd GROUP BY 1)"""
+
+INVENTORY_TURNOVER_SQL = retail_sql(f"""
+, units AS (SELECT subcategory, sum({_Q}) units FROM win GROUP BY 1)""" + _STOCK + """
+SELECT units.subcategory, units,
+       CAST(CASE WHEN st.subcategory IS NULL THEN 0.15 * units ELSE avg_stock END AS DOUBLE) avg_inventory,
+       units / nullif(CASE WHEN st.subcategory IS NULL THEN 0.15 * units ELSE avg_stock END, 0) turnover_ratio,
+       CASE WHEN st.subcategory IS NULL THEN 'assumed' ELSE 'snapshot' END inventory_source
+FROM units LEFT JOIN st ON units.subcategory = st.subcategory""", 5)
+
+STOCKOUT_RISK_SQL = retail_sql(_VELOCITY + _STOCK + """
+SELECT * FROM (
+  SELECT vel.subcategory, daily_velocity,
+         CAST(CASE WHEN st.subcategory IS NULL THEN 150 ELSE cur END AS DOUBLE) current_stock,
+         CASE WHEN daily_velocity > 0 THEN CAST(CASE WHEN st.subcategory IS NULL THEN 150 ELSE cur END AS DOUBLE)
+                                           / daily_velocity END days_until_stockout
+  FROM vel LEFT JOIN st ON vel.subcategory = st.subcategory) WHERE days_until_stockout < 30""", 5)
+
+SEASONAL_DEMAND_SQL = retail_sql(f"""
+SELECT CAST(month(order_date) AS INT) AS "month", strftime(any_value(order_date), '%b') month_abbr, sum({_Q}) units
+FROM win GROUP BY 1""", 5)
+
+FESTIVAL_LIFT_SQL = retail_sql(f"""
+SELECT CASE WHEN is_festival_sale THEN 'Festival Sale' ELSE 'Normal Day' END label, avg({_Q}) mean_quantity,
+       count(*) lines FROM win WHERE is_festival_sale IS NOT NULL GROUP BY 1""", 5)
+
+REORDER_PLAN_SQL = retail_sql(f"""
+, per AS (SELECT subcategory, avg({_Q}) avg_quantity,
+                 CASE WHEN count({_Q}) < 2 THEN 0 ELSE stddev_samp({_Q}) END std_quantity, avg({_D}) avg_lead_time
+          FROM win GROUP BY 1)
+SELECT *, std_quantity * 1.65 * sqrt(avg_lead_time) safety_stock,
+       avg_quantity * avg_lead_time + std_quantity * 1.65 * sqrt(avg_lead_time) reorder_point FROM per""", 5)
+
+RATING_DISTRIBUTION_SQL = retail_sql("""
+SELECT product_rating, count(*) lines FROM win WHERE product_rating IS NOT NULL GROUP BY 1""", 5)
+
+RATING_REVENUE_FIT_SQL = retail_sql("""
+, per AS (SELECT subcategory, avg(product_rating) avg_rating, sum(final_amount_inr) revenue, count(*) lines
+          FROM win GROUP BY 1),
+fit AS (SELECT regr_slope(revenue, avg_rating) slope, regr_intercept(revenue, avg_rating) intercept,
+               regr_r2(revenue, avg_rating) r2 FROM per WHERE avg_rating IS NOT NULL)
+SELECT per.*, slope, intercept, r2 FROM per, fit""", 5)
+
+RETURN_RATE_SQL = retail_sql("""
+, f AS (SELECT *, coalesce(lower(trim(return_status)) IN ('1', '1.0', 'true', 'yes', 'returned', 'y')
+                           OR contains(lower(trim(return_status)), 'return'), false) r FROM win),
+per AS (SELECT subcategory, count(*) lines, count(*) FILTER (WHERE r) returns,
+               count(*) FILTER (WHERE r) / count(*) * 100 return_rate_pct, avg(product_rating) avg_rating FROM f GROUP BY 1)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY return_rate_pct DESC, subcategory NULLS FIRST) AS INT) rank,
+                      per.*, (SELECT count(*) FILTER (WHERE r) / count(*) * 100 FROM f) overall_return_rate_pct
+               FROM per) WHERE rank <= 10""", 5)
+
+HERO_PRODUCTS_SQL = retail_sql("""
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, lines DESC, product_name NULLS FIRST) AS INT)
+                      rank, * FROM (SELECT product_name, avg(product_rating) avg_rating, count(*) lines FROM win
+                                    GROUP BY 1) WHERE lines > 5 AND avg_rating IS NOT NULL) WHERE rank <= 10""", 5)
+
+LAUNCH_SCORECARD_SQL = retail_sql(f"""
+, per AS (SELECT product_name, min(category) category, min(brand) brand, min(order_date) launch_date,
+                 sum({_Q}) units, sum(final_amount_inr) revenue, avg(discount_percent) avg_discount,
+                 avg(product_rating) avg_rating FROM win GROUP BY 1),
+new AS (SELECT * FROM per WHERE launch_date >= (SELECT max(order_date) FROM win) - INTERVAL 180 DAY)
+SELECT product_name, category, brand, launch_date, units, revenue, avg_discount, avg_rating,
+       avg_rating >= 4.0 well_rated,
+       CAST(row_number() OVER (ORDER BY units DESC NULLS LAST, product_name NULLS FIRST) AS INT) units_rank
+FROM new""", 5)
+
+DISCOUNT_HISTOGRAM_SQL = retail_sql("""
+, v AS (SELECT discount_percent x FROM win WHERE discount_percent IS NOT NULL),
+r AS (SELECT min(x) lo, max(x) hi, CASE WHEN max(x) > min(x) THEN 20 ELSE 1 END nb FROM v),
+w AS (SELECT lo, hi, nb, (hi - lo) / nb w FROM r),
+b AS (SELECT CASE WHEN w = 0 THEN 1 ELSE least(nb, greatest(1, CAST(floor((x - lo) / w) AS INT) + 1)) END bin
+      FROM v, w),
+bins AS (SELECT unnest(range(1, nb + 1)) bin FROM w)
+SELECT CAST(bins.bin AS INT) bin, lo + (bins.bin - 1) * w bin_start, lo + bins.bin * w bin_end,
+       count(b.bin) lines
+FROM bins CROSS JOIN w LEFT JOIN b ON b.bin = bins.bin GROUP BY bins.bin, lo, w""", 5)
+
+BRAND_SHARE_SQL = retail_sql("""
+SELECT brand, count(*) lines, sum(final_amount_inr) revenue, count(*) / sum(count(*)) OVER () * 100 volume_share_pct,
+       sum(final_amount_inr) / sum(sum(final_amount_inr)) OVER () * 100 value_share_pct FROM win GROUP BY 1""", 3)
+
+BRAND_POSITIONING_SQL = retail_sql("""
+, per AS (SELECT brand, count(*) volume, avg(final_amount_inr) avg_price, sum(final_amount_inr) revenue
+          FROM win GROUP BY 1),
+med AS (SELECT quantile_cont(volume, 0.5) mv, quantile_cont(avg_price, 0.5) mp FROM per)
+SELECT brand, volume, avg_price, revenue,
+       CASE WHEN volume > mv AND avg_price > mp THEN 'Premium Leader' WHEN volume > mv THEN 'Volume Player'
+            WHEN avg_price > mp THEN 'Premium Niche' ELSE 'Budget Niche' END quadrant FROM per, med""", 3)
+
+BASKET_PAIRS_SQL = retail_sql("""
+, baskets AS (SELECT customer_id, order_date, list_sort(list(subcategory), 'ASC', 'NULLS FIRST') s, count(*) n
+              FROM win GROUP BY 1, 2 HAVING count(*) > 1),
+pairs AS (SELECT s[i] a, s[j] b FROM baskets, range(1, n + 1) t1(i), range(1, n + 1) t2(j) WHERE i < j),
+per AS (SELECT a subcategory_a, b subcategory_b, count(*) pair_count FROM pairs GROUP BY 1, 2)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY pair_count DESC, subcategory_a NULLS FIRST,
+                                              subcategory_b NULLS FIRST) AS INT) rank, * FROM per) WHERE rank <= 10""", 3)
+
+UPSELL_SPREAD_SQL = retail_sql("""
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY price_gap DESC, subcategory NULLS FIRST) AS INT) rank, * FROM (
+  SELECT subcategory, min(final_amount_inr) min_value, max(final_amount_inr) max_value, avg(final_amount_inr) mean_value,
+         max(final_amount_inr) - min(final_amount_inr) price_gap FROM win GROUP BY 1)) WHERE rank <= 15""", 3)
+
+CATEGORY_MONTH_DEMAND_SQL = retail_sql(f"""
+SELECT CAST(month(order_date) AS INT) AS "month", monthname(any_value(order_date)) month_name, category,
+       coalesce(sum({_Q}), 0) units FROM win GROUP BY 1, 3""", 3)
