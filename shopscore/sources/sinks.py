@@ -98,7 +98,8 @@ def read_current(spark: SparkSession, table_dir: str, schema=None, fmt: str = "p
 
 
 # Options that make a CSV export read back to exactly the same rows: keep
-# surrounding spaces, quote with doubled quotes, and keep microseconds.
+# surrounding spaces, quote with doubled quotes (RFC 4180), keep microseconds.
+# Nulls are written as empty fields and empty strings as "" (Spark's defaults).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -107,9 +108,11 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
-    "nullValue": "",
-    "emptyValue": '""',
 }
+# Reading back: fields may span lines, an unquoted empty field is null and a
+# quoted empty field is an empty string (the null marker is a control character
+# that plain text does not contain).
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0001"}
 
 
 def write_csv(df: DataFrame, target_dir: str) -> None:
@@ -119,4 +122,4 @@ def write_csv(df: DataFrame, target_dir: str) -> None:
 
 def read_csv(spark: SparkSession, source_dir: str, schema) -> DataFrame:
     """Read a CSV export written by :func:`write_csv` back with its schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(source_dir)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(source_dir)
