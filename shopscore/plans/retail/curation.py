@@ -228,3 +228,14 @@ def retail_quality_checks_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read ``retail_txn`` and ``stock_levels`` and run :func:`retail_quality_checks`."""
     return retail_quality_checks(read_table(spark, base_dir, "retail_txn"),
                                  read_table(spark, base_dir, "stock_levels"))
+
+
+def retail_quality_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violation count and pass flag per data-quality check over the landed order lines."""
+    return quality_summary(retail_quality_checks(read_table(spark, base_dir, "retail_txn"),
+                                                 read_table(spark, base_dir, "stock_levels")))
+
+
+def retail_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current order lines kept out of the curated table, with the reason."""
+    return quarantined_lines(read_table(spark, base_dir, "retail_txn"))

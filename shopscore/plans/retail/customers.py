@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopscore.operators.dedup import first_n_per_key
 from shopscore.operators.ranking import global_rank, top_k
-from shopscore.operators.stats import exact_percentiles, quintile_score
+from shopscore.operators.stats import exact_percentiles, quintile_edges, quintile_score
 from shopscore.plans.retail.lines import last_years, lines_job as _job, pct, retail_sql, revenue
 from shopscore.session import checkpoint_root
 
@@ -34,20 +34,37 @@ RFM_DEFAULT_SEGMENT = "Potential Enthusiasts"
 
 
 def _customer_rfm(win: DataFrame) -> DataFrame:
-    snapshot = win.select(F.max("order_date")).scalar()
-    return win.groupBy("customer_id").agg(
-        F.datediff(snapshot, F.max("order_date")).cast("int").alias("recency"),
-        F.count(F.lit(1)).alias("frequency"), revenue().alias("monetary"))
+    """Per customer: last order date, lines and spend, plus recency against the window's last date.
+
+    The snapshot date is the maximum of the customers' last dates: a one-row
+    aggregate of the per-customer frame (broadcast), so the detail rows are
+    not scanned a second time for it.
+    """
+    per = win.groupBy("customer_id").agg(F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
+                                         revenue().alias("monetary"))
+    return _with_recency(per)
+
+
+def _with_recency(per: DataFrame) -> DataFrame:
+    snap = per.agg(F.max("_last").alias("_snap"))
+    return per.crossJoin(F.broadcast(snap)).select(
+        "customer_id", F.datediff("_snap", "_last").cast("int").alias("recency"), "frequency", "monetary")
 
 
 def rfm_segments(lines: DataFrame, years_back: int = 1) -> DataFrame:
     """Recency, frequency and monetary quintile scores and a segment label for every customer."""
     checkpoint_root(lines.sparkSession)
     # Three rankings read the per-customer frame: materialise it once.
-    cust = _customer_rfm(last_years(lines, years_back)).checkpoint(eager=True)
+    win = last_years(lines, years_back)
+    per = win.groupBy("customer_id").agg(F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
+                                         revenue().alias("monetary")).checkpoint(eager=True)
+    cust = _with_recency(per)
     probs = [0.2, 0.4, 0.6, 0.8]
+    # Monetary values are continuous: exact percentiles from a distributed sort.
     edges_m = exact_percentiles(cust, "monetary", probs, name="em").select("em")
-    edges_r = exact_percentiles(cust, "recency", probs, name="er").select("er")
+    # Recency is a whole number of days inside the window, so Spark's exact
+    # percentile (a value -> count map per task) stays as small as the window.
+    edges_r = cust.agg(quintile_edges(cust, "recency", "er"))
     ranked = global_rank(cust, [F.col("frequency"), F.col("customer_id")], "_frank")
     n = ranked.agg(F.count(F.lit(1)).alias("_cnt"))
     # Three one-row frames: broadcasting them is always safe.
@@ -199,10 +216,10 @@ def churn_risk(lines: DataFrame, gap_days: int = 60, vip: int = 10, years_back:
 
 def churn_recency(lines: DataFrame, high: int = 180, medium: int = 90, years_back: int = 3) -> DataFrame:
     """Days since each customer's last purchase, labelled high, medium or low risk."""
-    win = last_years(lines, years_back)
-    latest = win.select(F.max("order_date")).scalar()
-    per = win.groupBy("customer_id").agg(F.max("order_date").alias("last_order_date"))
-    days = F.datediff(latest, F.col("last_order_date")).cast("int")
+    per = last_years(lines, years_back).groupBy("customer_id").agg(F.max("order_date").alias("last_order_date"))
+    latest = per.agg(F.max("last_order_date").alias("_latest"))
+    per = per.crossJoin(F.broadcast(latest))  # one-row frame
+    days = F.datediff(F.col("_latest"), F.col("last_order_date")).cast("int")
     return per.select("customer_id", "last_order_date", days.alias("days_since_last")).withColumn(
         "risk_level", F.when(F.col("days_since_last") > high, "High Risk (Churned)")
         .when(F.col("days_since_last") > medium, "Medium Risk (Inactive)").otherwise("Low Risk (Active)"))

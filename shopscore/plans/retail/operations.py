@@ -192,11 +192,11 @@ def command_center(lines: DataFrame, late_days: float = 5, return_alert_pct: flo
     z = F.lit(0.0)
     one = win.agg(revenue().alias("total_revenue"), F.avg(F.coalesce(days_num(), z)).alias("avg_delivery_days"),
                   F.avg(F.coalesce(rating_num(), z)).alias("avg_rating"),
-                  pct(F.count_if(F.col("return_status") == "Returned"), F.count(F.lit(1))).alias("return_rate_pct"),
-                  F.max("order_date").alias("_last"))
-    last = win.select(F.max("order_date")).scalar()
-    recent = win.where(F.col("order_date") > F.date_sub(last, recent_days)).agg(
-        (F.count(F.lit(1)) / float(recent_days)).alias("recent_daily_orders"))
+                  pct(F.count_if(F.col("return_status") == "Returned"), F.count(F.lit(1))).alias("return_rate_pct"))
+    daily = win.groupBy("order_date").agg(F.count(F.lit(1)).alias("_n"))
+    last = daily.agg(F.max("order_date").alias("_last"))
+    recent = daily.crossJoin(F.broadcast(last)).where(F.col("order_date") > F.date_sub("_last", recent_days)).agg(
+        (F.coalesce(F.sum("_n"), F.lit(0)) / float(recent_days)).alias("recent_daily_orders"))
     # Both sides are single-row aggregates.
     return one.crossJoin(recent).select(
         "total_revenue", "avg_delivery_days", "avg_rating", "return_rate_pct",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopscore.functions.text import is_returned_lenient
-from shopscore.operators.ranking import top_k
+from shopscore.operators.ranking import global_rank, top_k
 from shopscore.operators.stats import least_squares
 from shopscore.plans.retail.lines import (MONTH_ABBR_FMT, days_num, last_years, lines_job as _job,
                                           month_name, pct, quantity_num, read_lines, read_stock, retail_sql, revenue,
@@ -40,12 +40,17 @@ def top_brands(lines: DataFrame, k: int = 10, years_back: int = 5) -> DataFrame:
 
 
 def _velocity(win: DataFrame) -> DataFrame:
-    """Units per subcategory and units per day of the window's date span (1 when the span is 0)."""
-    span = win.select(F.datediff(F.max("order_date"), F.min("order_date"))).scalar()
-    span_days = F.when(span == 0, F.lit(1)).otherwise(span)
-    per = win.groupBy("subcategory").agg(F.sum(quantity_num()).alias("units"),
-                                         F.count(F.lit(1)).alias("orders"))
-    return per.withColumn("daily_velocity", F.col("units") / span_days)
+    """Units per subcategory and units per day of the window's date span (1 when the span is 0).
+
+    The span comes from the per-subcategory first and last dates (a one-row
+    aggregate of the small per-subcategory frame).
+    """
+    per = win.groupBy("subcategory").agg(F.sum(quantity_num()).alias("units"), F.count(F.lit(1)).alias("orders"),
+                                         F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi"))
+    span = per.agg(F.datediff(F.max("_hi"), F.min("_lo")).alias("_span"))
+    per = per.crossJoin(F.broadcast(span))  # one-row frame
+    span_days = F.when(F.col("_span") == 0, F.lit(1)).otherwise(F.col("_span"))
+    return per.withColumn("daily_velocity", F.col("units") / span_days).drop("_lo", "_hi", "_span")
 
 
 def sales_velocity(lines: DataFrame, k: int = 15, years_back: int = 5) -> DataFrame:
@@ -154,16 +159,16 @@ def hero_products(lines: DataFrame, min_lines: int = 5, k: int = 10, years_back:
 
 def launch_scorecard(lines: DataFrame, days: int = 180, good_rating: float = 4.0, years_back: int = 5) -> DataFrame:
     """Products first sold within the last ``days`` days of the window: units, revenue, discount, rating."""
-    win = last_years(lines, years_back)
-    max_date = win.select(F.max("order_date")).scalar()
-    per = win.groupBy("product_name").agg(
+    per = last_years(lines, years_back).groupBy("product_name").agg(
         F.min("category").alias("category"), F.min("brand").alias("brand"),
-        F.min("order_date").alias("launch_date"), F.sum(quantity_num()).alias("units"),
-        revenue().alias("revenue"), F.avg("discount_percent").alias("avg_discount"),
-        F.avg("product_rating").alias("avg_rating"))
-    new = per.where(F.col("launch_date") >= F.date_sub(max_date, days))
+        F.min("order_date").alias("launch_date"), F.max("order_date").alias("_last"),
+        F.sum(quantity_num()).alias("units"), revenue().alias("revenue"),
+        F.avg("discount_percent").alias("avg_discount"), F.avg("product_rating").alias("avg_rating"))
+    max_date = per.agg(F.max("_last").alias("_max"))
+    new = per.crossJoin(F.broadcast(max_date)).where(F.col("launch_date") >= F.date_sub("_max", days))
     new = new.withColumn("well_rated", F.col("avg_rating") >= good_rating)
-    ranked = top_k(new, None, [F.col("units").desc_nulls_last(), F.col("product_name").asc()], "units_rank")
+    # New products are ranked with a distributed sort: their number grows with the catalogue.
+    ranked = global_rank(new, [F.col("units").desc_nulls_last(), F.col("product_name").asc()], "units_rank")
     return ranked.select("product_name", "category", "brand", "launch_date", "units", "revenue",
                          "avg_discount", "avg_rating", "well_rated", F.col("units_rank").cast("int"))
 

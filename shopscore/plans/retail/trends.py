@@ -47,11 +47,14 @@ def wow_growth(lines: DataFrame, weeks: int = 8) -> DataFrame:
 
 def rising_subcategories(lines: DataFrame, k: int = 10) -> DataFrame:
     """Subcategories with the largest growth from the previous to the latest month of the latest year."""
-    ly = latest_year(lines).withColumn("_m", F.month("order_date"))
-    m = ly.select(F.max("_m")).scalar()
-    per = ly.where(F.col("_m") >= m - 1).groupBy("subcategory").agg(
-        F.sum(F.when(F.col("_m") == m, F.col("final_amount_inr"))).alias("this_month"),
-        F.sum(F.when(F.col("_m") == m - 1, F.col("final_amount_inr"))).alias("last_month"))
+    by_month = latest_year(lines).groupBy("subcategory", F.month("order_date").alias("_m")).agg(
+        revenue().alias("_r"))
+    last = by_month.agg(F.max("_m").alias("_last"))
+    # one-row frame; the per-(subcategory, month) frame holds at most 12 rows per subcategory
+    by_month = by_month.crossJoin(F.broadcast(last))
+    per = by_month.groupBy("subcategory").agg(
+        F.sum(F.when(F.col("_m") == F.col("_last"), F.col("_r"))).alias("this_month"),
+        F.sum(F.when(F.col("_m") == F.col("_last") - 1, F.col("_r"))).alias("last_month"))
     per = per.where(F.col("this_month").isNotNull() & F.col("last_month").isNotNull())
     per = per.withColumn("growth_pct", F.try_divide(F.col("this_month") - F.col("last_month"),
                                                     F.col("last_month")) * 100.0)

@@ -126,3 +126,8 @@ top_run_scorers_job = _stats_job(top_run_scorers)
 highest_by_format_job = _stats_job(highest_by_format)
 all_rounders_job = _stats_job(all_rounders)
 cross_format_average_job = _stats_job(cross_format_average)
+
+
+def career_stats_wide_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read ``player_stats`` and build the wide table (one value column per format)."""
+    return career_stats_wide(career_stats_long(read_table(spark, base_dir, "player_stats")))

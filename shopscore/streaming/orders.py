@@ -83,9 +83,10 @@ def order_alerts(counted: DataFrame, late_days_alert: float = 5, return_pct_aler
 class OrderStreamStore:
     """Folders of one order stream: counted-line log, committed state and emitted outputs."""
 
-    def __init__(self, root: str, late_days: int = 180):
+    def __init__(self, root: str, late_days: int = 180, emit: bool = True):
         self.root = root.rstrip("/")
         self.late_days = late_days
+        self.emit = emit
         self.log_dir = self.root + "/log"
         self.state_dir = self.root + "/state"
         self.windows_dir = self.root + "/emitted_windows"
@@ -106,7 +107,7 @@ class OrderStreamStore:
         append_batch(flagged.where(~F.col("late")).drop("late"), batch_id, self.log_dir)
         batch_max = flagged.agg(F.max("order_date")).first()[0]
         new_max = max([d for d in (prior, batch_max) if d is not None], default=None)
-        if new_max is not None:
+        if self.emit and new_max is not None:
             self._emit_final(spark, batch_id, new_max - dt.timedelta(days=self.late_days))
         number = (state["number"] + 1) if state else 1
         commit_record(spark, self.state_dir, {"number": number, "batch_id": batch_id,
@@ -129,6 +130,8 @@ class OrderStreamStore:
 
     def finish(self, spark: SparkSession) -> None:
         """After the input ends: emit every remaining window and alert once."""
+        if not self.emit:
+            return
         state = read_pointer(spark, self.state_dir)
         tag = (state["batch_id"] + 1) if state else 0
         self._emit_final(spark, f"final-{tag}", None)
@@ -159,9 +162,9 @@ def start_order_stream(orders: DataFrame, store: OrderStreamStore, checkpoint_di
     return writer.start()
 
 
-def _run(spark: SparkSession, base_dir: str, name: str) -> OrderStreamStore:
+def _run(spark: SparkSession, base_dir: str, name: str, emit: bool = True) -> OrderStreamStore:
     out, ckpt = job_folders(spark, name)
-    store = OrderStreamStore(out)
+    store = OrderStreamStore(out, emit=emit)
     q = start_order_stream(read_landed_stream(spark, base_dir, "retail_txn", "retail_txn.parquet"), store, ckpt)
     q.awaitTermination()
     store.finish(spark)
@@ -170,7 +173,7 @@ def _run(spark: SparkSession, base_dir: str, name: str) -> OrderStreamStore:
 
 def stream_daily_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream ``retail_txn`` under ``base_dir`` and return daily and month-to-date revenue."""
-    store = _run(spark, base_dir, "daily_revenue")
+    store = _run(spark, base_dir, "daily_revenue", emit=False)
     return daily_revenue(store.counted(spark)).select("order_date", "revenue", "lines", "month_to_date")
 
 
