@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscore.operators.ranking import top_k
-from shopscore.plans.retail.lines import lines_job as _job, last_years, latest_year, pct, retail_sql, revenue
+from shopscore.plans.retail.lines import (lines_job as _job, last_years, latest_year, pct, retail_sql, revenue,
+                                          with_totals)
 
 
 def _with_latest_year(per_year: DataFrame) -> DataFrame:
@@ -98,8 +99,8 @@ def cumulative_daily(lines: DataFrame) -> DataFrame:
 def market_share(lines: DataFrame) -> DataFrame:
     """Each subcategory's percent of latest-year revenue."""
     per = latest_year(lines).groupBy("subcategory").agg(revenue().alias("revenue"))
-    total = F.sum("revenue").over(Window.partitionBy())
-    return per.select("subcategory", "revenue", (F.col("revenue") / total * 100.0).alias("share_pct"))
+    per = with_totals(per, F.sum("revenue").alias("_total"))
+    return per.select("subcategory", "revenue", (F.col("revenue") / F.col("_total") * 100.0).alias("share_pct"))
 
 
 def state_revenue(lines: DataFrame, years_back: int = 5) -> DataFrame:

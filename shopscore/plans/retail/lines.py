@@ -67,6 +67,15 @@ def month_name(date_col: str = "order_date") -> Column:
     return F.date_format(F.col(date_col), MONTH_NAME_FMT)
 
 
+def with_totals(per: DataFrame, *totals: Column) -> DataFrame:
+    """Attach grand totals of an aggregated frame to each of its rows.
+
+    The totals are a one-row aggregate of the same frame, broadcast to the
+    join, so no window has to gather all rows in one task.
+    """
+    return per.crossJoin(F.broadcast(per.agg(*totals)))
+
+
 def pct(part: Column, whole: Column) -> Column:
     """part / whole x 100, null when whole is 0 or null."""
     return F.try_divide(part, whole) * 100.0

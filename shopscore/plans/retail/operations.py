@@ -10,7 +10,7 @@ from shopscore.operators.calendar import fill_spine, period_start
 from shopscore.operators.ranking import top_k
 from shopscore.operators.stats import box_summary, least_squares
 from shopscore.plans.retail.lines import (days_num, last_years, lines_job as _job, pct, rating_num, retail_sql, revenue,
-                                          sql_number)
+                                          sql_number, with_totals)
 
 def _all():
     return Window.partitionBy()
@@ -50,11 +50,16 @@ def payment_mix(lines: DataFrame, years_back: int = 2) -> DataFrame:
     per = last_years(lines, years_back).groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("lines"), revenue().alias("revenue"))
     per = per.withColumn("avg_ticket", F.col("revenue") / F.col("lines"))
-    known = F.col("payment_method").isNotNull()
-    pop = F.row_number().over(Window.partitionBy(known).orderBy(F.col("lines").desc(), F.col("payment_method")))
-    val = F.row_number().over(Window.partitionBy(known).orderBy(F.col("avg_ticket").desc(), F.col("payment_method")))
-    return per.select("payment_method", "lines", "revenue", "avg_ticket",
-                      (known & (pop == 1)).alias("most_popular"), (known & (val == 1)).alias("highest_value"))
+    named = per.where(F.col("payment_method").isNotNull())
+    # One row each: the most used and the highest-ticket named method.
+    pop = top_k(named, 1, [F.col("lines").desc(), F.col("payment_method")], "_k").select(
+        F.col("payment_method").alias("_pop"))
+    val = top_k(named, 1, [F.col("avg_ticket").desc(), F.col("payment_method")], "_k").select(
+        F.col("payment_method").alias("_val"))
+    j = per.crossJoin(F.broadcast(pop)).crossJoin(F.broadcast(val))
+    return j.select("payment_method", "lines", "revenue", "avg_ticket",
+                    F.coalesce(F.col("payment_method") == F.col("_pop"), F.lit(False)).alias("most_popular"),
+                    F.coalesce(F.col("payment_method") == F.col("_val"), F.lit(False)).alias("highest_value"))
 
 
 def payment_trend(lines: DataFrame, years_back: int = 2) -> DataFrame:
@@ -137,9 +142,9 @@ def vendor_scorecard(lines: DataFrame, poor_rating: float = 3.5, years_back: int
         F.avg(F.coalesce(F.col("product_rating"), z)).alias("avg_quality_rating"),
         F.count(F.lit(1)).alias("order_volume"),
         F.sum(F.coalesce(F.col("delivery_charges"), z)).alias("total_logistics_cost"))
-    mean_lead = F.avg("avg_lead_time").over(_all())
-    return per.withColumn("at_risk", (F.col("avg_lead_time") > mean_lead) &
-                          (F.col("avg_quality_rating") < poor_rating))
+    per = with_totals(per, F.avg("avg_lead_time").alias("_mean_lead"))
+    return per.withColumn("at_risk", (F.col("avg_lead_time") > F.col("_mean_lead")) &
+                          (F.col("avg_quality_rating") < poor_rating)).drop("_mean_lead")
 
 
 def top_vendor_quality(lines: DataFrame, k: int = 10, years_back: int = 2) -> DataFrame:

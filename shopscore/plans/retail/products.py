@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscore.functions.text import is_returned_lenient
@@ -10,11 +10,7 @@ from shopscore.operators.ranking import global_rank, top_k
 from shopscore.operators.stats import least_squares
 from shopscore.plans.retail.lines import (MONTH_ABBR_FMT, days_num, last_years, lines_job as _job,
                                           month_name, pct, quantity_num, read_lines, read_stock, retail_sql, revenue,
-                                          sql_number)
-
-def _all():
-    return Window.partitionBy()
-
+                                          sql_number, with_totals)
 
 def product_matrix(lines: DataFrame, years_back: int = 5, star_rating: float = 4.0,
                    poor_rating: float = 3.5) -> DataFrame:
@@ -141,8 +137,9 @@ def return_rate(lines: DataFrame, k: int = 10, years_back: int = 5) -> DataFrame
     win = last_years(lines, years_back).withColumn("_ret", is_returned_lenient("return_status"))
     per = win.groupBy("subcategory").agg(F.count(F.lit(1)).alias("lines"), F.count_if("_ret").alias("returns"),
                                          F.avg("product_rating").alias("avg_rating"))
+    per = with_totals(per, F.sum("returns").alias("_r"), F.sum("lines").alias("_l"))
     per = per.withColumn("return_rate_pct", pct(F.col("returns"), F.col("lines"))).withColumn(
-        "overall_return_rate_pct", pct(F.sum("returns").over(_all()), F.sum("lines").over(_all())))
+        "overall_return_rate_pct", pct(F.col("_r"), F.col("_l")))
     return top_k(per, k, [F.col("return_rate_pct").desc(), F.col("subcategory").asc()]).select(
         F.col("rank").cast("int"), "subcategory", "lines", "returns", "return_rate_pct", "avg_rating",
         "overall_return_rate_pct")
@@ -199,9 +196,9 @@ def brand_share(lines: DataFrame, years_back: int = 3) -> DataFrame:
     """Lines and revenue per brand with each brand's share of both."""
     per = last_years(lines, years_back).groupBy("brand").agg(F.count(F.lit(1)).alias("lines"),
                                                              revenue().alias("revenue"))
-    return per.select("brand", "lines", "revenue",
-                      pct(F.col("lines"), F.sum("lines").over(_all())).alias("volume_share_pct"),
-                      pct(F.col("revenue"), F.sum("revenue").over(_all())).alias("value_share_pct"))
+    per = with_totals(per, F.sum("lines").alias("_l"), F.sum("revenue").alias("_r"))
+    return per.select("brand", "lines", "revenue", pct(F.col("lines"), F.col("_l")).alias("volume_share_pct"),
+                      pct(F.col("revenue"), F.col("_r")).alias("value_share_pct"))
 
 
 def brand_positioning(lines: DataFrame, subcategory: str | None = None, years_back: int = 3) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shopscore.operators.calendar import fill_spine, period_end, period_start
 from shopscore.operators.ranking import top_k
-from shopscore.plans.retail.lines import lines_job as _job, last_years, latest_year, month_name, pct, retail_sql, revenue
+from shopscore.plans.retail.lines import (last_years, latest_year, lines_job as _job, month_name, retail_sql,
+                                          revenue, with_totals)
 
 def _all():
     return Window.partitionBy()
@@ -100,14 +101,13 @@ def seasonal_mean(lines: DataFrame, years_back: int = 5) -> DataFrame:
 def top15_subcategories(lines: DataFrame, k: int = 15, share_top: int = 10, years_back: int = 5) -> DataFrame:
     """Top subcategories by six-year revenue with each share and the top-ten share of all revenue."""
     per = last_years(lines, years_back).groupBy("subcategory").agg(revenue().alias("revenue"))
-    ranked = top_k(per, None, [F.col("revenue").desc(), F.col("subcategory").asc()])
-    total = F.sum("revenue").over(_all())
-    top_sum = F.sum(F.when(F.col("rank") <= share_top, F.col("revenue"))).over(_all())
-    ranked = ranked.select("rank", "subcategory", "revenue",
-                           (F.col("revenue") / total * 100.0).alias("share_pct"),
-                           (top_sum / total * 100.0).alias("top10_share_pct"))
-    return ranked.where(F.col("rank") <= k).select(F.col("rank").cast("int"), "subcategory", "revenue",
-                                                   "share_pct", "top10_share_pct")
+    order = [F.col("revenue").desc(), F.col("subcategory").asc()]
+    top_sum = top_k(per, share_top, order).agg(F.sum("revenue").alias("_top"))
+    per = with_totals(per, F.sum("revenue").alias("_total")).crossJoin(F.broadcast(top_sum))
+    ranked = top_k(per, k, order)
+    return ranked.select(F.col("rank").cast("int"), "subcategory", "revenue",
+                         (F.col("revenue") / F.col("_total") * 100.0).alias("share_pct"),
+                         (F.col("_top") / F.col("_total") * 100.0).alias("top10_share_pct"))
 
 
 def top5_monthly_trend(lines: DataFrame, k: int = 5, years_back: int = 5) -> DataFrame:
