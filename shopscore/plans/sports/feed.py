@@ -234,3 +234,114 @@ def venue_directory_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def venues_by_capacity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read ``venues`` and ``city_lookup`` and run :func:`venues_by_capacity`."""
     return venues_by_capacity(read_table(spark, base_dir, "venues"), read_table(spark, base_dir, "city_lookup"))
+
+
+# Reference SQL (DuckDB dialect) used by the tests as an independent statement of each query.
+def _team_total_sql(side: str, field: str) -> str:
+    a, b = f"m.matchScore.{side}.inngs1.{field}", f"m.matchScore.{side}.inngs2.{field}"
+    return f"CAST(CASE WHEN {a} IS NULL AND {b} IS NULL THEN NULL ELSE coalesce({a}, 0) + coalesce({b}, 0) END AS BIGINT)"
+
+
+def _epoch_sql(col: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({col}), '^-?[0-9]+$') THEN epoch_ms(CAST(trim({col}) AS BIGINT)) END"
+
+
+MATCHES_CTE = f"""tm AS (SELECT feed_id, fetched_at, t.tm, t.tm_pos FROM match_feed,
+       LATERAL (SELECT unnest(typeMatches) tm, generate_subscripts(typeMatches, 1) tm_pos) t),
+sm AS (SELECT feed_id, fetched_at, tm_pos, tm.matchType match_type, s.sm, s.sm_pos FROM tm,
+       LATERAL (SELECT unnest(tm.seriesMatches) sm, generate_subscripts(tm.seriesMatches, 1) sm_pos) s),
+entries AS (SELECT feed_id, fetched_at, tm_pos, sm_pos, match_type, sm.seriesAdWrapper w, x.m, x.m_pos FROM sm,
+       LATERAL (SELECT unnest(sm.seriesAdWrapper.matches) m, generate_subscripts(sm.seriesAdWrapper.matches, 1) m_pos) x
+       WHERE sm.seriesAdWrapper IS NOT NULL AND x.m.matchInfo.matchId IS NOT NULL),
+flat AS (SELECT m.matchInfo.matchId match_id, match_type, coalesce(m.matchInfo.seriesId, w.seriesId) series_id,
+       coalesce(m.matchInfo.seriesName, w.seriesName) series_name, m.matchInfo.matchDesc match_desc,
+       m.matchInfo.matchFormat match_format, {_epoch_sql('m.matchInfo.startDate')} start_time,
+       {_epoch_sql('m.matchInfo.endDate')} end_time, m.matchInfo.state state, m.matchInfo.status status,
+       m.matchInfo.tossStatus toss_status, m.matchInfo.team1.teamId team1_id, m.matchInfo.team1.teamName team1,
+       m.matchInfo.team2.teamId team2_id, m.matchInfo.team2.teamName team2, m.matchInfo.venueInfo.id venue_id,
+       m.matchInfo.venueInfo.ground ground, m.matchInfo.venueInfo.city city, m.matchInfo.venueInfo.country venue_country,
+       {_team_total_sql('team1Score', 'runs')} team1_runs, {_team_total_sql('team1Score', 'wickets')} team1_wickets,
+       {_team_total_sql('team2Score', 'runs')} team2_runs, {_team_total_sql('team2Score', 'wickets')} team2_wickets,
+       fetched_at, feed_id, tm_pos, sm_pos, m_pos FROM entries),
+matches AS (SELECT * EXCLUDE (feed_id, tm_pos, sm_pos, m_pos) FROM flat QUALIFY row_number() OVER (
+       PARTITION BY match_id ORDER BY fetched_at DESC, feed_id DESC, tm_pos DESC, sm_pos DESC, m_pos DESC) = 1)"""
+
+WINNER_SQL = "CASE WHEN contains(status, ' won') THEN substr(status, 1, strpos(status, ' won') - 1) END"
+
+FLATTEN_MATCH_FEED_SQL = f"WITH {MATCHES_CTE}\nSELECT * FROM matches"
+
+RECENT_MATCHES_SQL = f"""WITH {MATCHES_CTE}
+SELECT CAST(row_number() OVER (ORDER BY start_time DESC NULLS LAST, match_id DESC) AS INT) recency_rank, match_id,
+       series_name, match_desc, match_format, team1, team2, ground, city, start_time, state, status FROM matches"""
+
+TEAM_WINS_SQL = f"""WITH {MATCHES_CTE}
+SELECT {WINNER_SQL} team, count(*) wins FROM matches WHERE {WINNER_SQL} IS NOT NULL GROUP BY 1"""
+
+LAST_N_RESULTS_SQL = f"""WITH {MATCHES_CTE}
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY start_time DESC NULLS LAST, match_id DESC) AS INT) rank, match_id, team1,
+         team2, status, coalesce({WINNER_SQL}, 'N/A') winner,
+         CAST(nullif(regexp_extract(status, 'by ([0-9]+)', 1), '') AS INT) margin,
+         CASE WHEN contains(lower(status), 'runs') THEN 'runs'
+              WHEN contains(lower(status), 'wkts') OR contains(lower(status), 'wicket') THEN 'wickets'
+              ELSE 'N/A' END victory_type, ground, city, start_time
+  FROM matches WHERE state = 'Complete') WHERE rank <= 20"""
+
+SERIES_OF_YEAR_SQL = f"""WITH {MATCHES_CTE},
+per AS (SELECT series_id, min(series_name) series_name, CAST(min(start_time) AS DATE) start_date FROM matches
+        GROUP BY 1),
+h AS (SELECT *, trim(split_part(CASE WHEN contains(series_name, 'tour of ') THEN string_split(series_name, 'tour of ')[-1]
+                                     WHEN contains(series_name, 'in') THEN string_split(series_name, 'in')[-1] END,
+                              ',', 1)) host FROM per)
+SELECT series_id, series_name, start_date, CASE WHEN host IS NULL OR host = '' THEN 'Unknown' ELSE host END host_country,
+       CASE WHEN contains(series_name, 'T20') THEN 'T20' WHEN contains(series_name, 'ODI') THEN 'ODI'
+            WHEN contains(series_name, 'Test') THEN 'Test' ELSE 'Internatonal' END match_type
+FROM h WHERE year(start_date) = (SELECT max(year(start_date)) FROM per)"""
+
+TOSS_OUTCOME_SQL = f"""WITH {MATCHES_CTE},
+t AS (SELECT {WINNER_SQL} winner,
+             CASE WHEN contains(toss_status, ' opt to ') THEN substr(toss_status, 1, strpos(toss_status, ' opt to ') - 1)
+             END toss_winner, regexp_extract(toss_status, 'opt to (\\w+)', 1) decision FROM matches)
+SELECT decision, count(*) matches, count(*) FILTER (WHERE winner = toss_winner) toss_winner_won,
+       count(*) FILTER (WHERE winner = toss_winner) / count(*) * 100 win_pct
+FROM t WHERE winner IS NOT NULL AND toss_winner IS NOT NULL AND decision <> '' GROUP BY 1"""
+
+HEAD_TO_HEAD_SQL = f"""WITH {MATCHES_CTE},
+p AS (SELECT least(team1_id, team2_id) team_a_id, greatest(team1_id, team2_id) team_b_id,
+             CASE WHEN team1_id <= team2_id THEN team1 ELSE team2 END team_a,
+             CASE WHEN team1_id <= team2_id THEN team2 ELSE team1 END team_b, {WINNER_SQL} winner
+      FROM matches WHERE state = 'Complete' AND team1_id IS NOT NULL AND team2_id IS NOT NULL)
+SELECT team_a_id, min(team_a) team_a, team_b_id, min(team_b) team_b, count(*) matches,
+       count(*) FILTER (WHERE winner = team_a) team_a_wins, count(*) FILTER (WHERE winner = team_b) team_b_wins,
+       count(*) - count(*) FILTER (WHERE winner = team_a) - count(*) FILTER (WHERE winner = team_b) undecided
+FROM p GROUP BY team_a_id, team_b_id"""
+
+HOME_AWAY_WINS_SQL = f"""WITH {MATCHES_CTE},
+mc AS (SELECT matches.*, coalesce(venue_country, l.country) country FROM matches LEFT JOIN city_lookup l
+       ON matches.city = l.city),
+plays AS (SELECT team1 team, country FROM mc UNION ALL SELECT team2, country FROM mc),
+home AS (SELECT team, country home_country FROM (
+           SELECT team, country, row_number() OVER (PARTITION BY team ORDER BY count(*) DESC, country) k
+           FROM plays WHERE team IS NOT NULL AND country IS NOT NULL GROUP BY 1, 2) WHERE k = 1),
+wins AS (SELECT CASE WHEN team1_runs > team2_runs THEN team1 ELSE team2 END team, country FROM mc
+         WHERE state = 'Complete' AND team1_runs IS NOT NULL AND team2_runs IS NOT NULL AND team1_runs <> team2_runs)
+SELECT wins.team, any_value(home_country) home_country,
+       count(*) FILTER (WHERE coalesce(country = home_country, false)) home_wins,
+       count(*) FILTER (WHERE NOT coalesce(country = home_country, false)) away_wins
+FROM wins LEFT JOIN home USING (team) GROUP BY 1"""
+
+VENUE_DIRECTORY_SQL = f"""WITH {MATCHES_CTE},
+hosted AS (SELECT m.matchInfo.venueInfo.id venue_id, count(DISTINCT m.matchInfo.matchId) n FROM entries
+           WHERE m.matchInfo.venueInfo.id IS NOT NULL GROUP BY 1)
+SELECT v.venue_id, ground, v.city, coalesce(v.country, l.country) country,
+       v.country IS NULL AND l.country IS NOT NULL country_filled,
+       CAST(nullif(regexp_replace(capacity, '[^0-9]', '', 'g'), '') AS BIGINT) capacity_num,
+       coalesce(n, 0) matches_hosted
+FROM venues v LEFT JOIN city_lookup l ON v.city = l.city LEFT JOIN hosted h ON v.venue_id = h.venue_id"""
+
+VENUES_BY_CAPACITY_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY capacity DESC, venue_id) AS INT) rank, * FROM (
+    SELECT v.venue_id, ground, v.city, coalesce(v.country, l.country) country,
+           CAST(nullif(regexp_replace(capacity, '[^0-9]', '', 'g'), '') AS BIGINT) capacity
+    FROM venues v LEFT JOIN city_lookup l ON v.city = l.city) WHERE capacity IS NOT NULL) WHERE rank <= 10"""

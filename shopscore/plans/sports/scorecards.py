@@ -373,3 +373,142 @@ limited_overs_economy_job = _sc_feed_job(limited_overs_economy)
 player_form_job = _sc_feed_job(player_form)
 performance_trend_job = _sc_feed_job(performance_trend)
 quarterly_average_job = _sc_feed_job(quarterly_average)
+
+
+# Reference SQL (DuckDB dialect) used by the tests as an independent statement of each query.
+def _num_sql(col: str) -> str:
+    return (f"(CASE WHEN regexp_full_match(trim({col}), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+            f"THEN CAST(trim({col}) AS DOUBLE) END)")
+
+
+def _clean_sql(col: str) -> str:
+    return f"trim(regexp_replace(trim({col}), '\\s*\\((c|wk)\\)$', ''))"
+
+
+_BALLS = ("(CASE WHEN regexp_full_match(trim(overs_text), '^[0-9]+(\\.[0-5])?$') THEN "
+          "CAST(split_part(trim(overs_text), '.', 1) AS INT) * 6 + "
+          "coalesce(CAST(nullif(split_part(trim(overs_text), '.', 2), '') AS INT), 0) END)")
+
+CARD_CTES = f"""fin AS (SELECT * FROM scorecards QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY fetched_at DESC) = 1),
+inn AS (SELECT match_id, i.inningsId innings_id, i.batTeamName bat_team, i FROM (SELECT match_id, unnest(scorecard) i FROM fin)),
+bat AS (SELECT match_id, innings_id, bat_team, b.id player_id, b.name raw_name, {_clean_sql('b.name')} player_name,
+               b.runs, b.balls, b.strkrate, b.outdec FROM (SELECT *, unnest(i.batsman) b FROM inn)),
+bowl AS (SELECT match_id, innings_id, b.id player_id, {_clean_sql('b.name')} player_name, b.overs overs_text,
+                b.maidens, b.runs, b.wickets, b.economy economy_text, b.balls FROM (SELECT *, unnest(i.bowler) b FROM inn))"""
+
+_NOT_OUT = "lower(trim(coalesce(outdec, ''))) IN ('not out', '')"
+
+SCORECARD_BOWLING_SQL = f"""WITH {CARD_CTES}
+SELECT match_id, innings_id, player_id, player_name, overs_text, {_BALLS} legal_balls, maidens, runs, wickets,
+       {_num_sql('economy_text')} economy FROM bowl"""
+
+BATTING_SUMMARY_SQL = f"""WITH {CARD_CTES},
+per AS (SELECT player_id, min(player_name) player_name, sum(runs) runs, sum(balls) balls,
+               count(*) FILTER (WHERE NOT coalesce(contains(lower(outdec), 'not out'), false)) outs
+        FROM bat GROUP BY 1)
+SELECT player_id, player_name, CAST(runs AS BIGINT) runs, CAST(balls AS BIGINT) balls, outs,
+       CASE WHEN outs > 0 THEN runs / outs ELSE CAST(runs AS DOUBLE) END batting_avg, runs / balls * 100 strike_rate
+FROM per WHERE balls >= 10"""
+
+BOWLING_SCORE_SQL = f"""WITH {CARD_CTES},
+per AS (SELECT player_id, min(player_name) player_name, CAST(sum(wickets) AS BIGINT) wickets,
+               CAST(sum(runs) AS BIGINT) runs, CAST(sum(balls) AS BIGINT) balls, avg({_num_sql('economy_text')}) economy
+        FROM bowl GROUP BY 1)
+SELECT *, CASE WHEN wickets > 0 THEN runs / wickets ELSE runs + 10.0 END bowling_avg,
+       25 * wickets + 10 * (3.5 - economy) + 0.5 * (35 - CASE WHEN wickets > 0 THEN runs / wickets ELSE runs + 10.0 END) score
+FROM per"""
+
+PLAYER_CONSISTENCY_SQL = f"""WITH {CARD_CTES},
+per AS (SELECT player_id, min(player_name) player_name, count(*) innings, avg(runs) avg_runs, stddev_samp(runs) std_runs
+        FROM bat WHERE balls >= 10 GROUP BY 1 HAVING count(*) > 1)
+SELECT CAST(row_number() OVER (ORDER BY std_runs, player_id) AS INT) rank, * FROM per"""
+
+INNINGS_POINTS_SQL = f"""WITH {CARD_CTES}
+SELECT match_id, innings_id, player_id, 'bat' role,
+       0.01 * runs + 0.5 * CASE WHEN lower(coalesce(outdec, '')) <> 'not out' THEN runs ELSE runs * 1.5 END
+       + 0.3 * coalesce({_num_sql('strkrate')}, 0) points FROM bat
+UNION ALL
+SELECT match_id, innings_id, player_id, 'bowl',
+       2 * wickets + 0.5 * (50 - CASE WHEN wickets = 0 THEN 50.0 ELSE runs / wickets END)
+       + 2 * (6 - coalesce({_num_sql('economy_text')}, 0)) FROM bowl"""
+
+_FEED_MATCHES = """,
+mi AS (SELECT match_id, ground, match_format, start_time, status FROM matches)"""
+
+
+def _with_matches(body: str) -> str:
+    from shopscore.plans.sports.feed import MATCHES_CTE
+
+    return f"WITH {CARD_CTES},\n{MATCHES_CTE}{_FEED_MATCHES}\n{body}"
+
+
+VENUE_ECONOMY_SQL = _with_matches(f"""
+, b AS (SELECT bowl.*, ground, {_num_sql('overs_text')} overs_num FROM bowl JOIN mi USING (match_id))
+SELECT ground, player_id, min(player_name) bowler_name, count(DISTINCT match_id) matches,
+       CAST(sum(wickets) AS BIGINT) wickets,
+       CASE WHEN sum(overs_num) <> 0 THEN round(sum(runs) / sum(overs_num), 2) END economy
+FROM b WHERE overs_num >= 4 GROUP BY 1, 2""")
+
+PLAYER_YEAR_AVG_SQL = _with_matches("""
+SELECT player_id, min(player_name) player_name, CAST(year(start_time) AS INT) AS "year", count(*) innings,
+       round(avg(runs), 2) avg_runs FROM bat JOIN mi USING (match_id) GROUP BY player_id, year(start_time)""")
+
+LIMITED_OVERS_ECONOMY_SQL = _with_matches(f"""
+SELECT CAST(row_number() OVER (ORDER BY economy, wickets DESC, player_id) AS INT) rank, * FROM (
+  SELECT player_id, min(player_name) player_name, count(DISTINCT match_id) matches, CAST(sum({_BALLS}) AS BIGINT) balls,
+         CAST(sum(runs) AS BIGINT) runs, CAST(sum(wickets) AS BIGINT) wickets,
+         sum(runs) / (sum({_BALLS}) / 6) economy
+  FROM bowl WHERE match_id IN (SELECT match_id FROM mi WHERE match_format IN ('ODI', 'T20'))
+  GROUP BY 1 HAVING sum({_BALLS}) >= 60)""")
+
+PLAYER_FORM_SQL = _with_matches("""
+SELECT player_id, min(player_name) player_name, CAST(count(*) AS INT) recent_innings, avg(runs) recent_avg,
+       CAST(max(runs) AS INT) recent_high,
+       CASE WHEN avg(runs) >= 40 THEN 'In Form' WHEN avg(runs) >= 20 THEN 'Steady' ELSE 'Out of Form' END form
+FROM (SELECT bat.*, row_number() OVER (PARTITION BY player_id ORDER BY start_time DESC, match_id DESC,
+                                       innings_id DESC) k FROM bat JOIN mi USING (match_id)) WHERE k <= 5
+GROUP BY 1""")
+
+QUARTERLY_AVERAGE_SQL = _with_matches(f"""
+SELECT *, lag(avg_runs) OVER (PARTITION BY player_id ORDER BY quarter_start) prev_avg_runs,
+       avg_runs - lag(avg_runs) OVER (PARTITION BY player_id ORDER BY quarter_start) change FROM (
+  SELECT player_id, CAST(date_trunc('quarter', start_time) AS DATE) quarter_start, count(*) innings, avg(runs) avg_runs,
+         avg({_num_sql('strkrate')}) avg_strike_rate FROM bat JOIN mi USING (match_id) GROUP BY 1, 2)""")
+
+CLOSE_MATCH_PERFORMERS_SQL = _with_matches(f"""
+, close AS (SELECT match_id FROM mi WHERE
+    coalesce(CAST(nullif(regexp_extract(status, 'won by ([0-9]+) runs?\\b', 1), '') AS INT) < 50, false)
+    OR coalesce(CAST(nullif(regexp_extract(status, 'won by ([0-9]+) wkts?\\b', 1), '') AS INT) < 5, false))
+SELECT player_id, min(player_name) player_name, count(*) innings, CAST(sum(runs) AS BIGINT) runs,
+       count(*) FILTER (WHERE NOT ({_NOT_OUT})) dismissals,
+       CASE WHEN count(*) FILTER (WHERE NOT ({_NOT_OUT})) > 0
+            THEN sum(runs) / count(*) FILTER (WHERE NOT ({_NOT_OUT})) END average
+FROM bat WHERE match_id IN (SELECT match_id FROM close) GROUP BY 1""")
+
+PARTNERSHIP_CTES = """,
+kv AS (SELECT match_id, innings_id, k pat_key, json_extract(i.partnership, '$."' || k || '"') v
+       FROM inn, LATERAL (SELECT unnest(json_keys(i.partnership)) k) t WHERE json_valid(i.partnership)),
+recs AS (SELECT match_id, innings_id, pat_key, 0 pos, v r FROM kv WHERE json_type(v) = 'OBJECT'
+         UNION ALL
+         SELECT match_id, innings_id, pat_key, CAST(e.idx - 1 AS INT) pos, e.r FROM kv,
+           LATERAL (SELECT unnest(CAST(v AS JSON[])) r, generate_subscripts(CAST(v AS JSON[]), 1) idx) e
+         WHERE json_type(v) = 'ARRAY'),
+parts AS (SELECT match_id, innings_id, pat_key, pos,
+                 TRY_CAST(json_extract_string(r, '$.bat1Id') AS BIGINT) bat1_id, json_extract_string(r, '$.bat1Name') bat1_name,
+                 TRY_CAST(json_extract_string(r, '$.bat1Runs') AS INT) bat1_runs,
+                 TRY_CAST(json_extract_string(r, '$.bat2Id') AS BIGINT) bat2_id, json_extract_string(r, '$.bat2Name') bat2_name,
+                 TRY_CAST(json_extract_string(r, '$.bat2Runs') AS INT) bat2_runs,
+                 TRY_CAST(json_extract_string(r, '$.totalRuns') AS INT) total_partnership_runs,
+                 TRY_CAST(json_extract_string(r, '$.totalBalls') AS INT) total_balls
+          FROM recs WHERE json_type(r) = 'OBJECT')"""
+
+SCORECARD_PARTNERSHIPS_SQL = f"WITH {CARD_CTES}{PARTNERSHIP_CTES}\nSELECT * FROM parts"
+
+CENTURY_PARTNERSHIPS_SQL = f"""WITH {CARD_CTES}{PARTNERSHIP_CTES}
+SELECT match_id, innings_id, pat_key, pos, bat1_name player_1, bat2_name player_2, bat1_runs + bat2_runs combined_runs
+FROM parts WHERE bat1_runs + bat2_runs >= 100"""
+
+BATTING_PARTNERS_SQL = f"""WITH {CARD_CTES}{PARTNERSHIP_CTES}
+SELECT least(bat1_id, bat2_id) player_a_id, greatest(bat1_id, bat2_id) player_b_id, count(*) partnerships,
+       avg(total_partnership_runs) avg_runs, max(total_partnership_runs) best_runs
+FROM parts WHERE bat1_id IS NOT NULL AND bat2_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2"""
