@@ -131,3 +131,66 @@ cross_format_average_job = _stats_job(cross_format_average)
 def career_stats_wide_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read ``player_stats`` and build the wide table (one value column per format)."""
     return career_stats_wide(career_stats_long(read_table(spark, base_dir, "player_stats")))
+
+
+# Reference SQL (DuckDB dialect) used by the tests as an independent statement of each query.
+_NUM = ("(CASE WHEN regexp_full_match(trim(value_text), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+        "THEN CAST(trim(value_text) AS DOUBLE) END)")
+
+LONG_CTE = f"""latest AS (SELECT * FROM player_stats
+                QUALIFY row_number() OVER (PARTITION BY player_id, kind ORDER BY fetched_at DESC) = 1),
+rws AS (SELECT player_id, player_name, kind, headers, unnest("values") r FROM latest),
+cells AS (SELECT player_id, player_name, kind, headers, r."values"[1] stat, unnest(r."values") value_text,
+                 generate_subscripts(r."values", 1) i FROM rws),
+long AS (SELECT player_id, player_name, kind, stat, headers[i] format, value_text, {_NUM} value FROM cells
+         WHERE i > 1 AND i <= len(headers))"""
+
+CAREER_STATS_LONG_SQL = f"WITH {LONG_CTE}\nSELECT * FROM long"
+
+
+def _pick_sql(stat: str, fmt: str) -> str:
+    return f"max(value) FILTER (WHERE stat = '{stat}' AND format = '{fmt}')"
+
+
+FORMAT_PROFILE_SQL = f"""WITH {LONG_CTE},
+per AS (SELECT player_id, min(player_name) player_name,
+               coalesce({_pick_sql('Matches', 'Test')}, 0) test_matches, coalesce({_pick_sql('Matches', 'ODI')}, 0) odi_matches,
+               coalesce({_pick_sql('Matches', 'T20')}, 0) t20_matches, {_pick_sql('Average', 'Test')} test_avg,
+               {_pick_sql('Average', 'ODI')} odi_avg, {_pick_sql('Average', 'T20')} t20_avg
+        FROM long WHERE kind = 'batting' GROUP BY 1)
+SELECT *, test_matches + odi_matches + t20_matches total_matches FROM per
+WHERE test_matches + odi_matches + t20_matches >= 20"""
+
+TOP_RUN_SCORERS_SQL = f"""WITH {LONG_CTE},
+per AS (SELECT player_id, min(player_name) player_name, max(value) FILTER (WHERE stat = 'Matches') matches,
+               max(value) FILTER (WHERE stat = 'Innings') innings, max(value) FILTER (WHERE stat = 'Runs') runs,
+               max(value) FILTER (WHERE stat = 'Average') average, max(value) FILTER (WHERE stat = 'SR') strike_rate,
+               max(value) FILTER (WHERE stat = '100s') AS centuries
+        FROM long WHERE kind = 'batting' AND format = 'ODI' GROUP BY 1)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY runs DESC, player_id) AS INT) rank, * FROM per
+               WHERE runs IS NOT NULL) WHERE rank <= 10"""
+
+HIGHEST_BY_FORMAT_SQL = f"""WITH {LONG_CTE},
+r AS (SELECT format, value FROM long WHERE kind = 'batting' AND stat = 'Runs')
+SELECT f.label AS format, (SELECT max(value) FROM r WHERE r.format = f.h) max_career_runs
+FROM (VALUES ('ODI', 'ODI', 1), ('Test', 'Test', 2), ('T20I', 'T20', 3)) f(label, h, o)"""
+
+ALL_ROUNDERS_SQL = f"""WITH {LONG_CTE},
+per AS (SELECT player_id, min(player_name) player_name,
+               coalesce(sum(value) FILTER (WHERE kind = 'batting' AND stat = 'Runs'), 0) total_runs,
+               coalesce(sum(value) FILTER (WHERE kind = 'bowling' AND stat = 'Wickets'), 0) total_wickets
+        FROM long GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY total_runs DESC, player_id) AS INT) rank, * FROM per
+WHERE total_runs > 1000 AND total_wickets > 50"""
+
+CROSS_FORMAT_AVERAGE_SQL = f"""WITH {LONG_CTE},
+per AS (SELECT player_id, min(player_name) player_name,
+               {_pick_sql('Matches', 'Test')} mt, {_pick_sql('Matches', 'ODI')} mo, {_pick_sql('Matches', 'T20')} m2,
+               coalesce({_pick_sql('Runs', 'Test')}, 0) test_runs, coalesce({_pick_sql('Runs', 'ODI')}, 0) odi_runs,
+               coalesce({_pick_sql('Runs', 'T20')}, 0) t20_runs,
+               coalesce({_pick_sql('Innings', 'Test')}, 0) + coalesce({_pick_sql('Innings', 'ODI')}, 0)
+                 + coalesce({_pick_sql('Innings', 'T20')}, 0) inns
+        FROM long WHERE kind = 'batting' GROUP BY 1)
+SELECT player_id, player_name, test_runs, odi_runs, t20_runs,
+       CASE WHEN inns <> 0 THEN round((test_runs + odi_runs + t20_runs) / inns, 2) END overall_average
+FROM per WHERE coalesce(mt > 0, false)::INT + coalesce(mo > 0, false)::INT + coalesce(m2 > 0, false)::INT >= 2"""
