@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscore.functions.text import is_returned_lenient, order_result, text_number, whole_number
-from shopscore.plans.retail.lines import current_lines
+from shopscore.plans.retail.lines import CURRENT_LINES_CTE, current_lines, sql_number
 from shopscore.session import checkpoint_root
 from shopscore.sources.sinks import read_csv, read_current, write_csv, write_version
 from shopscore.sources.tables import RETAIL_TXN, read_table
@@ -239,3 +239,74 @@ def retail_quality_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def retail_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current order lines kept out of the curated table, with the reason."""
     return quarantined_lines(read_table(spark, base_dir, "retail_txn"))
+
+
+# Reference SQL (DuckDB dialect) used by the tests as an independent statement of each query.
+def _whole_sql(col: str) -> str:
+    n = sql_number(col)
+    return f"(CASE WHEN {n} = floor({n}) THEN CAST({n} AS BIGINT) END)"
+
+
+_RS = "lower(trim(return_status))"
+CLEAN_CTE = CURRENT_LINES_CTE + f""",
+clean AS (SELECT transaction_id, order_date, order_year, customer_id, customer_state, trim(customer_city) customer_city,
+                 customer_tier, category, subcategory, brand, product_name, {_whole_sql('quantity')} quantity,
+                 final_amount_inr, discounted_price_inr, discount_percent, is_prime_member, is_festival_sale,
+                 return_status,
+                 coalesce({_RS} IN ('1', '1.0', 'true', 'yes', 'returned', 'y') OR contains({_RS}, 'return'), false)
+                   is_returned,
+                 CASE WHEN {_RS} IN ('returned', '1', '1.0', 'yes') THEN 'Returned'
+                      WHEN {_RS} IN ('cancelled', 'canceled') THEN 'Cancelled' ELSE 'Successful' END order_result,
+                 {_whole_sql('delivery_days')} delivery_days, delivery_type, delivery_charges, payment_method,
+                 product_rating, {sql_number('customer_rating')} customer_rating, ingested_at FROM cur)"""
+
+CURATE_RETAIL_TXN_SQL = f"WITH {CLEAN_CTE}\nSELECT * FROM clean WHERE quantity > 0"
+
+RETAIL_QUARANTINE_SQL = f"""WITH {CLEAN_CTE}
+SELECT *, CASE WHEN quantity IS NULL THEN 'quantity missing or not a whole number' ELSE 'quantity not positive' END
+       reason FROM clean WHERE quantity IS NULL OR quantity <= 0"""
+
+MERGE_RETAIL_INCREMENT_SQL = f"""WITH {CLEAN_CTE}
+SELECT {', '.join(MERGE_COLUMNS)} FROM clean WHERE quantity > 0"""
+
+RETAIL_REPEAT_REPORT_SQL = """WITH d AS (SELECT DISTINCT * FROM retail_txn),
+f AS (SELECT transaction_id, min(ingested_at) first_at FROM retail_txn GROUP BY 1),
+per AS (SELECT CAST(ingested_at AS DATE) load_date, count(*) n FROM retail_txn GROUP BY 1),
+dd AS (SELECT CAST(ingested_at AS DATE) load_date, count(*) distinct_rows,
+              count(*) FILTER (WHERE d.ingested_at > f.first_at) resent_ids FROM d JOIN f USING (transaction_id) GROUP BY 1)
+SELECT load_date, n AS "rows", n - distinct_rows exact_repeats, resent_ids,
+       (n - distinct_rows + resent_ids) / n * 100 duplicate_rate_pct FROM per JOIN dd USING (load_date)"""
+
+_CHECKS_BODY = f"""checks AS (
+  SELECT 'not_null' check_name, c "column", transaction_id, ingested_at, CAST(NULL AS VARCHAR) value
+  FROM retail_txn, (VALUES ('quantity'), ('delivery_days'), ('customer_rating'), ('return_status')) t(c)
+  WHERE CASE c WHEN 'quantity' THEN quantity WHEN 'delivery_days' THEN delivery_days
+               WHEN 'customer_rating' THEN customer_rating ELSE return_status END IS NULL
+  UNION ALL
+  SELECT 'bad_number', c, transaction_id, ingested_at, v FROM (
+    SELECT transaction_id, ingested_at, c, CASE c WHEN 'quantity' THEN quantity WHEN 'delivery_days' THEN delivery_days
+                                                  ELSE customer_rating END v
+    FROM retail_txn, (VALUES ('quantity'), ('delivery_days'), ('customer_rating')) t(c))
+  WHERE v IS NOT NULL AND {sql_number('v')} IS NULL
+  UNION ALL
+  SELECT 'duplicate_key', 'transaction_id', transaction_id, ingested_at, transaction_id FROM retail_txn
+  WHERE transaction_id IN (SELECT transaction_id FROM retail_txn GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL
+  SELECT 'rating_range', 'product_rating', transaction_id, ingested_at, CAST(product_rating AS VARCHAR) FROM retail_txn
+  WHERE product_rating < 1 OR product_rating > 5
+  UNION ALL
+  SELECT 'rating_range', 'customer_rating', transaction_id, ingested_at, customer_rating FROM retail_txn
+  WHERE {sql_number('customer_rating')} < 1 OR {sql_number('customer_rating')} > 5
+  UNION ALL
+  SELECT 'year_mismatch', 'order_year', transaction_id, ingested_at, CAST(order_year AS VARCHAR) FROM retail_txn
+  WHERE order_year <> year(order_date)
+  UNION ALL
+  SELECT 'unknown_product', 'product_name', transaction_id, ingested_at, product_name FROM retail_txn r
+  WHERE NOT EXISTS (SELECT 1 FROM stock_levels s WHERE s.product_name = r.product_name))"""
+
+RETAIL_QUALITY_CHECKS_SQL = f"WITH {_CHECKS_BODY}\nSELECT * FROM checks"
+
+RETAIL_QUALITY_SUMMARY_SQL = f"""WITH {_CHECKS_BODY}
+SELECT n.check_name, coalesce(count(c.check_name), 0) violations, count(c.check_name) = 0 passed
+FROM (VALUES ('not_null'), ('bad_number'), ('duplicate_key'), ('rating_range'), ('year_mismatch'),
+             ('unknown_product')) n(check_name) LEFT JOIN checks c USING (check_name) GROUP BY 1"""

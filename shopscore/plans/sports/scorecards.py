@@ -392,8 +392,9 @@ _BALLS = ("(CASE WHEN regexp_full_match(trim(overs_text), '^[0-9]+(\\.[0-5])?$')
 CARD_CTES = f"""fin AS (SELECT * FROM scorecards QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY fetched_at DESC) = 1),
 inn AS (SELECT match_id, i.inningsId innings_id, i.batTeamName bat_team, i FROM (SELECT match_id, unnest(scorecard) i FROM fin)),
 bat AS (SELECT match_id, innings_id, bat_team, b.id player_id, b.name raw_name, {_clean_sql('b.name')} player_name,
-               b.runs, b.balls, b.strkrate, b.outdec FROM (SELECT *, unnest(i.batsman) b FROM inn)),
-bowl AS (SELECT match_id, innings_id, b.id player_id, {_clean_sql('b.name')} player_name, b.overs overs_text,
+               b.runs, b.balls, b.fours b_fours, b.sixes b_sixes, b.strkrate, b.outdec
+        FROM (SELECT *, unnest(i.batsman) b FROM inn)),
+bowl AS (SELECT match_id, innings_id, b.id player_id, b.name b_name, {_clean_sql('b.name')} player_name, b.overs overs_text,
                 b.maidens, b.runs, b.wickets, b.economy economy_text, b.balls FROM (SELECT *, unnest(i.bowler) b FROM inn))"""
 
 _NOT_OUT = "lower(trim(coalesce(outdec, ''))) IN ('not out', '')"
@@ -512,3 +513,81 @@ BATTING_PARTNERS_SQL = f"""WITH {CARD_CTES}{PARTNERSHIP_CTES}
 SELECT least(bat1_id, bat2_id) player_a_id, greatest(bat1_id, bat2_id) player_b_id, count(*) partnerships,
        avg(total_partnership_runs) avg_runs, max(total_partnership_runs) best_runs
 FROM parts WHERE bat1_id IS NOT NULL AND bat2_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+_T = "trim(outdec)"
+_DISMISSAL_CTE = f""",
+d AS (SELECT bat.*,
+  CASE WHEN {_NOT_OUT} THEN NULL
+       WHEN regexp_full_match({_T}, '^c\\s*&\\s*b\\s+(.+)$') OR regexp_full_match({_T}, '^c\\s+\\(sub\\)\\s*(.+?)\\s+b\\s+(.+)$')
+         OR regexp_full_match({_T}, '^c\\s+(.+?)\\s+b\\s+(.+)$') THEN 'caught'
+       WHEN regexp_full_match({_T}, '^st\\s+(.+?)\\s+b\\s+(.+)$') THEN 'stumped'
+       WHEN regexp_matches({_T}, '^run out\\s*\\(([^)]*)\\)') THEN 'run out'
+       WHEN regexp_full_match({_T}, '^lbw\\s+b\\s+(.+)$') THEN 'lbw'
+       WHEN regexp_full_match({_T}, '^b\\s+(.+)$') THEN 'bowled' END dismissal,
+  CASE WHEN regexp_full_match({_T}, '^c\\s*&\\s*b\\s+(.+)$') THEN regexp_extract({_T}, '^c\\s*&\\s*b\\s+(.+)$', 1)
+       WHEN regexp_full_match({_T}, '^c\\s+\\(sub\\)\\s*(.+?)\\s+b\\s+(.+)$')
+         THEN regexp_extract({_T}, '^c\\s+\\(sub\\)\\s*(.+?)\\s+b\\s+(.+)$', 2)
+       WHEN regexp_full_match({_T}, '^c\\s+(.+?)\\s+b\\s+(.+)$') THEN regexp_extract({_T}, '^c\\s+(.+?)\\s+b\\s+(.+)$', 2)
+       WHEN regexp_full_match({_T}, '^st\\s+(.+?)\\s+b\\s+(.+)$') THEN regexp_extract({_T}, '^st\\s+(.+?)\\s+b\\s+(.+)$', 2)
+       WHEN regexp_full_match({_T}, '^lbw\\s+b\\s+(.+)$') THEN regexp_extract({_T}, '^lbw\\s+b\\s+(.+)$', 1)
+       WHEN regexp_full_match({_T}, '^b\\s+(.+)$') THEN regexp_extract({_T}, '^b\\s+(.+)$', 1) END raw_bowler,
+  CASE WHEN regexp_full_match({_T}, '^c\\s*&\\s*b\\s+(.+)$') THEN regexp_extract({_T}, '^c\\s*&\\s*b\\s+(.+)$', 1)
+       WHEN regexp_full_match({_T}, '^c\\s+\\(sub\\)\\s*(.+?)\\s+b\\s+(.+)$')
+         THEN regexp_extract({_T}, '^c\\s+\\(sub\\)\\s*(.+?)\\s+b\\s+(.+)$', 1)
+       WHEN regexp_full_match({_T}, '^c\\s+(.+?)\\s+b\\s+(.+)$') THEN regexp_extract({_T}, '^c\\s+(.+?)\\s+b\\s+(.+)$', 1)
+       WHEN regexp_full_match({_T}, '^st\\s+(.+?)\\s+b\\s+(.+)$') THEN regexp_extract({_T}, '^st\\s+(.+?)\\s+b\\s+(.+)$', 1)
+       WHEN regexp_matches({_T}, '^run out\\s*\\(([^)]*)\\)')
+         THEN trim(split_part(regexp_extract({_T}, '^run out\\s*\\(([^)]*)\\)', 1), '/', 1)) END raw_fielder,
+  CASE WHEN regexp_matches({_T}, '^run out\\s*\\(([^)]*)\\)')
+       THEN list_transform(string_split(regexp_extract({_T}, '^run out\\s*\\(([^)]*)\\)', 1), '/'), lambda x: trim(x))
+       END run_out_names
+  FROM bat)"""
+
+SCORECARD_BATTING_SQL = f"""WITH {CARD_CTES}{_DISMISSAL_CTE}
+SELECT match_id, innings_id, bat_team, player_id, player_name, runs, balls, b_fours fours, b_sixes sixes,
+       {_num_sql('strkrate')} strike_rate, outdec, {_NOT_OUT} not_out, dismissal,
+       CASE WHEN dismissal IS NOT NULL THEN trim(raw_bowler) END bowler_name,
+       CASE WHEN dismissal IS NOT NULL THEN trim(raw_fielder) END fielder_name FROM d"""
+
+_TITLE = "list_aggr(list_transform(string_split(lower(trim(regexp_replace({c}, '\\s+', ' ', 'g'))), ' '), " \
+         "lambda x: upper(x[1]) || x[2:]), 'string_agg', ' ')"
+
+
+def _title_clean(col: str) -> str:
+    return _TITLE.format(c=_clean_sql(col))
+
+
+_CREDITS = f""",
+credits AS (SELECT dismissal kind, {_title_clean('raw_fielder')} fielder_name FROM d
+            WHERE dismissal IN ('caught', 'stumped')
+            UNION ALL
+            SELECT 'run out', {_title_clean('n')} FROM d, LATERAL (SELECT unnest(run_out_names) n) t
+            WHERE dismissal = 'run out'),
+fs AS (SELECT fielder_name, count(*) FILTER (WHERE kind = 'caught') catches,
+              count(*) FILTER (WHERE kind = 'stumped') stumpings, count(*) FILTER (WHERE kind = 'run out') run_outs
+       FROM credits WHERE fielder_name IS NOT NULL AND fielder_name <> '' GROUP BY 1)"""
+
+FIELDING_SCORE_SQL = f"""WITH {CARD_CTES}{_DISMISSAL_CTE}{_CREDITS}
+SELECT *, CAST(10 * catches + 15 * stumpings + 20 * run_outs AS BIGINT) points FROM fs"""
+
+PLAYER_RANKING_SQL = f"""WITH {CARD_CTES}{_DISMISSAL_CTE}{_CREDITS},
+bt AS (SELECT {_title_clean('raw_name')} player_name,
+              CASE WHEN sum(balls) = 0 THEN 0.0 ELSE 0.01 * sum(runs) + 0.5 * sum(runs) / greatest(1,
+                count(*) FILTER (WHERE NOT coalesce(contains(lower(outdec), 'not out'), false)))
+                + 30 * sum(runs) / greatest(1, sum(balls)) END batting FROM bat GROUP BY 1),
+bw AS (SELECT {_title_clean('b_name')} player_name,
+              2 * sum(wickets) + 0.5 * (50 - CASE WHEN sum(wickets) = 0 THEN 50.0 ELSE sum(runs) / sum(wickets) END)
+              + 2 * (6 - sum(coalesce({_num_sql('economy_text')}, 0)) / count(*)) bowling
+       FROM (SELECT bowl.*, b_name FROM bowl) GROUP BY 1),
+fd AS (SELECT fielder_name player_name, CAST(10 * catches + 15 * stumpings + 20 * run_outs AS DOUBLE) fielding FROM fs),
+a AS (SELECT player_name, round(coalesce(batting, 0), 2) batting, round(coalesce(bowling, 0), 2) bowling,
+             round(coalesce(fielding, 0), 2) fielding
+      FROM bt FULL JOIN bw USING (player_name) FULL JOIN fd USING (player_name))
+SELECT CAST(row_number() OVER (ORDER BY round(batting + bowling + fielding, 2) DESC, player_name) AS INT) rank,
+       player_name, batting, bowling, fielding, round(batting + bowling + fielding, 2) total FROM a"""
+
+PERFORMANCE_TREND_SQL = _with_matches(f"""
+SELECT player_id, CAST(row_number() OVER w AS INT) innings_no, match_id, innings_id,
+       CAST(start_time AS DATE) match_date, runs, balls, {_num_sql('strkrate')} strike_rate,
+       lag(runs) OVER w prev_runs, runs - lag(runs) OVER w runs_change
+FROM bat JOIN mi USING (match_id) WINDOW w AS (PARTITION BY player_id ORDER BY start_time, match_id, innings_id)""")

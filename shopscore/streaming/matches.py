@@ -101,3 +101,22 @@ def stream_match_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     q = start_match_feed(read_landed_stream(spark, base_dir, "match_feed", "match_feed.parquet"), out, ckpt)
     q.awaitTermination()
     return read_current(spark, out).select(*MATCH_STREAM_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect): what each stream's table holds once all input has arrived.
+STREAM_LATEST_STATUS_SQL = """
+SELECT match_id, ts, state, status, snapshot_id FROM match_snapshots
+QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY ts DESC, snapshot_id DESC) = 1"""
+
+STREAM_DEDUP_SNAPSHOTS_SQL = """
+SELECT snapshot_id, match_id, ts, state, status FROM match_snapshots
+QUALIFY row_number() OVER (PARTITION BY snapshot_id ORDER BY ts) = 1"""
+
+
+def _feed_sql() -> str:
+    from shopscore.plans.sports.feed import MATCHES_CTE
+
+    return f"WITH {MATCHES_CTE}\nSELECT match_id, state, status, start_time, team1, team2, fetched_at FROM matches"
+
+
+STREAM_MATCH_FEED_SQL = _feed_sql()

@@ -187,3 +187,29 @@ def stream_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream ``retail_txn`` under ``base_dir`` and return the alerts delivered to the alert sink."""
     store = _run(spark, base_dir, "alerts")
     return store.emitted_alerts(spark).select("order_date", "alert", "value")
+
+
+# Reference SQL (DuckDB dialect): the late-line rule as a running maximum over arrival order,
+# then the latest counted version per transaction.
+COUNTED_CTE = """arrived AS (SELECT *, max(order_date) OVER (ORDER BY ingested_at, transaction_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) before FROM retail_txn),
+counted AS (SELECT * FROM arrived WHERE before IS NULL OR date_diff('day', order_date, before) <= 180
+            QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC) = 1)"""
+
+STREAM_DAILY_REVENUE_SQL = f"""WITH {COUNTED_CTE},
+per AS (SELECT order_date, sum(final_amount_inr) revenue, count(*) lines FROM counted GROUP BY 1)
+SELECT *, sum(revenue) OVER (PARTITION BY date_trunc('month', order_date) ORDER BY order_date) month_to_date FROM per"""
+
+STREAM_ORDER_VELOCITY_SQL = f"""WITH {COUNTED_CTE},
+per AS (SELECT order_date, count(*) n FROM counted GROUP BY 1),
+w AS (SELECT CAST(order_date - INTERVAL (k) DAY AS DATE) window_start, n FROM per, range(0, 7) t(k))
+SELECT window_start, CAST(window_start + INTERVAL 7 DAY AS DATE) window_end, CAST(sum(n) AS BIGINT) lines,
+       sum(n) / 7 orders_per_day FROM w GROUP BY 1"""
+
+STREAM_ALERTS_SQL = f"""WITH {COUNTED_CTE},
+per AS (SELECT order_date,
+               avg(CASE WHEN regexp_full_match(trim(delivery_days), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                        THEN CAST(trim(delivery_days) AS DOUBLE) END) d,
+               count(*) FILTER (WHERE return_status = 'Returned') / count(*) * 100 r FROM counted GROUP BY 1)
+SELECT order_date, 'logistics' alert, d AS value FROM per WHERE d > 5
+UNION ALL SELECT order_date, 'quality', r FROM per WHERE r > 8"""
