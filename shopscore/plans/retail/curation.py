@@ -310,3 +310,5 @@ RETAIL_QUALITY_SUMMARY_SQL = f"""WITH {_CHECKS_BODY}
 SELECT n.check_name, coalesce(count(c.check_name), 0) violations, count(c.check_name) = 0 passed
 FROM (VALUES ('not_null'), ('bad_number'), ('duplicate_key'), ('rating_range'), ('year_mismatch'),
              ('unknown_product')) n(check_name) LEFT JOIN checks c USING (check_name) GROUP BY 1"""
+
+EXPORT_RETAIL_CSV_SQL = f"WITH {CURRENT_LINES_CTE}\nSELECT * FROM cur"

@@ -34,7 +34,7 @@ def career_stats_long(stats: DataFrame) -> DataFrame:
 def career_stats_wide(long: DataFrame, formats: list[str] | None = None) -> DataFrame:
     """One row per (player, kind, stat) with one value column per format (listed formats, no extra pass)."""
     fmts = formats or INTERNATIONAL_FORMATS + ["League"]
-    return long.groupBy("player_id", "player_name", "kind", "stat").pivot("format", fmts).agg(F.first("value"))
+    return long.groupBy("player_id", "player_name", "kind", "stat").pivot("format", fmts).agg(F.max("value"))
 
 
 def _stat(long_kind: DataFrame, stat: str, fmt: str) -> Column:
@@ -194,3 +194,8 @@ per AS (SELECT player_id, min(player_name) player_name,
 SELECT player_id, player_name, test_runs, odi_runs, t20_runs,
        CASE WHEN inns <> 0 THEN round((test_runs + odi_runs + t20_runs) / inns, 2) END overall_average
 FROM per WHERE coalesce(mt > 0, false)::INT + coalesce(mo > 0, false)::INT + coalesce(m2 > 0, false)::INT >= 2"""
+
+CAREER_STATS_WIDE_SQL = f"""WITH {LONG_CTE}
+SELECT player_id, player_name, kind, stat, max(value) FILTER (WHERE format = 'Test') AS "Test",
+       max(value) FILTER (WHERE format = 'ODI') AS "ODI", max(value) FILTER (WHERE format = 'T20') AS "T20",
+       max(value) FILTER (WHERE format = 'League') AS "League" FROM long GROUP BY 1, 2, 3, 4"""
