@@ -47,12 +47,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` when it is set. Only when it is
-    unset (a local run) a fresh local folder is made once per session.
+    unset on a local master a fresh local folder is made once per session; on
+    a cluster a machine-local folder would be lost with its executor, so the
+    setting is required there.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on HDFS or object storage)")
     key = id(sc)
     if key not in _LOCAL_ROOTS:
         _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="shopscore-ckpt-")
