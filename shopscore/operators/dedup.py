@@ -30,3 +30,17 @@ def first_n_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(number_col, F.row_number().over(w)).where(F.col(number_col) <= n)
+
+
+def latest_version(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Keep each key's row with the greatest ``version`` (rows tied on key and version must be copies).
+
+    Planned as a hash aggregate of ``max_by(column, version)`` per column:
+    it combines per task before the shuffle (a hot key ships one partial row
+    per task), needs no sort, and columns a query does not use are pruned
+    out of the aggregate. A null value in the newest row is kept as null.
+    """
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys and c != version]
+    agg = df.groupBy(*keys).agg(*[F.max_by(c, version).alias(c) for c in rest], F.max(version).alias(version))
+    return agg.select(*df.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscore.functions.text import text_number
-from shopscore.operators.dedup import latest_per_key
+from shopscore.operators.dedup import latest_version
 from shopscore.sources.tables import read_table
 
 MONTH_NAME_FMT = "MMMM"
@@ -20,8 +20,12 @@ MONTH_ABBR_FMT = "MMM"
 
 
 def current_lines(raw: DataFrame) -> DataFrame:
-    """One row per transaction_id: the copy with the latest ingested_at."""
-    return latest_per_key(raw, ["transaction_id"], [F.col("ingested_at").desc()])
+    """One row per transaction_id: the copy with the latest ingested_at.
+
+    Rows that share transaction_id and ingested_at are identical copies, so
+    the newest version can be taken column by column with a hash aggregate.
+    """
+    return latest_version(raw, ["transaction_id"], "ingested_at")
 
 
 def read_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopscore.functions.text import text_number
-from shopscore.operators.dedup import latest_per_key
+from shopscore.operators.dedup import latest_version
 from shopscore.operators.ranking import prefix_max_before
 from shopscore.sources.sinks import commit_record, read_pointer
 from shopscore.streaming.common import job_folders, read_landed_stream
@@ -45,7 +45,7 @@ def flag_late(rows: DataFrame, prior_max, late_days: int) -> DataFrame:
 
 def counted_from_log(log: DataFrame) -> DataFrame:
     """Latest-arriving counted version of each transaction."""
-    return latest_per_key(log, ["transaction_id"], [F.col("ingested_at").desc()])
+    return latest_version(log, ["transaction_id"], "ingested_at")
 
 
 def daily_revenue(counted: DataFrame) -> DataFrame:
