@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscore.functions.text import is_returned_lenient, order_result, text_number, whole_number
-from shopscore.plans.retail.lines import CURRENT_LINES_CTE, current_lines, sql_number
+from shopscore.plans.retail.lines import CURRENT_LINES_CTE, current_lines_all_columns, sql_number
 from shopscore.session import checkpoint_root
 from shopscore.sources.sinks import read_csv, read_current, write_csv, write_version
 from shopscore.sources.tables import RETAIL_TXN, read_table
@@ -47,13 +47,13 @@ def _quarantine_reason() -> Column:
 
 def curate_retail_txn(raw: DataFrame) -> DataFrame:
     """Current version of every transaction, typed and cleaned; unusable lines left out."""
-    cleaned = clean_lines(current_lines(raw))
+    cleaned = clean_lines(current_lines_all_columns(raw))
     return cleaned.where(_quarantine_reason().isNull())
 
 
 def quarantined_lines(raw: DataFrame) -> DataFrame:
     """Current lines kept out of the curated table, with the reason."""
-    cleaned = clean_lines(current_lines(raw))
+    cleaned = clean_lines(current_lines_all_columns(raw))
     return cleaned.withColumn("reason", _quarantine_reason()).where(F.col("reason").isNotNull())
 
 
@@ -65,7 +65,7 @@ def write_curated(raw: DataFrame, table_dir: str, quarantine_dir: str) -> dict:
     stop simply writes the same table again as a newer version.
     """
     checkpoint_root(raw.sparkSession)
-    cleaned = clean_lines(current_lines(raw)).withColumn("reason", _quarantine_reason()).checkpoint(eager=True)
+    cleaned = clean_lines(current_lines_all_columns(raw)).withColumn("reason", _quarantine_reason()).checkpoint(eager=True)
     table = write_version(cleaned.where(F.col("reason").isNull()).drop("reason"), table_dir,
                           partition_by=["order_year"])
     write_version(cleaned.where(F.col("reason").isNotNull()), quarantine_dir)
@@ -84,12 +84,12 @@ def merge_lines(existing: DataFrame | None, new_raw: DataFrame, columns=tuple(ME
     equals curating every landed row at once.
     """
     cols = list(columns)
-    fresh = clean_lines(current_lines(new_raw)).select(*cols)
+    fresh = clean_lines(current_lines_all_columns(new_raw)).select(*cols)
     if existing is None:
         both = fresh
     else:
         both = existing.select(*cols).unionByName(fresh)
-    merged = current_lines(both)
+    merged = current_lines_all_columns(both)
     return merged.where(_quarantine_reason().isNull())
 
 
@@ -133,7 +133,7 @@ def run_increment(spark: SparkSession, raw_dir: str, table_dir: str) -> dict:
 
 def export_retail_csv(raw: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
     """Current lines of the chosen order years, every landed column unchanged, in landed order of columns."""
-    lines = current_lines(raw)
+    lines = current_lines_all_columns(raw)
     if first_year is not None:
         lines = lines.where(F.col("order_year") >= first_year)
     if last_year is not None:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscore.functions.text import text_number
-from shopscore.operators.dedup import latest_version
+from shopscore.operators.dedup import latest_per_key, latest_version
 from shopscore.sources.tables import read_table
 
 MONTH_NAME_FMT = "MMMM"
@@ -20,14 +20,25 @@ MONTH_ABBR_FMT = "MMM"
 
 
 def current_lines(raw: DataFrame) -> DataFrame:
-    """One row per transaction_id: the copy with the latest ingested_at.
+    """One row per transaction_id: the copy with the latest ingested_at (for queries using few columns).
 
     Rows that share transaction_id and ingested_at are identical copies, so
-    the newest version can be taken column by column with a hash aggregate.
+    the newest version can be taken column by column with a hash aggregate;
+    Catalyst keeps only the columns a dashboard reads, and no sort is needed.
     """
     return latest_version(raw, ["transaction_id"], "ingested_at")
 
 
+def current_lines_all_columns(raw: DataFrame) -> DataFrame:
+    """The same rows as :func:`current_lines`, for jobs that keep every column.
+
+    With all columns kept, a per-column aggregate would carry one ordering
+    value per column through the shuffle; a ``row_number() = 1`` window
+    moves each row once (with a per-task limit before the shuffle).
+    """
+    return latest_per_key(raw, ["transaction_id"], [F.col("ingested_at").desc()])
+
+
 def read_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_lines(read_table(spark, base_dir, "retail_txn"))
 
