@@ -107,8 +107,19 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC.
+
+    Dates derived from instants (load day, match year and quarter) are
+    defined in UTC, so every reader pins the zone before building a plan.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a landed Parquet table with its declared schema."""
+    """Read a landed Parquet table with its declared schema (session pinned to UTC)."""
+    use_utc(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

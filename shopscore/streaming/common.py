@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shopscore.session import checkpoint_root
-from shopscore.sources.tables import SCHEMAS
+from shopscore.sources.tables import SCHEMAS, use_utc
 
 
 def read_landed_stream(spark: SparkSession, source_dir: str, table: str, pattern: str = "*.parquet",
@@ -17,6 +17,7 @@ def read_landed_stream(spark: SparkSession, source_dir: str, table: str, pattern
     ``pattern`` selects the table's files inside the folder; each micro-batch
     picks up files not seen before (the source's own checkpointed file log).
     """
+    use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -113,3 +113,13 @@ def test_versions_are_immutable(spark, scratch):
     assert (a["number"], b["number"]) == (1, 2)
     assert read_current(spark, table).count() == 5
     assert spark.read.parquet(os.path.join(table, a["version"])).count() == 3
+
+
+def test_reading_pins_utc(spark, sf0001):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = curation.retail_repeat_report_job(spark, sf0001)
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        assert df.count() > 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
