@@ -100,7 +100,7 @@ def market_share(lines: DataFrame) -> DataFrame:
     """Each subcategory's percent of latest-year revenue."""
     per = latest_year(lines).groupBy("subcategory").agg(revenue().alias("revenue"))
     per = with_totals(per, F.sum("revenue").alias("_total"))
-    return per.select("subcategory", "revenue", (F.col("revenue") / F.col("_total") * 100.0).alias("share_pct"))
+    return per.select("subcategory", "revenue", pct(F.col("revenue"), F.col("_total")).alias("share_pct"))
 
 
 def state_revenue(lines: DataFrame, years_back: int = 5) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopscore.operators.calendar import fill_spine, period_end, period_start
 from shopscore.operators.ranking import top_k
-from shopscore.plans.retail.lines import (last_years, latest_year, lines_job as _job, month_name, retail_sql,
+from shopscore.plans.retail.lines import (last_years, latest_year, lines_job as _job, month_name, pct, retail_sql,
                                           revenue, with_totals)
 
 def _all():
@@ -106,8 +106,8 @@ def top15_subcategories(lines: DataFrame, k: int = 15, share_top: int = 10, year
     per = with_totals(per, F.sum("revenue").alias("_total")).crossJoin(F.broadcast(top_sum))
     ranked = top_k(per, k, order)
     return ranked.select(F.col("rank").cast("int"), "subcategory", "revenue",
-                         (F.col("revenue") / F.col("_total") * 100.0).alias("share_pct"),
-                         (F.col("_top") / F.col("_total") * 100.0).alias("top10_share_pct"))
+                         pct(F.col("revenue"), F.col("_total")).alias("share_pct"),
+                         pct(F.col("_top"), F.col("_total")).alias("top10_share_pct"))
 
 
 def top5_monthly_trend(lines: DataFrame, k: int = 5, years_back: int = 5) -> DataFrame:
@@ -170,7 +170,7 @@ def peak_months(lines: DataFrame, factor: float = 1.1, years_back: int = 5) -> D
     """Calendar months whose pooled revenue exceeds ``factor`` times the mean month."""
     per = _pooled_months(last_years(lines, years_back))
     return per.where(F.col("revenue") > factor * F.col("_avg")).select(
-        "month", "month_name", "revenue", (F.col("revenue") / F.col("_avg")).alias("ratio"))
+        "month", "month_name", "revenue", F.try_divide(F.col("revenue"), F.col("_avg")).alias("ratio"))
 
 
 def promo_calendar(lines: DataFrame, peak: float = 1.2, slump: float = 0.8, years_back: int = 3) -> DataFrame:
