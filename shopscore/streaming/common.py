@@ -24,6 +24,21 @@ def read_landed_stream(spark: SparkSession, source_dir: str, table: str, pattern
     return reader.parquet(source_dir)
 
 
+def read_table_stream(spark: SparkSession, base_dir: str, table: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a landed table ``<base_dir>/<table>.parquet``: its part files when it is a folder,
+    or the single file itself (picked out of ``base_dir`` by name)."""
+    from shopscore.sources.tables import table_path
+
+    path = table_path(base_dir, table)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return read_landed_stream(spark, path, table, "*.parquet", max_files_per_trigger)
+    return read_landed_stream(spark, base_dir, table, f"{table}.parquet", max_files_per_trigger)
+
+
 def job_folders(spark: SparkSession, name: str) -> tuple[str, str]:
     """Fresh (output, checkpoint) folders for a run under the session's shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/") + f"/streams/{name}-{uuid.uuid4().hex[:12]}"

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopscore.plans.sports.feed import flatten_entries, match_entries
 from shopscore.sources.sinks import read_current
-from shopscore.streaming.common import job_folders, read_landed_stream
+from shopscore.streaming.common import job_folders, read_table_stream
 from shopscore.streaming.sinks import append_batch, read_appended, upsert_keyed
 from shopscore.sources.tables import SCHEMAS
 
@@ -73,6 +73,22 @@ def start_match_feed(feed: DataFrame, table_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def updates_schema(spark: SparkSession, fn, table: str = "match_snapshots"):
+    """Schema of a keyed stream table (the update frame built over an empty batch)."""
+    return fn(spark.createDataFrame([], SCHEMAS[table])).schema
+
+
+def _current_or_empty(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """The keyed table's live version, or an empty frame when no micro-batch has committed yet."""
+    current = read_current(spark, table_dir)
+    return current if current is not None else spark.createDataFrame([], schema)
+
+
 STATUS_COLUMNS = ["match_id", "ts", "state", "status", "snapshot_id"]
 MATCH_STREAM_COLUMNS = ["match_id", "state", "status", "start_time", "team1", "team2", "fetched_at"]
 
@@ -80,27 +96,30 @@ MATCH_STREAM_COLUMNS = ["match_id", "state", "status", "start_time", "team1", "t
 def stream_latest_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream ``match_snapshots`` under ``base_dir`` into a latest-status table and return it."""
     out, ckpt = job_folders(spark, "latest_status")
-    q = start_latest_status(read_landed_stream(spark, base_dir, "match_snapshots", "match_snapshots.parquet"),
+    q = start_latest_status(read_table_stream(spark, base_dir, "match_snapshots"),
                             out, ckpt)
     q.awaitTermination()
-    return read_current(spark, out).select(*STATUS_COLUMNS)
+    return _current_or_empty(spark, out, updates_schema(spark, latest_status_updates)).select(*STATUS_COLUMNS)
 
 
 def stream_dedup_snapshots_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream ``match_snapshots`` under ``base_dir`` through deduplication and return the stored polls."""
     out, ckpt = job_folders(spark, "dedup_snapshots")
-    q = start_dedup_snapshots(read_landed_stream(spark, base_dir, "match_snapshots", "match_snapshots.parquet"),
+    q = start_dedup_snapshots(read_table_stream(spark, base_dir, "match_snapshots"),
                               out, ckpt)
     q.awaitTermination()
+    if not _exists(spark, out):
+        return spark.createDataFrame([], SCHEMAS["match_snapshots"])
     return read_appended(spark, out, SCHEMAS["match_snapshots"]).select(*SCHEMAS["match_snapshots"].fieldNames())
 
 
 def stream_match_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream ``match_feed`` documents under ``base_dir`` into the matches table and return it."""
     out, ckpt = job_folders(spark, "match_feed")
-    q = start_match_feed(read_landed_stream(spark, base_dir, "match_feed", "match_feed.parquet"), out, ckpt)
+    q = start_match_feed(read_table_stream(spark, base_dir, "match_feed"), out, ckpt)
     q.awaitTermination()
-    return read_current(spark, out).select(*MATCH_STREAM_COLUMNS)
+    return _current_or_empty(spark, out, updates_schema(spark, feed_match_updates, "match_feed")).select(
+        *MATCH_STREAM_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect): what each stream's table holds once all input has arrived.

@@ -28,7 +28,8 @@ from shopscore.functions.text import text_number
 from shopscore.operators.dedup import latest_version
 from shopscore.operators.ranking import prefix_max_before
 from shopscore.sources.sinks import commit_record, read_pointer
-from shopscore.streaming.common import job_folders, read_landed_stream
+from shopscore.streaming.common import job_folders, read_table_stream
+from shopscore.sources.tables import SCHEMAS
 from shopscore.streaming.sinks import append_batch
 
 ORDER_COLUMNS = ["transaction_id", "order_date", "final_amount_inr", "delivery_days", "return_status",
@@ -93,6 +94,8 @@ class OrderStreamStore:
         self.alerts_dir = self.root + "/emitted_alerts"
 
     def counted(self, spark: SparkSession) -> DataFrame:
+        if _read_if_exists(spark, self.log_dir) is None:
+            return spark.createDataFrame([], SCHEMAS["retail_txn"]).select(*ORDER_COLUMNS)
         log = spark.read.parquet(self.log_dir).select(*ORDER_COLUMNS)
         return counted_from_log(log)
 
@@ -137,10 +140,12 @@ class OrderStreamStore:
         self._emit_final(spark, f"final-{tag}", None)
 
     def emitted_windows(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.windows_dir).drop("batch_id")
+        found = _read_if_exists(spark, self.windows_dir)
+        return order_velocity(self.counted(spark)) if found is None else found.drop("batch_id")
 
     def emitted_alerts(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.alerts_dir).drop("batch_id")
+        found = _read_if_exists(spark, self.alerts_dir)
+        return order_alerts(self.counted(spark)) if found is None else found.drop("batch_id")
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -165,7 +170,7 @@ def start_order_stream(orders: DataFrame, store: OrderStreamStore, checkpoint_di
 def _run(spark: SparkSession, base_dir: str, name: str, emit: bool = True) -> OrderStreamStore:
     out, ckpt = job_folders(spark, name)
     store = OrderStreamStore(out, emit=emit)
-    q = start_order_stream(read_landed_stream(spark, base_dir, "retail_txn", "retail_txn.parquet"), store, ckpt)
+    q = start_order_stream(read_table_stream(spark, base_dir, "retail_txn"), store, ckpt)
     q.awaitTermination()
     store.finish(spark)
     return store
