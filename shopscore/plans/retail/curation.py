@@ -312,3 +312,15 @@ FROM (VALUES ('not_null'), ('bad_number'), ('duplicate_key'), ('rating_range'),
              ('unknown_product')) n(check_name) LEFT JOIN checks c USING (check_name) GROUP BY 1"""
 
 EXPORT_RETAIL_CSV_SQL = f"WITH {CURRENT_LINES_CTE}\nSELECT * FROM cur"
+
+
+def retail_current_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Materialise current order lines (partitioned by order_year) in the shared folder and return them."""
+    from shopscore.plans.retail.lines import read_current_lines, write_current_lines
+
+    target = checkpoint_root(spark).rstrip("/") + f"/tables/current_lines_{dt.datetime.now():%Y%m%d%H%M%S%f}"
+    write_current_lines(read_table(spark, base_dir, "retail_txn"), target)
+    return read_current_lines(spark, target)
+
+
+RETAIL_CURRENT_LINES_SQL = f"WITH {CURRENT_LINES_CTE}\nSELECT * FROM cur"

@@ -123,3 +123,18 @@ def test_reading_pins_utc(spark, sf0001):
         assert df.count() > 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_dashboards_over_materialised_lines(spark, sf001, scratch):
+    from shopscore.plans.retail import customers, executive, lines, trends
+
+    raw = read_table(spark, sf001, "retail_txn")
+    lines.write_current_lines(raw, os.path.join(scratch, "lines"))
+    stored = lines.read_current_lines(spark, os.path.join(scratch, "lines"))
+    fresh = lines.current_lines(raw)
+    from tests.compare import _close, _key
+
+    for fn in (executive.exec_kpis, executive.state_revenue, trends.geo_rollup, customers.rfm_segments):
+        a = sorted(map(tuple, fn(stored).collect()), key=_key)
+        b = sorted(map(tuple, fn(fresh).collect()), key=_key)
+        assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), fn.__name__
