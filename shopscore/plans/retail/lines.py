@@ -149,7 +149,7 @@ def read_current_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     from shopscore.sources.tables import RETAIL_TXN
 
     use_utc(spark)
-    table = read_current(spark, table_dir)
+    table = read_current(spark, table_dir, schema=RETAIL_TXN)
     if table is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
     return table.select(*RETAIL_TXN.fieldNames())
