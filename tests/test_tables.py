@@ -138,3 +138,18 @@ def test_dashboards_over_materialised_lines(spark, sf001, scratch):
         a = sorted(map(tuple, fn(stored).collect()), key=_key)
         b = sorted(map(tuple, fn(fresh).collect()), key=_key)
         assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), fn.__name__
+
+
+def test_increment_filter_reaches_the_scan(spark, sf0001):
+    raw = read_table(spark, sf0001, "retail_txn")
+    new = raw.where(F.col("ingested_at") > F.lit("2025-01-01T00:00:00").cast("timestamp"))
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(ingested_at), GreaterThan(ingested_at" in plan
+
+
+def test_dashboard_scan_reads_only_needed_columns(spark, sf0001):
+    from shopscore.plans.retail import executive
+
+    plan = executive.state_revenue_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    schemas = [line for line in plan.split("\n") if "ReadSchema" in line or "FileScan" in line]
+    assert schemas and all("product_name" not in s and "delivery_days" not in s for s in schemas)
