@@ -110,7 +110,9 @@ class OrderStreamStore:
         append_batch(flagged.where(~F.col("late")).drop("late"), batch_id, self.log_dir)
         batch_max = flagged.agg(F.max("order_date")).first()[0]
         new_max = max([d for d in (prior, batch_max) if d is not None], default=None)
-        if self.emit and new_max is not None:
+        # Days become final only when the running maximum moves, so windows and
+        # alerts are recomputed only in batches that advance it.
+        if self.emit and new_max is not None and (prior is None or new_max > prior):
             self._emit_final(spark, batch_id, new_max - dt.timedelta(days=self.late_days))
         number = (state["number"] + 1) if state else 1
         commit_record(spark, self.state_dir, {"number": number, "batch_id": batch_id,
