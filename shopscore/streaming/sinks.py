@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscore.sources.sinks import read_current, read_pointer, write_version
+from shopscore.sources.sinks import commit_record, read_current, read_pointer, write_version
 
 
 def upsert_keyed(batch: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str],
@@ -28,6 +28,12 @@ def upsert_keyed(batch: DataFrame, batch_id: int, table_dir: str, keys: Sequence
     if pointer is not None and pointer.get("batch_id", -1) >= batch_id:
         return
     current = read_current(spark, table_dir)
+    if batch.isEmpty():
+        # Stateful queries run batches without new rows (to evict state): record
+        # the batch id against the live version instead of rewriting the table.
+        if pointer is not None:
+            commit_record(spark, table_dir, {**pointer, "number": pointer["number"] + 1, "batch_id": batch_id})
+        return
     if current is None:
         merged = batch
     else:

@@ -115,3 +115,17 @@ def test_order_streams_equal_brute_force(spark, sf001, scratch):
     assert alerts.count() == alerts.select("order_date", "alert").distinct().count()
     assert _set(alerts, ["order_date", "alert"]) == _set(orders.order_alerts(store.counted(spark)),
                                                          ["order_date", "alert"])
+
+
+def test_empty_batch_keeps_the_keyed_table(spark, scratch):
+    from shopscore.streaming.sinks import upsert_keyed
+
+    table = os.path.join(scratch, "keyed")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    upsert_keyed(rows, 0, table, ["k"])
+    first = read_current(spark, table)
+    upsert_keyed(rows.limit(0), 1, table, ["k"])
+    upsert_keyed(spark.createDataFrame([(2, "c")], "k int, v string"), 2, table, ["k"])
+    upsert_keyed(spark.createDataFrame([(2, "d")], "k int, v string"), 2, table, ["k"])  # replayed id: skipped
+    assert sorted(map(tuple, first.collect())) == [(1, "a"), (2, "b")]
+    assert sorted(map(tuple, read_current(spark, table).collect())) == [(1, "a"), (2, "c")]
