@@ -105,6 +105,11 @@ class OrderStreamStore:
         if state is not None and state["batch_id"] >= batch_id:
             return
         prior = dt.date.fromisoformat(state["max_order_date"]) if state and state.get("max_order_date") else None
+        number = (state["number"] + 1) if state else 1
+        if batch.isEmpty():
+            commit_record(spark, self.state_dir, {"number": number, "batch_id": batch_id,
+                                                  "max_order_date": prior.isoformat() if prior else None})
+            return
         rows = batch.select(*ORDER_COLUMNS)
         flagged = flag_late(rows, prior, self.late_days)
         append_batch(flagged.where(~F.col("late")).drop("late"), batch_id, self.log_dir)
@@ -114,7 +119,6 @@ class OrderStreamStore:
         # alerts are recomputed only in batches that advance it.
         if self.emit and new_max is not None and (prior is None or new_max > prior):
             self._emit_final(spark, batch_id, new_max - dt.timedelta(days=self.late_days))
-        number = (state["number"] + 1) if state else 1
         commit_record(spark, self.state_dir, {"number": number, "batch_id": batch_id,
                                               "max_order_date": new_max.isoformat() if new_max else None})
 
