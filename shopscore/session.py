@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +12,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -40,25 +38,23 @@ def build_session(master: str | None = None, app_name: str = "shopscore",
     return spark
 
 
-_LOCAL_ROOTS: dict[int, str] = {}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir`` when it is set. Only when it is
-    unset on a local master a fresh local folder is made once per session; on
-    a cluster a machine-local folder would be lost with its executor, so the
-    setting is required there.
+    This is the cluster's ``spark.checkpoint.dir``. Where that is unset, a
+    folder inside the session's warehouse is used, which every executor that
+    can write tables can also reach.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
-    if root:
-        return root
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on HDFS or object storage)")
-    key = id(sc)
-    if key not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="shopscore-ckpt-")
-        sc.setCheckpointDir(os.path.join(_LOCAL_ROOTS[key], "rdd"))
-    return _LOCAL_ROOTS[key]
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+    return root
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return it read back, so later steps never redo its work."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
