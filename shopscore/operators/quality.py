@@ -35,7 +35,7 @@ def dq_unique(df: DataFrame, keys: Sequence[str], primary: bool = False) -> Data
     (``primary=True``) also reports rows with a null key part.
     """
     keys = list(keys)
-    dup = (df.where(F.lit(True) if primary else ~_any_null(keys))
+    dup = (df.where(~_any_null(keys))
            .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n"))
     cond = [df[k].eqNullSafe(dup[k]) for k in keys]
     found = df.join(dup, cond, "left_semi")

@@ -9,6 +9,7 @@ kept out of the table and written to a quarantine folder with a reason.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from shopscore.functions.text import is_returned_lenient, order_result, text_number, whole_number
 from shopscore.plans.retail.lines import CURRENT_LINES_CTE, current_lines_all_columns, sql_number
 from shopscore.session import checkpoint_root
-from shopscore.sources.sinks import read_csv, read_current, write_csv, write_version
+from shopscore.sources.sinks import read_csv, read_current, write_csv, write_version, table_job
 from shopscore.sources.tables import RETAIL_TXN, read_table
 
 CURATED_COLUMNS = [
@@ -67,7 +68,8 @@ def write_curated(raw: DataFrame, table_dir: str, quarantine_dir: str) -> dict:
     checkpoint_root(raw.sparkSession)
     cleaned = clean_lines(current_lines_all_columns(raw)).withColumn("reason", _quarantine_reason()).checkpoint(eager=True)
     table = write_version(cleaned.where(F.col("reason").isNull()).drop("reason"), table_dir,
-                          partition_by=["order_year"])
+                          partition_by=["order_year"],
+                          metadata={"high_water_mark": cleaned.agg(F.max(F.unix_micros("ingested_at"))).first()[0]})
     write_version(cleaned.where(F.col("reason").isNotNull()), quarantine_dir)
     return table
 
@@ -115,6 +117,7 @@ def run_increment(spark: SparkSession, raw_dir: str, table_dir: str) -> dict:
     Only rows with ``ingested_at`` above the mark are read (the filter is
     pushed into the Parquet scan); the new mark is stored in the same commit
     as the data, so a rerun after a stop starts from the last committed mark.
+    The mark is kept in microseconds since 1970, free of any time zone.
     """
     raw = read_table(spark, raw_dir, "retail_txn")
     from shopscore.sources.sinks import read_pointer
@@ -123,12 +126,12 @@ def run_increment(spark: SparkSession, raw_dir: str, table_dir: str) -> dict:
     existing = read_current(spark, table_dir)
     new = raw
     if pointer and pointer.get("high_water_mark"):
-        new = raw.where(F.col("ingested_at") > F.lit(pointer["high_water_mark"]).cast("timestamp"))
-    mark = new.agg(F.max("ingested_at")).first()[0]
+        new = raw.where(F.col("ingested_at") > F.timestamp_micros(F.lit(pointer["high_water_mark"])))
+    mark = new.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
     if mark is None:
         return pointer or {}
-    merged = merge_lines(existing, new)
-    return write_version(merged, table_dir, metadata={"high_water_mark": mark.isoformat()})
+    merged = merge_lines(existing, new, tuple(CURATED_COLUMNS))
+    return write_version(merged, table_dir, partition_by=["order_year"], metadata={"high_water_mark": mark})
 
 
 def export_retail_csv(raw: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
@@ -213,8 +216,24 @@ def _raw_job(fn):
     return job
 
 
-curate_retail_txn_job = _raw_job(curate_retail_txn)
-merge_retail_increment_job = _raw_job(merge_retail_increment)
+curate_retail_txn_job = table_job(_raw_job(curate_retail_txn), "curated_sales", ["order_year"])
+
+
+def merge_retail_increment_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the sales table from all but the last 30 days of loads, then merge the rest into it.
+
+    The increment runs against the committed table and its high-water mark, as it does after every load.
+    """
+    raw = read_table(spark, base_dir, "retail_txn")
+    since = raw.agg(F.unix_micros(F.max("ingested_at") - F.expr("INTERVAL 30 DAYS"))).first()[0]
+    table_dir = f"{checkpoint_root(spark).rstrip('/')}/tables/merged_sales_{uuid.uuid4().hex}"
+    stored = curate_retail_txn(raw.where(F.unix_micros("ingested_at") <= F.lit(since)))
+    if since is None:
+        return stored.select(*MERGE_COLUMNS)
+    write_version(stored, table_dir, partition_by=["order_year"], metadata={"high_water_mark": since})
+    record = run_increment(spark, base_dir, table_dir)
+    return spark.read.schema(stored.schema).parquet(f"{table_dir}/{record['version']}").select(*MERGE_COLUMNS)
+
 retail_repeat_report_job = _raw_job(retail_repeat_report)
 
 

@@ -56,7 +56,7 @@ def payment_mix(lines: DataFrame, years_back: int = 2) -> DataFrame:
         F.col("payment_method").alias("_pop"))
     val = top_k(named, 1, [F.col("avg_ticket").desc(), F.col("payment_method")], "_k").select(
         F.col("payment_method").alias("_val"))
-    j = per.crossJoin(F.broadcast(pop)).crossJoin(F.broadcast(val))
+    j = per.join(F.broadcast(pop), F.lit(True), "left").join(F.broadcast(val), F.lit(True), "left")
     return j.select("payment_method", "lines", "revenue", "avg_ticket",
                     F.coalesce(F.col("payment_method") == F.col("_pop"), F.lit(False)).alias("most_popular"),
                     F.coalesce(F.col("payment_method") == F.col("_val"), F.lit(False)).alias("highest_value"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopscore.functions.text import text_number
 from shopscore.operators.dedup import latest_per_key
 from shopscore.operators.ranking import global_rank, top_k
+from shopscore.sources.sinks import table_job
 from shopscore.sources.tables import read_table
 
 INTERNATIONAL_FORMATS = ["Test", "ODI", "T20"]
@@ -32,9 +33,16 @@ def career_stats_long(stats: DataFrame) -> DataFrame:
 
 
 def career_stats_wide(long: DataFrame, formats: list[str] | None = None) -> DataFrame:
-    """One row per (player, kind, stat) with one value column per format (listed formats, no extra pass)."""
-    fmts = formats or INTERNATIONAL_FORMATS + ["League"]
-    return long.groupBy("player_id", "player_name", "kind", "stat").pivot("format", fmts).agg(F.max("value"))
+    """One row per (player, kind, stat) with one value column per format.
+
+    Without ``formats``, the usual formats come first and any others found in
+    the data follow by name.
+    """
+    if formats is None:
+        usual = INTERNATIONAL_FORMATS + ["League"]
+        found = {r[0] for r in long.select("format").distinct().collect()} - {None, *usual}
+        formats = usual + sorted(found)
+    return long.groupBy("player_id", "player_name", "kind", "stat").pivot("format", formats).agg(F.max("value"))
 
 
 def _stat(long_kind: DataFrame, stat: str, fmt: str) -> Column:
@@ -120,7 +128,7 @@ def _stats_job(fn):
     return job
 
 
-career_stats_long_job = _stats_job(career_stats_long)
+career_stats_long_job = table_job(_stats_job(career_stats_long), "career_stats")
 format_profile_job = _stats_job(format_profile)
 top_run_scorers_job = _stats_job(top_run_scorers)
 highest_by_format_job = _stats_job(highest_by_format)
@@ -128,7 +136,7 @@ all_rounders_job = _stats_job(all_rounders)
 cross_format_average_job = _stats_job(cross_format_average)
 
 
-def career_stats_wide_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def _career_stats_wide_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read ``player_stats`` and build the wide table (one value column per format)."""
     return career_stats_wide(career_stats_long(read_table(spark, base_dir, "player_stats")))
 
@@ -199,3 +207,6 @@ CAREER_STATS_WIDE_SQL = f"""WITH {LONG_CTE}
 SELECT player_id, player_name, kind, stat, max(value) FILTER (WHERE format = 'Test') AS "Test",
        max(value) FILTER (WHERE format = 'ODI') AS "ODI", max(value) FILTER (WHERE format = 'T20') AS "T20",
        max(value) FILTER (WHERE format = 'League') AS "League" FROM long GROUP BY 1, 2, 3, 4"""
+
+
+career_stats_wide_job = table_job(_career_stats_wide_rows, "career_stats_wide")

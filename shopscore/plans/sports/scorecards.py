@@ -17,6 +17,7 @@ from shopscore.functions.text import text_number, title_name
 from shopscore.operators.dedup import first_n_per_key, latest_per_key
 from shopscore.operators.ranking import global_rank
 from shopscore.plans.sports.feed import current_matches
+from shopscore.sources.sinks import table_job
 from shopscore.sources.tables import read_table
 
 PARTNERSHIP_RECORD = T.StructType([
@@ -355,9 +356,9 @@ def _sc_feed_job(fn):
     return job
 
 
-scorecard_batting_job = _sc_job(scorecard_batting)
-scorecard_bowling_job = _sc_job(scorecard_bowling)
-scorecard_partnerships_job = _sc_job(scorecard_partnerships)
+scorecard_batting_job = table_job(_sc_job(scorecard_batting), "batting")
+scorecard_bowling_job = table_job(_sc_job(scorecard_bowling), "bowling")
+scorecard_partnerships_job = table_job(_sc_job(scorecard_partnerships), "partnerships")
 century_partnerships_job = _sc_job(century_partnerships)
 player_consistency_job = _sc_job(player_consistency)
 innings_points_job = _sc_job(innings_points)

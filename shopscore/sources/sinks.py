@@ -11,9 +11,13 @@ reading it undisturbed. Works on any Hadoop file system through Spark's JVM.
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopscore.session import checkpoint_root
+
 COMMIT_NAME = "_commit.{:06d}.json"
 COMMIT_GLOB = "_commit.*.json"
 
@@ -57,8 +61,8 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     spark = df.sparkSession
     current = read_pointer(spark, table_dir)
     number = (current["number"] + 1) if current else 1
-    version = f"v{number:06d}"
-    writer = df.write.mode("overwrite").format(fmt)
+    version = f"v{number:06d}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(_join(table_dir, version))
@@ -97,6 +101,23 @@ def read_current(spark: SparkSession, table_dir: str, schema=None, fmt: str = "p
     return reader.load(_join(table_dir, record["version"]))
 
 
+def table_job(job: Callable[[SparkSession, str], DataFrame], name: str,
+              partition_by: list[str] | None = None) -> Callable[[SparkSession, str], DataFrame]:
+    """A job that publishes its result as the next version of table ``name`` and returns the table read back.
+
+    Tables lie in the session's shared folder. Readers of older versions are undisturbed.
+    """
+
+    def publish(spark: SparkSession, base_dir: str) -> DataFrame:
+        rows = job(spark, base_dir)
+        table_dir = _join(checkpoint_root(spark), f"tables/{name}")
+        record = write_version(rows, table_dir, partition_by=partition_by)
+        return spark.read.schema(rows.schema).parquet(_join(table_dir, record["version"])).select(*rows.columns)
+
+    publish.__doc__ = f"Write the table ``{name}`` from the landed tables under ``base_dir`` and return it."
+    return publish
+
+
 # Options that make a CSV export read back to exactly the same rows: keep
 # surrounding spaces, quote with doubled quotes (RFC 4180), keep microseconds.
 # Nulls are written as empty fields and empty strings as "" (Spark's defaults).

@@ -42,12 +42,29 @@ def start_latest_status(snapshots: DataFrame, table_dir: str, checkpoint_dir: st
     return writer.start()
 
 
-def start_dedup_snapshots(snapshots: DataFrame, table_dir: str, checkpoint_dir: str, within: str = "1 hour",
+def store_new_polls(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Append the batch's polls that no earlier batch has stored, however late they arrive.
+
+    Repeats of a poll carry its time, so only stored polls from the batch's own
+    span of time are compared. A replayed batch writes its folder again.
+    """
+    spark = batch.sparkSession
+    polls = batch.dropDuplicates(["snapshot_id"])
+    if _exists(spark, table_dir):
+        time = F.unix_micros("ts")
+        first, last = batch.agg(F.min(time), F.max(time)).first()
+        stored = spark.read.parquet(table_dir).where(
+            (F.col("batch_id") != batch_id) & F.col("ts").between(
+                F.timestamp_micros(F.lit(first).cast("long")), F.timestamp_micros(F.lit(last).cast("long"))))
+        polls = polls.join(stored.select("snapshot_id"), "snapshot_id", "left_anti").select(*batch.columns)
+    append_batch(polls, batch_id, table_dir)
+
+
+def start_dedup_snapshots(snapshots: DataFrame, table_dir: str, checkpoint_dir: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Append each distinct poll once; repeats within ``within`` of its ts are dropped in state."""
-    unique = snapshots.withWatermark("ts", within).dropDuplicatesWithinWatermark(["snapshot_id"])
-    writer = (unique.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, bid: append_batch(df, bid, table_dir)))
+    """Append each distinct poll once."""
+    writer = (snapshots.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda df, bid: store_new_polls(df, bid, table_dir)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

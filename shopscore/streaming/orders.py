@@ -81,6 +81,10 @@ def order_alerts(counted: DataFrame, late_days_alert: float = 5, return_pct_aler
     return logistics.unionByName(quality)
 
 
+#: Added to an output's folder for rows that later input may still change.
+OPEN_SUFFIX = "_open"
+
+
 class OrderStreamStore:
     """Folders of one order stream: counted-line log, committed state and emitted outputs."""
 
@@ -122,8 +126,12 @@ class OrderStreamStore:
         commit_record(spark, self.state_dir, {"number": number, "batch_id": batch_id,
                                               "max_order_date": new_max.isoformat() if new_max else None})
 
-    def _emit_final(self, spark: SparkSession, tag, final_before) -> None:
-        """Emit windows and alerts of days before ``final_before`` (None: all) not emitted yet."""
+    def _emit_final(self, spark: SparkSession, tag: int | None, final_before) -> None:
+        """Emit windows and alerts of days before ``final_before`` that no earlier batch has emitted.
+
+        With ``final_before`` None, those that can still change go to a folder
+        of their own, which every run replaces.
+        """
         counted = self.counted(spark)
         windows = order_velocity(counted)
         alerts = order_alerts(counted)
@@ -134,24 +142,34 @@ class OrderStreamStore:
                               (self.alerts_dir, alerts, ["order_date", "alert"])):
             done = _read_if_exists(spark, out)
             if done is not None:
-                df = df.join(done.select(*keys), keys, "left_anti")
-            append_batch(df, tag, out)
+                # A replayed batch writes its own folder again, so only earlier batches count as done.
+                earlier = done if tag is None else done.where(F.col("batch_id") != tag)
+                df = df.join(earlier.select(*keys), keys, "left_anti")
+            if final_before is None:
+                df.write.mode("overwrite").parquet(out + OPEN_SUFFIX)
+            else:
+                append_batch(df, tag, out)
 
     def finish(self, spark: SparkSession) -> None:
-        """After the input ends: emit every remaining window and alert once."""
+        """After the input ends: show the windows and alerts that later input may still change."""
         if not self.emit:
             return
-        state = read_pointer(spark, self.state_dir)
-        tag = (state["batch_id"] + 1) if state else 0
-        self._emit_final(spark, f"final-{tag}", None)
+        self._emit_final(spark, None, None)
 
     def emitted_windows(self, spark: SparkSession) -> DataFrame:
-        found = _read_if_exists(spark, self.windows_dir)
-        return order_velocity(self.counted(spark)) if found is None else found.drop("batch_id")
+        return self._emitted(spark, self.windows_dir, ["window_start"], order_velocity)
 
     def emitted_alerts(self, spark: SparkSession) -> DataFrame:
-        found = _read_if_exists(spark, self.alerts_dir)
-        return order_alerts(self.counted(spark)) if found is None else found.drop("batch_id")
+        return self._emitted(spark, self.alerts_dir, ["order_date", "alert"], order_alerts)
+
+    def _emitted(self, spark: SparkSession, out: str, keys: list[str], compute) -> DataFrame:
+        """Final rows, and the open ones of the last run that have not become final since."""
+        final, still_open = _read_if_exists(spark, out), _read_if_exists(spark, out + OPEN_SUFFIX)
+        if final is None:
+            return compute(self.counted(spark)) if still_open is None else still_open
+        final = final.drop("batch_id")
+        return final if still_open is None else final.unionByName(
+            still_open.join(final.select(*keys), keys, "left_anti"))
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

@@ -41,8 +41,8 @@ def test_incremental_runs_commit_high_water_mark(spark, sf0001, scratch):
     again = curation.run_increment(spark, sf0001, table)
     assert first["high_water_mark"] and again == read_pointer(spark, table)
     raw = read_table(spark, sf0001, "retail_txn")
-    want = curation.curate_retail_txn(raw).select(*curation.MERGE_COLUMNS)
-    assert _rows(read_current(spark, table)) == _rows(want)
+    want = curation.curate_retail_txn(raw).select(*curation.CURATED_COLUMNS)
+    assert _rows(read_current(spark, table).select(*curation.CURATED_COLUMNS)) == _rows(want)
 
 
 def test_write_curated_partitions_and_quarantine(spark, sf0001, scratch):
