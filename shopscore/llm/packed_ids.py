@@ -59,28 +59,32 @@ def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
 class WordTokenizer:
     """Token ids of whole texts, each distinct word tokenized once.
 
-    For tokenizers that drop white space, a text's ids are those of its words
-    one after the other. Words come back often, so their ids are kept, up to a
+    Made for byte-level BPE that drops white space and lower-cases: a text's
+    ids are those of its words one after the other. Words come back often, so their ids are kept, up to a
     fixed number of words. Marks behind a plain word are always tokens of
     their own, so the word is looked up without them.
     """
 
     def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, list[int]] = {}
 
-    def _pieces(self, words: list[str]) -> list[list[int]]:
+    def _known(self, pieces: list[str], plain: list[bool]) -> list[list[int]]:
+        """Ids of each piece; a plain piece is one word in lower case, which goes straight to the tokenizer's model."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list({w for w in words if w not in self.known})
-        for at in range(0, len(new), 4096):
-            some = new[at:at + 4096]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[word] = found.ids
-        return [self.known[w] for w in words]
+        for piece, simple in zip(pieces, plain, strict=True):
+            if piece not in self.known:
+                if simple:
+                    text = piece if piece.isascii() else self.bytes.pre_tokenize_str(piece)[0][0]
+                    self.known[piece] = [t.id for t in self.tokenizer.model.tokenize(text)]
+                else:
+                    self.known[piece] = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return [self.known[p] for p in pieces]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids per text, and all ids in a row. A null text counts as empty."""
@@ -90,7 +94,8 @@ class WordTokenizer:
         plain = parts.is_valid()
         stems = pc.if_else(plain, pc.utf8_lower(pc.struct_field(parts, "stem")), coded.dictionary)
         tails = pc.if_else(plain, pc.struct_field(parts, "tail"), "")
-        ids = [a + b for a, b in zip(self._pieces(stems.to_pylist()), self._pieces(tails.to_pylist()), strict=True)]
+        whole = self._known(stems.to_pylist(), plain.to_pylist())
+        ids = [a + b for a, b in zip(whole, self._known(tails.to_pylist(), [False] * len(tails)), strict=True)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         table = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
         starts = np.cumsum(sizes) - sizes

@@ -52,7 +52,7 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     width = len(CLASSES) + 1
     counts = np.bincount(owner * width + _class_table()[raw], minlength=len(size) * width).reshape(-1, width)
     letters = counts[:, 0] + counts[:, 1] + counts[:, 9]
-    per_word = np.column_stack([counts, size, (counts[:, 0] == 0) & (letters > 1), letters == 0]).astype(float)
+    per_word = np.column_stack([counts, size, (counts[:, 0] == 0) & (letters > 1), (letters == 0) & (size > 0)]).astype(float)
 
     lengths = np.diff(offsets)
     passages = np.maximum(1, -(-lengths // PASSAGE_WORDS))
