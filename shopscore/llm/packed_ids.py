@@ -18,6 +18,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -33,7 +34,8 @@ from shopscore.sources.tables import read_table
 BLOCKS = ("part int, block int, first long, doc_ids array<long>, lengths array<int>, width int, packed binary")
 #: Latin letters whose lower case is one letter, then ASCII marks other than the apostrophe.
 PLAIN_WORD = r"^(?P<stem>[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}]+)(?P<tail>[!-&(-/:-@\[-`{-~]*)$"
-KNOWN_WORDS = 1 << 20
+#: Words kept per worker process.
+KNOWN_WORDS = 1 << 19
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -71,31 +73,39 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, list[int]] = {}
-
-    def _known(self, pieces: list[str], plain: list[bool]) -> list[list[int]]:
-        """Ids of each piece; a plain piece is one word in lower case, which goes straight to the tokenizer's model."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        for piece, simple in zip(pieces, plain, strict=True):
-            if piece not in self.known:
-                if simple:
-                    text = piece if piece.isascii() else self.bytes.pre_tokenize_str(piece)[0][0]
-                    self.known[piece] = [t.id for t in self.tokenizer.model.tokenize(text)]
-                else:
-                    self.known[piece] = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return [self.known[p] for p in pieces]
+        self.words: dict[str, list[int]] = {}
+        self.stems: dict[str, list[int]] = {}
+        self.rests: dict[str, list[int]] = {}
+
+    def _stem(self, stem: str) -> list[int]:
+        """Ids of a word of plain letters in lower case, straight from the tokenizer's model."""
+        if stem not in self.stems:
+            text = stem if stem.isascii() else self.bytes.pre_tokenize_str(stem)[0][0]
+            self.stems[stem] = [t.id for t in self.tokenizer.model.tokenize(text)]
+        return self.stems[stem]
+
+    def _rest(self, text: str) -> list[int]:
+        if text not in self.rests:
+            self.rests[text] = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.rests[text]
+
+    def _word_ids(self, words: list[str]) -> list[list[int]]:
+        for cache in (self.words, self.stems, self.rests):
+            if len(cache) > KNOWN_WORDS:
+                cache.clear()
+        new = [w for w in words if w not in self.words]
+        parts = pc.extract_regex(pa.array(new, pa.string()), PLAIN_WORD)
+        stems, tails = pc.utf8_lower(pc.struct_field(parts, "stem")), pc.struct_field(parts, "tail")
+        for word, stem, tail in zip(new, stems.to_pylist(), tails.to_pylist(), strict=True):
+            self.words[word] = self._rest(word) if stem is None else (
+                self._stem(stem) + self._rest(tail) if tail else self._stem(stem))
+        return [self.words[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids per text, and all ids in a row. A null text counts as empty."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
-        parts = pc.extract_regex(coded.dictionary, PLAIN_WORD)
-        plain = parts.is_valid()
-        stems = pc.if_else(plain, pc.utf8_lower(pc.struct_field(parts, "stem")), coded.dictionary)
-        tails = pc.if_else(plain, pc.struct_field(parts, "tail"), "")
-        whole = self._known(stems.to_pylist(), plain.to_pylist())
-        ids = [a + b for a, b in zip(whole, self._known(tails.to_pylist(), [False] * len(tails)), strict=True)]
+        ids = self._word_ids(coded.dictionary.to_pylist())
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         table = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
         starts = np.cumsum(sizes) - sizes
@@ -107,6 +117,12 @@ class WordTokenizer:
         return np.diff(bounds), flat
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per worker process, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(definition)
+
+
 def write_packed(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_ids: int = 1 << 16) -> None:
     """Tokenize ``docs`` (``doc_id``, ``text``) and write them as packed blocks in ascending id order.
 
@@ -123,7 +139,7 @@ def write_packed(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
     width = max(1, int(largest).bit_length())
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = _tokenizer(definition)
         part, block, first, held = TaskContext.get().partitionId(), 0, 0, 0
         ids, lengths, runs = [], [], []
 
