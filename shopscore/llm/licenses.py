@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopscore.session import cut_lineage
+
 #: Notices by which each licence is recognised.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -113,7 +115,7 @@ def scan_licenses(files: DataFrame, min_similarity: float = 0.6) -> DataFrame:
                                            pa.array([f[1] for f in found], pa.float64())], ["license", "similarity"])
 
     kept = [c for c in files.columns if c not in ("text", "license", "similarity", "inherited_from")]
-    own = files.select(*kept, match("text").alias("_own"), _directory(F.col("path")).alias("_dir"))
+    own = cut_lineage(files.select(*kept, match("text").alias("_own"), _directory(F.col("path")).alias("_dir")))
     granted = own.where(F.col("path").rlike(LICENCE_FILE) & F.col("_own.license").isNotNull()).groupBy(
         F.col("_dir").alias("_from")).agg(F.min(F.struct(
             (-F.col("_own.similarity")).alias("minus"), F.col("_own.license").alias("license"))).alias("grant"))
