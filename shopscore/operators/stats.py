@@ -9,23 +9,25 @@ from pyspark.sql import functions as F
 
 
 def box_summary(df: DataFrame, by: Sequence[str], value: str, approx_accuracy: int | None = None,
-                prefix: str = "") -> DataFrame:
+                prefix: str = "", with_mean: bool = False) -> DataFrame:
     """Five-number summary, count and outlier count of ``value`` per group.
 
     Quartiles are linearly interpolated percentiles (exact by default). The
     outlier count needs the fences, so the per-group summary is joined back
     to the rows and counted in a second aggregation; AQE broadcasts the
     summary when its measured size is small. Rows with a null value are left out.
+    ``with_mean`` adds the mean after the count.
     """
+    mean = ["mean"] if with_mean else []
     rows = df.where(F.col(value).isNotNull())
     if approx_accuracy:
         qs = F.percentile_approx(value, [0.25, 0.5, 0.75], approx_accuracy)
     else:
         qs = F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     summary = rows.groupBy(*by).agg(
-        F.count(value).alias("n"), F.min(value).cast("double").alias("min"),
+        F.count(value).alias("n"), F.avg(value).alias("mean"), F.min(value).cast("double").alias("min"),
         qs.alias("_q"), F.max(value).cast("double").alias("max"),
-    ).select(*by, "n", "min", F.col("_q")[0].cast("double").alias("q1"),
+    ).select(*by, "n", *mean, "min", F.col("_q")[0].cast("double").alias("q1"),
              F.col("_q")[1].cast("double").alias("median"),
              F.col("_q")[2].cast("double").alias("q3"), "max")
     fences = summary.select(*[F.col(b).alias(f"_k{i}") for i, b in enumerate(by)],
@@ -38,7 +40,7 @@ def box_summary(df: DataFrame, by: Sequence[str], value: str, approx_accuracy: i
                 .agg(F.count_if((F.col(value) < F.col("_lo")) | (F.col(value) > F.col("_hi"))).alias("outliers")))
     back = [summary[b].eqNullSafe(outliers[f"_k{i}"]) for i, b in enumerate(by)]
     out = summary.join(outliers, back, "left")
-    return out.select(*[summary[b] for b in by], "n", "min", "q1", "median", "q3", "max",
+    return out.select(*[summary[b] for b in by], "n", *mean, "min", "q1", "median", "q3", "max",
                       F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))
 
 

@@ -94,6 +94,25 @@ def category_returns(lines: DataFrame, k: int = 10, high_risk_pct: float = 10, y
         F.col("rank").cast("int"), "subcategory", "lines", "returned", "return_rate_pct", "high_risk")
 
 
+def tier_rating_spread(lines: DataFrame, null_policy: str = "zero", years_back: int = 2) -> DataFrame:
+    """Spread of customer ratings per customer tier, to compare service between membership levels.
+
+    ``null_policy="zero"`` counts a missing rating as 0; ``"skip"`` leaves it out.
+    """
+    if null_policy not in ("zero", "skip"):
+        raise ValueError("null_policy must be 'zero' or 'skip'")
+    rating = F.coalesce(rating_num(), F.lit(0.0)) if null_policy == "zero" else rating_num()
+    rated = last_years(lines, years_back).where(F.col("customer_tier").isNotNull()).withColumn("rating", rating)
+    return box_summary(rated, ["customer_tier"], "rating", with_mean=True).withColumnRenamed("n", "lines")
+
+
+def brand_price_spread(lines: DataFrame, years_back: int = 3) -> DataFrame:
+    """Spread of line values of each brand inside every subcategory, to tell premium from economy brands."""
+    branded = last_years(lines, years_back).where(F.col("subcategory").isNotNull() & F.col("brand").isNotNull())
+    return box_summary(branded, ["subcategory", "brand"], "final_amount_inr", with_mean=True).withColumnRenamed(
+        "n", "lines")
+
+
 def csat_scorecard(lines: DataFrame, null_policy: str = "zero", years_back: int = 2) -> DataFrame:
     """Mean customer rating, promoter/passive/detractor shares and mean delivery days.
 
@@ -238,6 +257,8 @@ payment_trend_job = _job(payment_trend)
 revenue_leakage_job = _job(revenue_leakage)
 category_returns_job = _job(category_returns)
 csat_scorecard_job = _job(csat_scorecard)
+tier_rating_spread_job = _job(tier_rating_spread)
+brand_price_spread_job = _job(brand_price_spread)
 complaints_by_subcategory_job = _job(complaints_by_subcategory)
 speed_satisfaction_job = _job(speed_satisfaction)
 vendor_scorecard_job = _job(vendor_scorecard)
@@ -304,6 +325,18 @@ SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY returned / lines DESC, su
                       subcategory, lines, returned, returned / lines * 100 return_rate_pct,
                       returned / lines * 100 > 10 high_risk FROM per) WHERE rank <= 10""", 2)
 
+_SPREAD = """, q AS (SELECT {by}, count(*) AS lines, avg(v) mean, min(v) AS min, quantile_cont(v, 0.25) q1,
+    median(v) median, quantile_cont(v, 0.75) q3, max(v) AS max FROM f GROUP BY ALL)
+SELECT q.*, (SELECT count(*) FROM f WHERE {same} AND (v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1))) outliers FROM q"""
+
+TIER_RATING_SPREAD_SQL = retail_sql(
+    f", f AS (SELECT customer_tier, coalesce({_R}, 0) v FROM win WHERE customer_tier IS NOT NULL)"
+    + _SPREAD.format(by="customer_tier", same="f.customer_tier = q.customer_tier"), 2)
+
+BRAND_PRICE_SPREAD_SQL = retail_sql(
+    ", f AS (SELECT subcategory, brand, final_amount_inr v FROM win WHERE subcategory IS NOT NULL AND brand IS NOT NULL)"
+    + _SPREAD.format(by="subcategory, brand", same="f.subcategory = q.subcategory AND f.brand = q.brand"), 3)
+
 CSAT_SCORECARD_SQL = retail_sql(f"""
 , f AS (SELECT coalesce({_R}, 0) r, coalesce({_D}, 0) d FROM win)
 SELECT avg(r) avg_csat, count(*) FILTER (WHERE r >= 4) / count(r) * 100 promoter_pct,
