@@ -74,23 +74,15 @@ def write_curated(raw: DataFrame, table_dir: str, quarantine_dir: str) -> dict:
     return table
 
 
-MERGE_COLUMNS = ["transaction_id", "order_date", "customer_id", "quantity", "final_amount_inr", "return_status",
-                 "is_returned", "order_result", "delivery_days", "customer_rating", "ingested_at"]
-
-
-def merge_lines(existing: DataFrame | None, new_raw: DataFrame, columns=tuple(MERGE_COLUMNS)) -> DataFrame:
+def merge_lines(existing: DataFrame | None, new_raw: DataFrame) -> DataFrame:
     """Upsert new landed lines into curated rows: per id the latest ingested_at wins.
 
     A new version of a transaction replaces the stored row even when the new
     version itself is quarantined (it then leaves the table), so the result
     equals curating every landed row at once.
     """
-    cols = list(columns)
-    fresh = clean_lines(current_lines_all_columns(new_raw)).select(*cols)
-    if existing is None:
-        both = fresh
-    else:
-        both = existing.select(*cols).unionByName(fresh)
+    fresh = clean_lines(current_lines_all_columns(new_raw))
+    both = fresh if existing is None else existing.select(*CURATED_COLUMNS).unionByName(fresh)
     merged = current_lines_all_columns(both)
     return merged.where(_quarantine_reason().isNull())
 
@@ -107,8 +99,7 @@ def merge_retail_increment(raw: DataFrame, since=None) -> DataFrame:
         since_col = F.lit(since).cast("timestamp")
     old = raw.where(F.col("ingested_at") <= since_col)
     new = raw.where(F.col("ingested_at") > since_col)
-    existing = curate_retail_txn(old).select(*MERGE_COLUMNS)
-    return merge_lines(existing, new)
+    return merge_lines(curate_retail_txn(old), new)
 
 
 def run_increment(spark: SparkSession, raw_dir: str, table_dir: str) -> dict:
@@ -130,7 +121,7 @@ def run_increment(spark: SparkSession, raw_dir: str, table_dir: str) -> dict:
     mark = new.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
     if mark is None:
         return pointer or {}
-    merged = merge_lines(existing, new, tuple(CURATED_COLUMNS))
+    merged = merge_lines(existing, new)
     return write_version(merged, table_dir, partition_by=["order_year"], metadata={"high_water_mark": mark})
 
 
@@ -229,10 +220,11 @@ def merge_retail_increment_job(spark: SparkSession, base_dir: str) -> DataFrame:
     table_dir = f"{checkpoint_root(spark).rstrip('/')}/tables/merged_sales_{uuid.uuid4().hex}"
     stored = curate_retail_txn(raw.where(F.unix_micros("ingested_at") <= F.lit(since)))
     if since is None:
-        return stored.select(*MERGE_COLUMNS)
+        return stored
     write_version(stored, table_dir, partition_by=["order_year"], metadata={"high_water_mark": since})
     record = run_increment(spark, base_dir, table_dir)
-    return spark.read.schema(stored.schema).parquet(f"{table_dir}/{record['version']}").select(*MERGE_COLUMNS)
+    return spark.read.schema(stored.schema).parquet(f"{table_dir}/{record['version']}").select(*CURATED_COLUMNS)
+
 
 retail_repeat_report_job = _raw_job(retail_repeat_report)
 
@@ -285,8 +277,7 @@ RETAIL_QUARANTINE_SQL = f"""WITH {CLEAN_CTE}
 SELECT *, CASE WHEN quantity IS NULL THEN 'quantity missing or not a whole number' ELSE 'quantity not positive' END
        reason FROM clean WHERE quantity IS NULL OR quantity <= 0"""
 
-MERGE_RETAIL_INCREMENT_SQL = f"""WITH {CLEAN_CTE}
-SELECT {', '.join(MERGE_COLUMNS)} FROM clean WHERE quantity > 0"""
+MERGE_RETAIL_INCREMENT_SQL = CURATE_RETAIL_TXN_SQL
 
 RETAIL_REPEAT_REPORT_SQL = """WITH d AS (SELECT DISTINCT * FROM retail_txn),
 f AS (SELECT transaction_id, min(ingested_at) first_at FROM retail_txn GROUP BY 1),

@@ -255,7 +255,7 @@ def player_ranking(scorecards: DataFrame) -> DataFrame:
         return title_name(clean_player_name(F.col(c)))
     bat = batting_entries(scorecards).groupBy(key("raw_name").alias("player_name")).agg(
         F.sum("runs").alias("_runs"), F.sum("balls").alias("_balls"),
-        F.count_if(~F.coalesce(F.lower(F.col("outdec")).contains("not out"), F.lit(False))).alias("_outs"))
+        F.count_if((F.trim("outdec") != "") & ~F.lower("outdec").contains("not out")).alias("_outs"))
     batting = F.when(F.col("_balls") == 0, F.lit(0.0)).otherwise(
         0.01 * F.col("_runs") + 0.5 * F.col("_runs") / F.greatest(F.lit(1), F.col("_outs"))
         + 30 * F.col("_runs") / F.greatest(F.lit(1), F.col("_balls")))
@@ -270,11 +270,9 @@ def player_ranking(scorecards: DataFrame) -> DataFrame:
     field = fielding_score(scorecards).select(F.col("fielder_name").alias("player_name"),
                                               F.col("points").cast("double").alias("fielding"))
     allp = bat.join(bowl, "player_name", "full").join(field, "player_name", "full")
-    z = F.lit(0.0)
-    allp = allp.select("player_name", F.round(F.coalesce("batting", z), 2).alias("batting"),
-                       F.round(F.coalesce("bowling", z), 2).alias("bowling"),
-                       F.round(F.coalesce("fielding", z), 2).alias("fielding"))
-    allp = allp.withColumn("total", F.round(F.col("batting") + F.col("bowling") + F.col("fielding"), 2))
+    parts = {name: F.coalesce(name, F.lit(0.0)) for name in ("batting", "bowling", "fielding")}
+    allp = allp.select("player_name", *[F.round(part, 2).alias(name) for name, part in parts.items()],
+                       F.round(sum(parts.values()), 2).alias("total"))
     ranked = global_rank(allp, [F.col("total").desc(), F.col("player_name").asc()])
     return ranked.select(F.col("rank").cast("int"), "player_name", "batting", "bowling", "fielding", "total")
 
@@ -574,18 +572,18 @@ SELECT *, CAST(10 * catches + 15 * stumpings + 20 * run_outs AS BIGINT) points F
 PLAYER_RANKING_SQL = f"""WITH {CARD_CTES}{_DISMISSAL_CTE}{_CREDITS},
 bt AS (SELECT {_title_clean('raw_name')} player_name,
               CASE WHEN sum(balls) = 0 THEN 0.0 ELSE 0.01 * sum(runs) + 0.5 * sum(runs) / greatest(1,
-                count(*) FILTER (WHERE NOT coalesce(contains(lower(outdec), 'not out'), false)))
+                count(*) FILTER (WHERE trim(outdec) <> '' AND NOT contains(lower(outdec), 'not out')))
                 + 30 * sum(runs) / greatest(1, sum(balls)) END batting FROM bat GROUP BY 1),
 bw AS (SELECT {_title_clean('b_name')} player_name,
               2 * sum(wickets) + 0.5 * (50 - CASE WHEN sum(wickets) = 0 THEN 50.0 ELSE sum(runs) / sum(wickets) END)
               + 2 * (6 - sum(coalesce({_num_sql('economy_text')}, 0)) / count(*)) bowling
        FROM (SELECT bowl.*, b_name FROM bowl) GROUP BY 1),
 fd AS (SELECT fielder_name player_name, CAST(10 * catches + 15 * stumpings + 20 * run_outs AS DOUBLE) fielding FROM fs),
-a AS (SELECT player_name, round(coalesce(batting, 0), 2) batting, round(coalesce(bowling, 0), 2) bowling,
-             round(coalesce(fielding, 0), 2) fielding
+a AS (SELECT player_name, coalesce(batting, 0) bat_points, coalesce(bowling, 0) bowl_points,
+             coalesce(fielding, 0) field_points, round(bat_points + bowl_points + field_points, 2) total
       FROM bt FULL JOIN bw USING (player_name) FULL JOIN fd USING (player_name))
-SELECT CAST(row_number() OVER (ORDER BY round(batting + bowling + fielding, 2) DESC, player_name) AS INT) rank,
-       player_name, batting, bowling, fielding, round(batting + bowling + fielding, 2) total FROM a"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, player_name) AS INT) rank, player_name,
+       round(bat_points, 2) batting, round(bowl_points, 2) bowling, round(field_points, 2) fielding, total FROM a"""
 
 PERFORMANCE_TREND_SQL = _with_matches(f"""
 SELECT player_id, CAST(row_number() OVER w AS INT) innings_no, match_id, innings_id,

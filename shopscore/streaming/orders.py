@@ -37,11 +37,11 @@ ORDER_COLUMNS = ["transaction_id", "order_date", "final_amount_inr", "delivery_d
 
 
 def flag_late(rows: DataFrame, prior_max, late_days: int) -> DataFrame:
-    """Add ``late``: order_date more than ``late_days`` before the max order_date of earlier arrivals."""
-    flagged = prefix_max_before(rows, [F.col("ingested_at"), F.col("transaction_id")], "order_date", "_before")
-    limit = F.col("_before") if prior_max is None else F.greatest(F.col("_before"), F.lit(prior_max).cast("date"))
-    late = F.coalesce(F.datediff(limit, F.col("order_date")) > late_days, F.lit(False))
-    return flagged.withColumn("late", late).drop("_before")
+    """Add ``newest_before``, the max order_date of earlier arrivals, and ``late``: more than ``late_days`` before it."""
+    flagged = prefix_max_before(rows, [F.col("ingested_at"), F.col("transaction_id")], "order_date", "newest_before")
+    if prior_max is not None:
+        flagged = flagged.withColumn("newest_before", F.greatest("newest_before", F.lit(prior_max).cast("date")))
+    return flagged.withColumn("late", F.coalesce(F.datediff("newest_before", "order_date") > late_days, F.lit(False)))
 
 
 def counted_from_log(log: DataFrame) -> DataFrame:
@@ -49,6 +49,17 @@ def counted_from_log(log: DataFrame) -> DataFrame:
     return latest_version(log, ["transaction_id"], "ingested_at")
 
 
+def settled_from_log(log: DataFrame, late_days: int) -> DataFrame:
+    """Counted version of each transaction where days older than ``late_days`` lose no line either.
+
+    Once the version counted so far lies on such a day, it stays, and all later versions are left out.
+    """
+    arrivals = Window.partitionBy("transaction_id").orderBy("ingested_at")
+    closed = F.coalesce(F.datediff("newest_before", F.lag("order_date").over(arrivals)) > late_days, F.lit(False))
+    rows = log.withColumn("_closed", closed).withColumn("_closed", F.max("_closed").over(arrivals))
+    return counted_from_log(rows.where(~F.col("_closed")).drop("_closed"))
+
+
 def daily_revenue(counted: DataFrame) -> DataFrame:
     """Revenue and lines per order date with month-to-date revenue."""
     per = counted.groupBy("order_date").agg(F.sum("final_amount_inr").alias("revenue"),
@@ -97,11 +108,18 @@ class OrderStreamStore:
         self.windows_dir = self.root + "/emitted_windows"
         self.alerts_dir = self.root + "/emitted_alerts"
 
+    def log(self, spark: SparkSession) -> DataFrame:
+        """Lines that were not late when they arrived."""
+        rows = _read_if_exists(spark, self.log_dir)
+        if rows is None:
+            rows = spark.createDataFrame([], SCHEMAS["retail_txn"]).withColumn("newest_before", F.col("order_date"))
+        return rows.select(*ORDER_COLUMNS, "newest_before")
+
     def counted(self, spark: SparkSession) -> DataFrame:
-        if _read_if_exists(spark, self.log_dir) is None:
-            return spark.createDataFrame([], SCHEMAS["retail_txn"]).select(*ORDER_COLUMNS)
-        log = spark.read.parquet(self.log_dir).select(*ORDER_COLUMNS)
-        return counted_from_log(log)
+        return counted_from_log(self.log(spark).drop("newest_before"))
+
+    def velocity(self, spark: SparkSession) -> DataFrame:
+        return order_velocity(settled_from_log(self.log(spark), self.late_days))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -132,9 +150,8 @@ class OrderStreamStore:
         With ``final_before`` None, those that can still change go to a folder
         of their own, which every run replaces.
         """
-        counted = self.counted(spark)
-        windows = order_velocity(counted)
-        alerts = order_alerts(counted)
+        windows = self.velocity(spark)
+        alerts = order_alerts(self.counted(spark))
         if final_before is not None:
             windows = windows.where(F.col("window_end") <= F.lit(final_before))
             alerts = alerts.where(F.col("order_date") < F.lit(final_before))
@@ -157,16 +174,17 @@ class OrderStreamStore:
         self._emit_final(spark, None, None)
 
     def emitted_windows(self, spark: SparkSession) -> DataFrame:
-        return self._emitted(spark, self.windows_dir, ["window_start"], order_velocity)
+        return self._emitted(spark, self.windows_dir, ["window_start"], self.velocity)
 
     def emitted_alerts(self, spark: SparkSession) -> DataFrame:
-        return self._emitted(spark, self.alerts_dir, ["order_date", "alert"], order_alerts)
+        return self._emitted(spark, self.alerts_dir, ["order_date", "alert"],
+                             lambda s: order_alerts(self.counted(s)))
 
     def _emitted(self, spark: SparkSession, out: str, keys: list[str], compute) -> DataFrame:
         """Final rows, and the open ones of the last run that have not become final since."""
         final, still_open = _read_if_exists(spark, out), _read_if_exists(spark, out + OPEN_SUFFIX)
         if final is None:
-            return compute(self.counted(spark)) if still_open is None else still_open
+            return compute(spark) if still_open is None else still_open
         final = final.drop("batch_id")
         return final if still_open is None else final.unionByName(
             still_open.join(final.select(*keys), keys, "left_anti"))
@@ -230,7 +248,12 @@ per AS (SELECT order_date, sum(final_amount_inr) revenue, count(*) lines FROM co
 SELECT *, sum(revenue) OVER (PARTITION BY date_trunc('month', order_date) ORDER BY order_date) month_to_date FROM per"""
 
 STREAM_ORDER_VELOCITY_SQL = f"""WITH {COUNTED_CTE},
-per AS (SELECT order_date, count(*) n FROM counted GROUP BY 1),
+steps AS (SELECT *, coalesce(date_diff('day', lag(order_date) OVER v, before) > 180, false) closed FROM arrived
+          WHERE before IS NULL OR date_diff('day', order_date, before) <= 180
+          WINDOW v AS (PARTITION BY transaction_id ORDER BY ingested_at)),
+settled AS (SELECT * FROM (SELECT *, max(closed) OVER (PARTITION BY transaction_id ORDER BY ingested_at) gone FROM steps)
+            WHERE NOT gone QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC) = 1),
+per AS (SELECT order_date, count(*) n FROM settled GROUP BY 1),
 w AS (SELECT CAST(order_date - INTERVAL (k) DAY AS DATE) window_start, n FROM per, range(0, 7) t(k))
 SELECT window_start, CAST(window_start + INTERVAL 7 DAY AS DATE) window_end, CAST(sum(n) AS BIGINT) lines,
        sum(n) / 7 orders_per_day FROM w GROUP BY 1"""

@@ -29,7 +29,7 @@ def test_curated_table_rules(spark, sf001):
 
 def test_merge_equals_curating_everything(spark, sf001):
     raw = read_table(spark, sf001, "retail_txn")
-    full = curation.curate_retail_txn(raw).select(*curation.MERGE_COLUMNS)
+    full = curation.curate_retail_txn(raw)
     for since in [None, dt.datetime(2022, 6, 1)]:
         merged = curation.merge_retail_increment(raw, since)
         assert _rows(merged) == _rows(full)
