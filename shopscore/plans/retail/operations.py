@@ -109,8 +109,8 @@ def tier_rating_spread(lines: DataFrame, null_policy: str = "zero", years_back:
 def brand_price_spread(lines: DataFrame, years_back: int = 3) -> DataFrame:
     """Spread of line values of each brand inside every subcategory, to tell premium from economy brands."""
     branded = last_years(lines, years_back).where(F.col("subcategory").isNotNull() & F.col("brand").isNotNull())
-    return box_summary(branded, ["subcategory", "brand"], "final_amount_inr", with_mean=True).withColumnRenamed(
-        "n", "lines")
+    return box_summary(branded, ["subcategory", "brand"], "final_amount_inr", with_mean=True,
+                       many_values=True).withColumnRenamed("n", "lines")
 
 
 def csat_scorecard(lines: DataFrame, null_policy: str = "zero", years_back: int = 2) -> DataFrame:
