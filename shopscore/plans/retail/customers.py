@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from shopscore.operators.dedup import first_n_per_key
 from shopscore.operators.ranking import global_rank, top_k
 from shopscore.operators.stats import exact_percentiles, quintile_edges, quintile_score
-from shopscore.plans.retail.lines import last_years, lines_job as _job, pct, retail_sql, revenue
+from shopscore.plans.retail.lines import last_years, lines_job as _job, pct, retail_sql, revenue, with_totals
 from shopscore.session import checkpoint_root
+from shopscore.sources.sinks import table_job
 
 def _all():
     return Window.partitionBy()
@@ -256,6 +257,32 @@ def persona_top_offer(lines: DataFrame, years_back: int = 5) -> DataFrame:
     return per_state.join(best, "persona", "left")
 
 
+def customer_profiles(lines: DataFrame) -> DataFrame:
+    """One row per customer for campaign lists: spend, pace of orders, favourite subcategory, home and membership.
+
+    Lines are first summed up per customer and subcategory, so a bulk account
+    is spread over tasks; the order days kept per group are bounded by the calendar.
+    """
+    home = ["customer_state", "customer_city", "customer_tier", "is_prime_member"]
+    newest = F.max(F.struct("order_date", "transaction_id", *home))
+    per_sub = lines.withColumn("customer_city", F.trim("customer_city")).groupBy("customer_id", "subcategory").agg(
+        F.count(F.lit(1)).alias("n"), revenue().alias("r"), F.collect_set("order_date").alias("days"),
+        newest.alias("newest"))
+    favourite = F.min(F.when(F.col("subcategory").isNotNull(), F.struct(-F.col("n"), "subcategory")))
+    per = per_sub.groupBy("customer_id").agg(
+        F.sum("n").alias("lines"), F.sum("r").alias("revenue"),
+        F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"), F.max("newest").alias("newest"),
+        favourite["subcategory"].alias("top_subcategory"))
+    per = per.withColumn("first_order", F.array_min("days")).withColumn("last_order", F.array_max("days")).withColumn(
+        "order_days", F.size("days").cast("long"))
+    per = with_totals(per, F.max("last_order").alias("_latest"))
+    return per.select(
+        "customer_id", "lines", "revenue", "first_order", "last_order", "order_days",
+        F.try_divide(F.datediff("last_order", "first_order"), F.col("order_days") - 1).alias("avg_gap_days"),
+        F.datediff("_latest", "last_order").alias("days_since_last"), "top_subcategory",
+        *[F.col("newest")[c].alias(c) for c in home])
+
+
 rfm_segments_job = _job(rfm_segments)
 rfm_segment_summary_job = _job(rfm_segment_summary)
 purchase_evolution_job = _job(purchase_evolution)
@@ -269,6 +296,7 @@ churn_risk_job = _job(churn_risk)
 churn_recency_job = _job(churn_recency)
 persona_spend_job = _job(persona_spend)
 persona_top_offer_job = _job(persona_top_offer)
+customer_profiles_job = table_job(_job(customer_profiles), "customer_profiles")
 
 
 _RFM_CTES = """
@@ -396,3 +424,15 @@ best AS (SELECT persona, subcategory top_subcategory FROM (
                     ORDER BY sum(final_amount_inr) DESC, subcategory NULLS FIRST) k FROM pw GROUP BY 1, 2) WHERE k = 1)
 SELECT persona, customer_state, count(*) lines, any_value(top_subcategory) top_subcategory
 FROM pw LEFT JOIN best USING (persona) GROUP BY 1, 2""", 5)
+
+CUSTOMER_PROFILES_SQL = retail_sql("""
+, fav AS (SELECT customer_id, subcategory FROM cur WHERE subcategory IS NOT NULL GROUP BY 1, 2
+          QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, subcategory) = 1),
+home AS (SELECT * FROM cur QUALIFY row_number() OVER (
+           PARTITION BY customer_id ORDER BY order_date DESC, transaction_id DESC) = 1),
+per AS (SELECT customer_id, count(*) lines, sum(final_amount_inr) revenue, min(order_date) first_order,
+               max(order_date) last_order, count(DISTINCT order_date) order_days FROM cur GROUP BY 1)
+SELECT per.*, (last_order - first_order) / nullif(order_days - 1, 0) avg_gap_days,
+       CAST((SELECT max(order_date) FROM cur) - last_order AS INT) days_since_last, fav.subcategory top_subcategory,
+       customer_state, trim(customer_city) customer_city, customer_tier, is_prime_member
+FROM per JOIN home USING (customer_id) LEFT JOIN fav USING (customer_id)""")

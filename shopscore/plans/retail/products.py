@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shopscore.functions.text import is_returned_lenient
 from shopscore.operators.ranking import global_rank, top_k
-from shopscore.operators.stats import least_squares
+from shopscore.operators.stats import box_summary, least_squares
 from shopscore.plans.retail.lines import (MONTH_ABBR_FMT, days_num, last_years, lines_job as _job,
                                           month_name, pct, quantity_num, read_lines, read_stock, retail_sql, revenue,
                                           sql_number, with_totals)
+from shopscore.session import cut_lineage
 
 def product_matrix(lines: DataFrame, years_back: int = 5, star_rating: float = 4.0,
                    poor_rating: float = 3.5) -> DataFrame:
@@ -170,6 +171,35 @@ def launch_scorecard(lines: DataFrame, days: int = 180, good_rating: float = 4.0
                          "avg_discount", "avg_rating", "well_rated", F.col("units_rank").cast("int"))
 
 
+def launch_analysis(lines: DataFrame, days: int = 180, good_rating: float = 4.0, years_back: int = 5) -> DataFrame:
+    """How new products are taken up: discount effect on quantity, share of well-rated launches and price spread.
+
+    One row for all products first sold within the last ``days`` days of the
+    window, one per category and one per brand. Their lines are written once.
+    """
+    win = last_years(lines, years_back)
+    sold = win.groupBy("product_name").agg(F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+    new = with_totals(sold, F.max("_last").alias("_newest")).where(
+        F.col("product_name").isNotNull() & (F.col("_first") >= F.date_sub("_newest", days)))
+    launched = cut_lineage(win.join(new, "product_name", "left_semi").select(
+        "product_name", "category", "brand", "final_amount_inr", "discount_percent", "discounted_price_inr",
+        "product_rating", quantity_num().alias("quantity")))
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), name.alias("name")) for level, name in (
+        ("all", F.lit("all")), ("category", F.col("category")), ("brand", F.col("brand")))])
+    rows = launched.withColumn("_group", F.explode(levels)).select("_group.*", *launched.columns).where(
+        F.col("name").isNotNull())
+    by = ["level", "name"]
+    rated = rows.groupBy(*by, "product_name").agg(F.avg("product_rating").alias("_rating")).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("products"),
+        pct(F.count_if(F.col("_rating") >= good_rating), F.count(F.lit(1))).alias("well_rated_pct"))
+    taken = rows.groupBy(*by).agg(revenue().alias("revenue"), F.avg("discount_percent").alias("avg_discount"),
+                                  *least_squares("quantity", "discount_percent")[:2])
+    prices = box_summary(rows, by, "discounted_price_inr", many_values=True)
+    return taken.join(rated, by).join(prices, by, "left").select(
+        *by, "products", "revenue", "avg_discount", "well_rated_pct", "slope", "intercept", "min", "q1", "median",
+        "q3", "max", F.coalesce("outliers", F.lit(0)).alias("outliers"))
+
+
 def discount_histogram(lines: DataFrame, bins: int = 20, years_back: int = 5) -> DataFrame:
     """Counts of discount percent in equal-width bins between its min and max (empty bins as 0)."""
     vals = last_years(lines, years_back).where(F.col("discount_percent").isNotNull()).select(
@@ -290,6 +320,7 @@ brand_positioning_job = _job(brand_positioning)
 basket_pairs_job = _job(basket_pairs)
 upsell_spread_job = _job(upsell_spread)
 category_month_demand_job = _job(category_month_demand)
+launch_analysis_job = _job(launch_analysis)
 
 
 _Q = sql_number("quantity")
@@ -427,3 +458,21 @@ SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY price_gap DESC, subcatego
 CATEGORY_MONTH_DEMAND_SQL = retail_sql(f"""
 SELECT CAST(month(order_date) AS INT) AS "month", monthname(any_value(order_date)) month_name, category,
        coalesce(sum({_Q}), 0) units FROM win GROUP BY 1, 3""", 3)
+
+LAUNCH_ANALYSIS_SQL = retail_sql(f"""
+, l AS (SELECT *, {sql_number('quantity')} q FROM win WHERE product_name IN (
+          SELECT product_name FROM win GROUP BY 1 HAVING min(order_date) >= (SELECT max(order_date) FROM win) - 180)),
+g AS (SELECT 'all' AS level, 'all' AS name, * FROM l UNION ALL SELECT 'category', category, * FROM l WHERE category IS NOT NULL
+      UNION ALL SELECT 'brand', brand, * FROM l WHERE brand IS NOT NULL),
+p AS (SELECT level, name, count(*) products, count(*) FILTER (WHERE r >= 4) / count(*) * 100 well_rated_pct
+      FROM (SELECT level, name, product_name, avg(product_rating) r FROM g GROUP BY ALL) GROUP BY ALL),
+f AS (SELECT level, name, sum(final_amount_inr) revenue, avg(discount_percent) avg_discount,
+             CASE WHEN count(DISTINCT discount_percent) FILTER (WHERE q IS NOT NULL) > 1 THEN regr_slope(q, discount_percent) END slope,
+             CASE WHEN count(DISTINCT discount_percent) FILTER (WHERE q IS NOT NULL) > 1 THEN regr_intercept(q, discount_percent) END intercept,
+             min(discounted_price_inr) AS min, quantile_cont(discounted_price_inr, 0.25) q1,
+             median(discounted_price_inr) median, quantile_cont(discounted_price_inr, 0.75) q3,
+             max(discounted_price_inr) AS max FROM g GROUP BY ALL)
+SELECT level, name, products, revenue, avg_discount, well_rated_pct, slope, intercept, min, q1, median, q3, max,
+       (SELECT count(*) FROM g WHERE g.level = f.level AND g.name = f.name
+          AND (discounted_price_inr < q1 - 1.5 * (q3 - q1) OR discounted_price_inr > q3 + 1.5 * (q3 - q1))) outliers
+FROM f JOIN p USING (level, name)""", 5)
