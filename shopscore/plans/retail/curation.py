@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopscore.functions.text import is_returned_lenient, order_result, text_number, whole_number
-from shopscore.plans.retail.lines import CURRENT_LINES_CTE, current_lines_all_columns, sql_number
+from shopscore.plans.retail.lines import CURRENT_LINES_CTE, current_lines_all_columns, pct, sql_number
 from shopscore.session import checkpoint_root
 from shopscore.sources.sinks import read_csv, read_current, write_csv, write_version, table_job
 from shopscore.sources.tables import RETAIL_TXN, read_table
@@ -186,17 +186,16 @@ def quality_summary(violations: DataFrame, check_names=("not_null", "bad_number"
 
 
 def retail_repeat_report(raw: DataFrame) -> DataFrame:
-    """Per load day: stored rows, exact repeats, re-sent transactions and their share."""
-    day = F.to_date("ingested_at")
-    per_day = raw.groupBy(day.alias("load_date")).agg(F.count(F.lit(1)).alias("rows"))
-    distinct_rows = raw.distinct()
-    first = raw.groupBy("transaction_id").agg(F.min("ingested_at").alias("_first"))
-    d = distinct_rows.join(first, "transaction_id").groupBy(day.alias("load_date")).agg(
-        F.count(F.lit(1)).alias("_distinct"), F.count_if(F.col("ingested_at") > F.col("_first")).alias("resent_ids"))
-    j = per_day.join(d, "load_date")
-    return j.select("load_date", "rows", (F.col("rows") - F.col("_distinct")).alias("exact_repeats"), "resent_ids",
-                    ((F.col("rows") - F.col("_distinct") + F.col("resent_ids")) / F.col("rows") * 100.0)
-                    .alias("duplicate_rate_pct"))
+    """Per load day: stored rows, exact repeats, re-sent transactions and their share.
+
+    Rows that share transaction_id and ingested_at are copies, so those two columns are enough.
+    """
+    versions = raw.groupBy("transaction_id", "ingested_at").agg(F.count(F.lit(1)).alias("n"))
+    first = F.min("ingested_at").over(Window.partitionBy("transaction_id"))
+    per = versions.withColumn("_first", first).groupBy(F.to_date("ingested_at").alias("load_date")).agg(
+        F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("exact_repeats"),
+        F.count_if(F.col("ingested_at") > F.col("_first")).alias("resent_ids"))
+    return per.withColumn("duplicate_rate_pct", pct(F.col("exact_repeats") + F.col("resent_ids"), F.col("rows")))
 
 
 def _raw_job(fn):

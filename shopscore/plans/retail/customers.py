@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopscore.operators.dedup import first_n_per_key
 from shopscore.operators.ranking import global_rank, top_k
 from shopscore.operators.stats import exact_percentiles, quintile_edges, quintile_score
-from shopscore.plans.retail.lines import last_years, lines_job as _job, pct, retail_sql, revenue, with_totals
+from shopscore.plans.retail.lines import last_years, lines_job as _job, pct, recent_years, retail_sql, revenue, with_totals
 from shopscore.session import checkpoint_root
 from shopscore.sources.sinks import table_job
 
@@ -249,12 +249,12 @@ def persona_spend(lines: DataFrame, years_back: int = 5) -> DataFrame:
 
 def persona_top_offer(lines: DataFrame, years_back: int = 5) -> DataFrame:
     """Lines per persona and state, with each persona's best-selling subcategory."""
-    win = last_years(lines, years_back).withColumn("persona", persona())
-    per_state = win.groupBy("persona", "customer_state").agg(F.count(F.lit(1)).alias("lines"))
-    per_sub = win.groupBy("persona", "subcategory").agg(revenue().alias("_r"))
-    best = top_k(per_sub, 1, [F.col("_r").desc(), F.col("subcategory").asc()], "_k", by=["persona"]).select(
-        "persona", F.col("subcategory").alias("top_subcategory"))
-    return per_state.join(best, "persona", "left")
+    per = recent_years(lines.groupBy("order_year", persona().alias("persona"), "customer_state", "subcategory").agg(
+        F.count(F.lit(1)).alias("n"), revenue().alias("r")), years_back)
+    total = F.sum("r").over(Window.partitionBy("persona", "subcategory"))
+    best = F.min(F.struct(-F.col("_total"), "subcategory")).over(Window.partitionBy("persona"))
+    return per.withColumn("_total", total).withColumn("_best", best["subcategory"]).groupBy(
+        "persona", "customer_state").agg(F.sum("n").alias("lines"), F.max("_best").alias("top_subcategory"))
 
 
 def customer_profiles(lines: DataFrame) -> DataFrame:

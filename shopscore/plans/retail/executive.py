@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscore.operators.ranking import top_k
-from shopscore.plans.retail.lines import (lines_job as _job, last_years, latest_year, pct, retail_sql, revenue,
-                                          with_totals)
+from shopscore.plans.retail.lines import (lines_job as _job, last_years, latest_year, pct, recent_years, retail_sql,
+                                          revenue, with_totals)
 
 
 def _with_latest_year(per_year: DataFrame) -> DataFrame:
@@ -66,11 +66,11 @@ def category_scorecard(lines: DataFrame) -> DataFrame:
 
 def mtd_pace(lines: DataFrame, target: float = 500_000_000.0) -> DataFrame:
     """Month-to-date revenue, run-rate and pace against a monthly target for the last month with orders."""
-    ly = latest_year(lines)
-    last_day_row = ly.agg(F.max("order_date").alias("d"))
-    month = ly.join(F.broadcast(last_day_row), F.trunc(F.col("order_date"), "month") == F.trunc(F.col("d"), "month"))
-    one = month.groupBy("d").agg(revenue().alias("mtd_revenue"),
-                                 F.countDistinct("customer_id").alias("mtd_customers"))
+    months = recent_years(lines.groupBy("order_year", F.trunc("order_date", "month").alias("m")).agg(
+        F.max("order_date").alias("d"), revenue().alias("mtd_revenue"),
+        F.countDistinct("customer_id").alias("mtd_customers")))
+    one = months.agg(F.max(F.struct("m", "d", "mtd_revenue", "mtd_customers")).alias("last")).where(
+        F.col("last").isNotNull()).select("last.*")
     dom = F.dayofmonth("d")
     dim = F.dayofmonth(F.last_day("d"))
     out = one.select(
@@ -87,10 +87,9 @@ def mtd_pace(lines: DataFrame, target: float = 500_000_000.0) -> DataFrame:
 
 def cumulative_daily(lines: DataFrame) -> DataFrame:
     """Daily and running revenue through the last month with orders (days with lines only)."""
-    ly = latest_year(lines)
-    last = ly.agg(F.trunc(F.max("order_date"), "month").alias("m"))
-    daily = (ly.join(F.broadcast(last), F.trunc(F.col("order_date"), "month") == F.col("m"))
-             .groupBy("order_date").agg(revenue().alias("daily_revenue")))
+    daily = recent_years(lines.groupBy("order_year", "order_date").agg(revenue().alias("daily_revenue")))
+    month = F.trunc("order_date", "month")
+    daily = daily.withColumn("_last", F.max(month).over(Window.partitionBy())).where(month == F.col("_last"))
     # At most 31 rows remain: a window without partitioning is fine here.
     w = Window.orderBy("order_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select("order_date", "daily_revenue", F.sum("daily_revenue").over(w).alias("cumulative_revenue"))

@@ -8,7 +8,7 @@ the current lines as a DataFrame so a team can also pass a persisted copy.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopscore.functions.text import text_number
@@ -57,6 +57,16 @@ def last_years(lines: DataFrame, years_back: int) -> DataFrame:
     return lines.where(F.col("order_year") >= lines.select(F.max("order_year") - years_back).scalar())
 
 
+def recent_years(sums: DataFrame, years_back: int = 0) -> DataFrame:
+    """The latest order years of lines already summed up by ``order_year`` and a few small dimensions.
+
+    Summing up first lets a dashboard find its latest year without a second
+    pass over the lines. So few rows remain that a window over all is fine.
+    """
+    newest = F.max("order_year").over(Window.partitionBy())
+    return sums.withColumn("_newest", newest).where(F.col("order_year") >= F.col("_newest") - years_back).drop("_newest")
+
+
 def latest_year(lines: DataFrame) -> DataFrame:
     """Lines of the latest order year only."""
     return last_years(lines, 0)

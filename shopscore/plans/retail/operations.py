@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscore.functions.text import order_result
 from shopscore.operators.calendar import fill_spine, period_start
 from shopscore.operators.ranking import top_k
 from shopscore.operators.stats import box_summary, least_squares
-from shopscore.plans.retail.lines import (days_num, last_years, lines_job as _job, pct, rating_num, retail_sql, revenue,
-                                          sql_number, with_totals)
+from shopscore.plans.retail.lines import (days_num, last_years, lines_job as _job, pct, rating_num, recent_years, retail_sql,
+                                          revenue, sql_number, with_totals)
 
 def _all():
     return Window.partitionBy()
@@ -18,13 +18,14 @@ def _all():
 
 def fulfillment_kpis(lines: DataFrame, on_time_days: float = 5, years_back: int = 2) -> DataFrame:
     """Mean delivery days, on-time rate against a benchmark and the fastest delivery type."""
-    win = last_years(lines, years_back).withColumn("_d", days_num())
-    per_type = win.groupBy("delivery_type").agg(F.avg("_d").alias("_m")).where(F.col("_m").isNotNull())
-    fastest = top_k(per_type, 1, [F.col("_m").asc(), F.col("delivery_type").asc()], "_k").select(
-        F.col("delivery_type").alias("fastest_delivery_type"))
-    one = win.agg(F.avg("_d").alias("avg_delivery_days"),
-                  pct(F.count_if(F.col("_d") <= on_time_days), F.count(F.lit(1))).alias("on_time_rate_pct"))
-    return one.join(F.broadcast(fastest), how="left")  # both sides hold one row
+    per = recent_years(lines.groupBy("order_year", "delivery_type").agg(
+        F.sum(days_num()).alias("days"), F.count(days_num()).alias("known"),
+        F.count_if(days_num() <= on_time_days).alias("on_time"), F.count(F.lit(1)).alias("n")), years_back)
+    per = per.groupBy("delivery_type").agg(*[F.sum(c).alias(c) for c in ("days", "known", "on_time", "n")])
+    fastest = F.min(F.when(F.col("known") > 0, F.struct(F.try_divide("days", "known"), "delivery_type")))
+    return per.agg(F.try_divide(F.sum("days"), F.sum("known")).alias("avg_delivery_days"),
+                   pct(F.sum("on_time"), F.sum("n")).alias("on_time_rate_pct"),
+                   fastest["delivery_type"].alias("fastest_delivery_type"))
 
 
 def delivery_by_state(lines: DataFrame, years_back: int = 2) -> DataFrame:
@@ -47,19 +48,18 @@ def delay_bottlenecks(lines: DataFrame, late_days: float = 5, years_back: int =
 
 def payment_mix(lines: DataFrame, years_back: int = 2) -> DataFrame:
     """Lines, revenue and mean ticket per payment method, flagging the most used and highest value."""
-    per = last_years(lines, years_back).groupBy("payment_method").agg(
-        F.count(F.lit(1)).alias("lines"), revenue().alias("revenue"))
+    per = recent_years(lines.groupBy("order_year", "payment_method").agg(
+        F.count(F.lit(1)).alias("lines"), revenue().alias("revenue")), years_back)
+    per = per.groupBy("payment_method").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
     per = per.withColumn("avg_ticket", F.col("revenue") / F.col("lines"))
-    named = per.where(F.col("payment_method").isNotNull())
-    # One row each: the most used and the highest-ticket named method.
-    pop = top_k(named, 1, [F.col("lines").desc(), F.col("payment_method")], "_k").select(
-        F.col("payment_method").alias("_pop"))
-    val = top_k(named, 1, [F.col("avg_ticket").desc(), F.col("payment_method")], "_k").select(
-        F.col("payment_method").alias("_val"))
-    j = per.join(F.broadcast(pop), F.lit(True), "left").join(F.broadcast(val), F.lit(True), "left")
-    return j.select("payment_method", "lines", "revenue", "avg_ticket",
-                    F.coalesce(F.col("payment_method") == F.col("_pop"), F.lit(False)).alias("most_popular"),
-                    F.coalesce(F.col("payment_method") == F.col("_val"), F.lit(False)).alias("highest_value"))
+
+    def leads(measure: str) -> Column:
+        """Whether a named method has the most of a measure, ties to the first name."""
+        method = F.col("payment_method")
+        best = F.min(F.when(method.isNotNull(), F.struct(-F.col(measure), method))).over(_all())
+        return F.coalesce(method == best["payment_method"], F.lit(False))
+
+    return per.select("*", leads("lines").alias("most_popular"), leads("avg_ticket").alias("highest_value"))
 
 
 def payment_trend(lines: DataFrame, years_back: int = 2) -> DataFrame:
@@ -212,17 +212,18 @@ def scenario_grid(lines: DataFrame, price_range=(-20, 20), boost_range=(0, 100),
 def command_center(lines: DataFrame, late_days: float = 5, return_alert_pct: float = 8, recent_days: int = 7,
                    years_back: int = 3) -> DataFrame:
     """Revenue, delivery, satisfaction and return tiles with alerts and the recent daily order pace."""
-    win = last_years(lines, years_back)
     z = F.lit(0.0)
-    one = win.agg(revenue().alias("total_revenue"), F.avg(F.coalesce(days_num(), z)).alias("avg_delivery_days"),
-                  F.avg(F.coalesce(rating_num(), z)).alias("avg_rating"),
-                  pct(F.count_if(F.col("return_status") == "Returned"), F.count(F.lit(1))).alias("return_rate_pct"))
-    daily = win.groupBy("order_date").agg(F.count(F.lit(1)).alias("_n"))
-    last = daily.agg(F.max("order_date").alias("_last"))
-    recent = daily.crossJoin(F.broadcast(last)).where(F.col("order_date") > F.date_sub("_last", recent_days)).agg(
-        (F.coalesce(F.sum("_n"), F.lit(0)) / float(recent_days)).alias("recent_daily_orders"))
-    # Both sides are single-row aggregates.
-    return one.crossJoin(recent).select(
+    daily = recent_years(lines.groupBy("order_year", "order_date").agg(
+        revenue().alias("revenue"), F.sum(F.coalesce(days_num(), z)).alias("days"),
+        F.sum(F.coalesce(rating_num(), z)).alias("rating"), F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("return_status") == "Returned").alias("returned")), years_back)
+    recent = F.col("order_date") > F.date_sub(F.col("last"), recent_days)
+    n = F.sum("n")
+    one = daily.withColumn("last", F.max("order_date").over(_all())).agg(
+        F.sum("revenue").alias("total_revenue"), F.try_divide(F.sum("days"), n).alias("avg_delivery_days"),
+        F.try_divide(F.sum("rating"), n).alias("avg_rating"), pct(F.sum("returned"), n).alias("return_rate_pct"),
+        (F.coalesce(F.sum(F.when(recent, F.col("n"))), F.lit(0)) / float(recent_days)).alias("recent_daily_orders"))
+    return one.select(
         "total_revenue", "avg_delivery_days", "avg_rating", "return_rate_pct",
         (F.col("avg_delivery_days") > late_days).alias("logistics_alert"),
         (F.col("return_rate_pct") > return_alert_pct).alias("quality_alert"), "recent_daily_orders")

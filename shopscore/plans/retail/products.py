@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscore.functions.text import is_returned_lenient
@@ -250,29 +250,27 @@ def basket_pairs(lines: DataFrame, k: int = 10, years_back: int = 3) -> DataFram
     """Most frequent subcategory pairs in one customer's same-day basket, same-subcategory pairs included.
 
     Lines are first counted per (basket, subcategory), so the pair count of
-    (A, B) is n_A x n_B and of (A, A) is n_A(n_A - 1)/2. Pairs are formed
-    between a basket's distinct subcategories only (bounded by the number of
-    subcategories), never between its lines, so a bulk buyer's basket of
-    thousands of lines costs no more than a small one.
+    (A, B) is n_A x n_B and of (A, A) is n_A(n_A - 1)/2. A basket then holds
+    one count per subcategory, and its pairs are formed inside its row, so a
+    bulk buyer's basket of thousands of lines costs no more than a small one.
     """
-    win = last_years(lines, years_back)
     # Sort key putting null first, then subcategories in byte order.
     key = F.when(F.col("subcategory").isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), F.col("subcategory")))
-    counts = win.groupBy("customer_id", "order_date", key.alias("k")).agg(
-        F.first("subcategory").alias("sub"), F.count(F.lit(1)).alias("n"))
-    same = counts.where(F.col("n") > 1).groupBy("k").agg(
-        F.first("sub").alias("subcategory_a"), F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("c")).select(
-        "k", F.col("k").alias("k2"), "subcategory_a", F.col("subcategory_a").alias("subcategory_b"), "c")
-    a, b = counts.alias("a"), counts.alias("b")
-    cross = a.join(b, (F.col("a.customer_id") == F.col("b.customer_id")) & (F.col("a.order_date") == F.col("b.order_date"))
-                   & (F.col("a.k") < F.col("b.k")))
-    cross = cross.groupBy(F.col("a.k").alias("k"), F.col("b.k").alias("k2")).agg(
-        F.first("a.sub").alias("subcategory_a"), F.first("b.sub").alias("subcategory_b"),
-        F.sum(F.col("a.n") * F.col("b.n")).alias("c"))
-    pairs = same.unionByName(cross).select("k", "k2", "subcategory_a", "subcategory_b",
-                                           F.col("c").cast("bigint").alias("pair_count"))
-    return top_k(pairs, k, [F.col("pair_count").desc(), F.col("k").asc(), F.col("k2").asc()]).select(
-        F.col("rank").cast("int"), "subcategory_a", "subcategory_b", "pair_count")
+    baskets = last_years(lines, years_back).groupBy("customer_id", "order_date", key.alias("k")).agg(
+        F.count(F.lit(1)).alias("n")).groupBy("customer_id", "order_date").agg(
+        F.collect_list(F.struct("k", "n")).alias("subs"))
+    pairs = baskets.select("subs", F.explode("subs").alias("a")).select("a", F.explode("subs").alias("b")).where(
+        F.col("a.k") <= F.col("b.k"))
+    count = F.when(F.col("a.k") == F.col("b.k"), F.col("a.n") * (F.col("a.n") - 1) / 2).otherwise(
+        F.col("a.n") * F.col("b.n"))
+    counted = pairs.groupBy(F.col("a.k").alias("k"), F.col("b.k").alias("k2")).agg(
+        F.sum(count).cast("bigint").alias("pair_count")).where(F.col("pair_count") > 0)
+
+    def name(c: str) -> Column:
+        return F.when(F.col(c) != "0", F.substring(c, 2, 1 << 30))
+
+    return top_k(counted, k, [F.col("pair_count").desc(), F.col("k").asc(), F.col("k2").asc()]).select(
+        F.col("rank").cast("int"), name("k").alias("subcategory_a"), name("k2").alias("subcategory_b"), "pair_count")
 
 
 def upsell_spread(lines: DataFrame, k: int = 15, years_back: int = 3) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from shopscore.operators.calendar import fill_spine, period_end, period_start
 from shopscore.operators.ranking import top_k
-from shopscore.plans.retail.lines import (last_years, latest_year, lines_job as _job, month_name, pct, retail_sql,
-                                          revenue, with_totals)
+from shopscore.plans.retail.lines import (last_years, latest_year, lines_job as _job, month_name, pct, recent_years,
+                                          retail_sql, revenue, with_totals)
 
 def _all():
     return Window.partitionBy()
@@ -112,13 +112,15 @@ def top15_subcategories(lines: DataFrame, k: int = 15, share_top: int = 10, year
 
 def top5_monthly_trend(lines: DataFrame, k: int = 5, years_back: int = 5) -> DataFrame:
     """Monthly revenue of the k largest subcategories over the last six years."""
-    win = last_years(lines, years_back)
-    top = top_k(win.groupBy("subcategory").agg(revenue().alias("r")), k,
-                [F.col("r").desc(), F.col("subcategory").asc()]).select("subcategory")
-    # top holds at most k rows: a safe broadcast for the semi join.
-    kept = win.join(F.broadcast(top), "subcategory", "left_semi")
-    return kept.groupBy(F.date_format("order_date", "yyyy-MM").alias("year_month"), "subcategory").agg(
-        revenue().alias("revenue"))
+    per = recent_years(lines.groupBy("order_year", F.date_format("order_date", "yyyy-MM").alias("year_month"),
+                                     "subcategory").agg(revenue().alias("revenue")), years_back)
+    per = per.groupBy("year_month", "subcategory").agg(F.sum("revenue").alias("revenue"))
+    # Months times subcategories: few enough rows to rank in one window.
+    total = F.sum("revenue").over(Window.partitionBy("subcategory"))
+    ranked = per.withColumn("_total", total).withColumn("_k", F.dense_rank().over(
+        Window.orderBy(F.col("_total").desc(), F.col("subcategory"))))
+    return ranked.where((F.col("_k") <= k) & F.col("subcategory").isNotNull()).select(
+        "year_month", "subcategory", "revenue")
 
 
 def geo_rollup(lines: DataFrame, years_back: int = 5) -> DataFrame:

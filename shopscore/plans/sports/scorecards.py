@@ -306,24 +306,14 @@ def batting_partners(scorecards: DataFrame, min_partnerships: int = 2) -> DataFr
 
 
 def performance_trend(scorecards: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each batsman's innings in order, with runs change from the previous innings.
-
-    Innings are numbered with a distributed sort over (player, start, match,
-    innings) rather than a window per player, so a player with a very long
-    career does not land in one task; the previous innings is the row one
-    rank earlier, found with an equi-join on the rank.
-    """
-    b = _dated_batting(scorecards, feed).select(
-        "player_id", "match_id", "innings_id", F.to_date("start_time").alias("match_date"), "start_time",
-        "runs", "balls", text_number(F.col("strkrate")).alias("strike_rate"))
-    ranked = global_rank(b, [F.col("player_id"), F.col("start_time"), F.col("match_id"), F.col("innings_id")], "_g")
-    first = ranked.groupBy("player_id").agg(F.min("_g").alias("_first"))
-    ranked = ranked.join(first, "player_id").withColumn("innings_no", (F.col("_g") - F.col("_first") + 1).cast("int"))
-    prev = ranked.select((F.col("_g") + 1).alias("_g"), F.col("player_id").alias("_pp"), F.col("runs").alias("_pr"))
-    j = ranked.join(prev, "_g", "left")
-    prev_runs = F.when(F.col("_pp") == F.col("player_id"), F.col("_pr"))
-    return j.select("player_id", "innings_no", "match_id", "innings_id", "match_date", "runs", "balls",
-                    "strike_rate", prev_runs.alias("prev_runs"), (F.col("runs") - prev_runs).alias("runs_change"))
+    """Each batsman's innings in order, with runs change from the previous innings (a career fits one task)."""
+    career = Window.partitionBy("player_id").orderBy("start_time", "match_id", "innings_id")
+    previous = F.lag("runs").over(career)
+    return _dated_batting(scorecards, feed).select(
+        "player_id", F.row_number().over(career).alias("innings_no"), "match_id", "innings_id",
+        F.to_date("start_time").alias("match_date"), "runs", "balls",
+        text_number(F.col("strkrate")).alias("strike_rate"), previous.alias("prev_runs"),
+        (F.col("runs") - previous).alias("runs_change"))
 
 
 def quarterly_average(scorecards: DataFrame, feed: DataFrame) -> DataFrame:

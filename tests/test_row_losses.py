@@ -10,7 +10,7 @@ from shopscore.plans.sports.careers import career_stats_wide
 from shopscore.plans.sports.squads import squad_players
 from shopscore.sources.tables import SCHEMAS
 from shopscore.streaming.matches import store_new_polls
-from shopscore.streaming.orders import OrderStreamStore
+from shopscore.streaming.orders import OrderStreamStore, settled_from_log
 
 
 def _orders(spark, first_day, days):
@@ -71,3 +71,18 @@ def test_repeated_null_keys_are_reported_once(spark):
 def test_payment_mix_without_any_method(spark, sf0001):
     lines = spark.read.parquet(sf0001 + "/retail_txn.parquet").withColumn("payment_method", F.lit(None).cast("string"))
     assert payment_mix(lines).count() == 1
+
+
+def test_days_older_than_the_bound_lose_no_line_to_a_new_version(spark, scratch):
+    """The re-sent line moves to a new date only while its old day is still open."""
+    day = dt.date(2024, 1, 1)
+    rows = [("a", 0, 1), ("b", 0, 2), ("b", 3, 3), ("c", 9, 4), ("a", 9, 5)]
+    batch = spark.createDataFrame(
+        [(t, day + dt.timedelta(d), 1.0, "1", None, dt.datetime(2024, 2, at)) for t, d, at in rows],
+        "transaction_id string, order_date date, final_amount_inr double, delivery_days string, return_status string, "
+        "ingested_at timestamp")
+    store = OrderStreamStore(scratch + "/s", late_days=5)
+    store.process(batch.where("transaction_id != 'a' or day(ingested_at) = 1"), 0)
+    store.process(batch.where("transaction_id = 'a' and day(ingested_at) = 5"), 1)
+    settled = settled_from_log(store.log(spark), 5)
+    assert {(r[0], (r[1] - day).days) for r in settled.collect()} == {("a", 0), ("b", 3), ("c", 9)}
