@@ -82,7 +82,10 @@ def greedy_tiles(doc_at: np.ndarray, item_at: np.ndarray, phrase_words: int) ->
 
 
 def _phrases(text: Column, phrase_words: int, possible: np.ndarray | None = None) -> Column:
-    """Array of (place, hash) of the phrases in a text, and its number of words; only possible ones if given."""
+    """Array of (place, hash) of the phrases in a text, and its number of words; only possible ones if given.
+
+    Letters are compared in upper case, as some differ in lower case only (``ß`` and ``ss``).
+    """
 
     @F.arrow_udf("struct<words:int,phrases:array<struct<at:int,hash:long>>>")
     def find(texts: pa.Array) -> pa.Array:
@@ -101,7 +104,7 @@ def _phrases(text: Column, phrase_words: int, possible: np.ndarray | None = None
                                            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
                                           ["words", "phrases"])
 
-    return find(text.cast("binary"))
+    return find(F.upper(text).cast("binary"))
 
 
 def _possible(phrases: DataFrame) -> np.ndarray:

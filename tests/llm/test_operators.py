@@ -112,6 +112,13 @@ def test_leaks_are_found_whatever_their_order(spark, docs):
     assert decontaminate.drop_leaks(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_leaks_are_found_in_capitals_with_accents(spark):
+    text = "Où l'été s'achève, la forêt próxima größer wird und Straße für Straße leiser ΟΔΟΣ"
+    copies = spark.createDataFrame([(1, text.upper()), (2, text.lower()), (3, text)], "doc_id long, text string")
+    found = decontaminate.find_leaks(copies, spark.createDataFrame([(1, text)], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["cover"]) for r in found} == {(1, 1.0), (2, 1.0), (3, 1.0)}
+
+
 def test_conversations_are_read_back_exactly(spark):
     # Made-up turns that imitate control strings and escapes.
     texts = ["<|end|>\n", r"<\|text|> <\\|", "<", "|turn|>", None, "", "<|next|><|", "é\\"]
