@@ -26,10 +26,13 @@ FAN_IN = 16
 
 
 def _blocks(vectors: DataFrame, count: int, block: str) -> DataFrame:
-    """One row per block: sorted ids and the matrix of their vectors, row by row."""
+    """One row per block: sorted ids and the matrix of their vectors, row by row.
+
+    Rows that share an id are sorted by their vectors' hash, so a row's place in its block is always the same.
+    """
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("vec_id", kind="stable")
+        rows = rows.sort_values(["vec_id", "digest"], kind="stable")
         width = max(map(len, rows["units"]))
         matrix = np.zeros((len(rows), width))
         for i, units in enumerate(rows["units"]):
@@ -37,7 +40,8 @@ def _blocks(vectors: DataFrame, count: int, block: str) -> DataFrame:
         return pd.DataFrame({block: [rows[block].iloc[0]], f"{block}_ids": [rows["vec_id"].to_numpy()],
                              f"{block}_width": [width], f"{block}_matrix": [matrix.tobytes()]})
 
-    dealt = vectors.withColumn(block, F.pmod(F.xxhash64("vec_id", "units"), F.lit(count)).cast("int"))
+    dealt = vectors.withColumn("digest", F.xxhash64("vec_id", "units")).withColumn(
+        block, F.pmod("digest", F.lit(count)).cast("int"))
     return dealt.groupBy(block).applyInPandas(
         gather, f"{block} int, {block}_ids array<long>, {block}_width int, {block}_matrix binary")
 
@@ -89,7 +93,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: in
     components, take no part. Where lengths differ, missing components count as
     zero. Returns ``query_id``, ``rank``, ``vec_id``, ``score``: fewer rows per
     query if there are fewer candidates, none for an empty table. Rows that
-    share an id are candidates each, but not for one another.
+    share an id are candidates each, but not for one another; as queries, each
+    has a list of its own.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     units = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
@@ -114,18 +119,20 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: in
                 for at in range(0, len(q), 256):
                     rows += best_of_tile(tile_scores(q[at:at + 256], c), query_ids[at:at + 256], ids, k)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[0] for r in rows], pa.int64()), pa.array([tile["c"]] * len(rows), pa.int32()),
+                    [pa.array([r[0] for r in rows], pa.int64()), pa.array([tile["q"]] * len(rows), pa.int32()),
+                     pa.array(range(len(rows)), pa.int32()), pa.array([tile["c"]] * len(rows), pa.int32()),
                      pa.array([r[1] for r in rows], pa.list_(pa.int64())),
-                     pa.array([r[2] for r in rows], pa.list_(pa.int64()))], ["query_id", "c", "scores", "ids"])
+                     pa.array([r[2] for r in rows], pa.list_(pa.int64()))], ["query_id", "q", "place", "c", "scores", "ids"])
 
-    partial = tiles.mapInArrow(multiply, "query_id long, c int, scores array<long>, ids array<long>").select(
-        "query_id", "c", F.transform(F.arrays_zip("scores", "ids"), lambda x: F.struct(
+    partial = tiles.mapInArrow(
+        multiply, "query_id long, q int, place int, c int, scores array<long>, ids array<long>").select(
+        "query_id", "q", "place", "c", F.transform(F.arrays_zip("scores", "ids"), lambda x: F.struct(
             (-x["scores"]).alias("minus"), x["ids"].alias("vec_id"))).alias("best"))
     lists = cut_lineage(partial)
     while candidate_blocks > 1:
         candidate_blocks = math.ceil(candidate_blocks / FAN_IN)
-        lists = lists.withColumn("c", F.floor(F.col("c") / FAN_IN).cast("int")).groupBy("query_id", "c").agg(
-            _best(F.col("best"), k).alias("best"))
+        lists = lists.withColumn("c", F.floor(F.col("c") / FAN_IN).cast("int")).groupBy(
+            "query_id", "q", "place", "c").agg(_best(F.col("best"), k).alias("best"))
     return lists.select("query_id", F.posexplode(F.array_sort("best"))).select(
         "query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (-F.col("col.minus")).alias("score"))
 

@@ -102,6 +102,16 @@ def test_nearest_vectors_equal_all_products(spark):
     assert exact_topk.nearest_vectors(frame.where("vec_id < 0"), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("candidate_rows", [8, 1000])
+def test_repeated_queries_each_have_a_full_list(spark, candidate_rows):
+    rows = [(i, [i / 64, 1.0]) for i in range(40)] + [(0, [0.0, 1.0]), (0, [-1.0, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = exact_topk.nearest_vectors(frame, F.col("vec_id") == 0, k=5, query_rows=2, candidate_rows=candidate_rows)
+    same = [(rank, i, 4096) for rank, i in enumerate(range(1, 6), 1)]
+    other = [(rank, i, -64 * i) for rank, i in enumerate(range(1, 6), 1)]
+    assert sorted(tuple(r)[1:] for r in found.collect()) == sorted(same * 2 + other)
+
+
 def test_leaks_are_found_whatever_their_order(spark, docs):
     item = [f"item{i}" for i in range(24)]
     planted = spark.createDataFrame([(100, "Intro. " + " ".join(item[12:]) + " and, " + " ".join(item[:12]).upper(), "en", "s", 9)],
