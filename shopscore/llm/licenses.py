@@ -1,7 +1,7 @@
 """Licences of files, from notices in them or from the nearest directory above.
 
-Every line of a file is compared with the known notices by the cosine of their
-TF-IDF vectors. A file without a notice of its own inherits the licence of the
+Passages of a file about as long as a known notice are compared with it by the
+cosine of their TF-IDF vectors. A file without a notice of its own inherits the licence of the
 closest directory that has a licence file, found by joining paths.
 """
 
@@ -9,10 +9,15 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from shopscore.session import cut_lineage
 
@@ -32,61 +37,126 @@ TERM = re.compile(r"[a-z0-9]+(?:[.][0-9]+)*")
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 
 
-def terms(line: str) -> dict[str, int]:
-    """Terms of a line and how often each occurs."""
-    counts: dict[str, int] = {}
-    for term in TERM.findall(line.lower()):
-        counts[term] = counts.get(term, 0) + 1
-    return counts
+#: Terms in at least one of so many files are weighed during the scan; rarer ones are joined afterwards.
+COMMON_SHARE = 1000
+COUNTED_AT_ONCE = 500_000
+BEST = "struct<similarity:double,place:int,license:string>"
+OPEN = "array<struct<place:int,license:string,dot:double,square:double,rare:array<struct<term:string,times:int>>>>"
+
+
+def _weight(files_with: float, files: int) -> float:
+    return math.log((1 + files) / (1 + files_with)) + 0.05
 
 
 class NoticeMatcher:
-    """Best notice for a text by TF-IDF cosine, line by line.
+    """Closest notice for a text by TF-IDF cosine with its passages.
 
-    ``files_with`` says how many of ``files`` files hold each notice term. A
-    term that no notice has weighs like one that occurs in a single file.
+    A passage is a window as long as the notice, across line ends, or a shorter
+    line. ``files_with`` says how many of ``files`` files hold a term, for all
+    notice terms and all terms in at least one of ``COMMON_SHARE`` files. The
+    weight of any other term lies between two bounds, and so does the cosine.
     """
 
     def __init__(self, files_with: dict[str, int], files: int, min_similarity: float) -> None:
-        self.rare = math.log(1 + files)
-        vectors = [terms(notice) for _, notice in NOTICES]
-        self.weight = {t: math.log((1 + files) / (1 + files_with.get(t, 0))) + 0.05 for v in vectors for t in v}
+        vectors = [Counter(TERM.findall(notice.lower())) for _, notice in NOTICES]
+        self.weight = {t: _weight(files_with.get(t, 0), files) for t in {*files_with, *(t for v in vectors for t in v)}}
+        self.rare_weights = _weight(files / COMMON_SHARE, files), _weight(0, files)
         self.min_similarity = min_similarity
-        self.notices, needed = [], set()
-        for (name, _), vector in zip(NOTICES, vectors, strict=True):
+        self.notices = []
+        for vector in vectors:
             scaled = {t: n * self.weight[t] for t, n in vector.items()}
             norm = math.sqrt(sum(x * x for x in scaled.values()))
-            scaled = {t: x / norm for t, x in scaled.items()}
-            self.notices.append((name, scaled))
-            # A line with only the lightest terms can't reach the least similarity; one of the others must occur.
-            light = 0.0
-            for term, x in sorted(scaled.items(), key=lambda item: item[1]):
-                light += x * x
-                if light >= min_similarity ** 2:
-                    needed.add(term)
-        self.anchor = re.compile("|".join(map(re.escape, sorted(needed, key=len, reverse=True))), re.IGNORECASE)
-
-    def best(self, text: str | None) -> tuple[str | None, float]:
-        """Licence and similarity of the closest notice in a text; ties go to the notice listed first."""
-        found: tuple[str | None, float] = (None, 0.0)
-        for line in (text or "").split("\n"):
-            if not self.anchor.search(line):
-                continue
-            own = {t: n * self.weight.get(t, self.rare) for t, n in terms(line).items()}
-            norm = math.sqrt(sum(x * x for x in own.values()))
-            for name, notice in self.notices:
-                similarity = sum(x * own[t] for t, x in notice.items() if t in own) / norm if norm else 0.0
-                if similarity >= self.min_similarity and similarity > found[1] + 1e-9:
-                    found = name, similarity
-        return found
-
-
-def _files_with_terms(files: DataFrame) -> tuple[dict[str, int], int]:
-    """How many files hold each notice term, counted over all files."""
-    known = sorted({t for _, notice in NOTICES for t in terms(notice)})
-    words = F.split(F.lower("text"), r"[^a-z0-9.]+|[.](?![0-9])")
-    held = files.select(F.explode(F.array_intersect(words, F.array(*map(F.lit, known)))).alias("term"))
-    return {r["term"]: r["count"] for r in held.groupBy("term").count().collect()}, files.count()
+            self.notices.append((vector.total(), {t: x / norm for t, x in scaled.items()}))
+
+    def _passages(self, lines: list[list[str]], words: list[str], size: int, notice: dict[str, float]) -> set[tuple]:
+        """Passages with enough of a notice's terms to reach the least similarity."""
+        size = min(size, len(words))
+        held = np.cumsum([0.0] + [notice.get(t, 0.0) ** 2 for t in words])
+        starts = np.flatnonzero(held[size:] - held[:-size] >= self.min_similarity ** 2 - 1e-9)
+        return {tuple(words[at:at + size]) for at in starts} | {
+            tuple(line) for line in lines
+            if len(line) < size and sum(notice.get(t, 0.0) ** 2 for t in line) >= self.min_similarity ** 2 - 1e-9}
+
+    def closest(self, text: str | None) -> tuple[dict | None, list[dict]]:
+        """Closest notice among passages without rare terms, and the other passages that may be closer."""
+        text = (text or "").lower()
+        own = set(TERM.findall(text))
+        near = [i for i, (_, notice) in enumerate(self.notices)
+                if sum([x * x for t, x in notice.items() if t in own]) >= self.min_similarity ** 2 - 1e-9]
+        if not near:
+            return None, []
+        lines = [TERM.findall(line) for line in text.split("\n")]
+        words = [t for line in lines for t in line]
+        least, found = self.min_similarity, []
+        for i in near:
+            size, notice = self.notices[i]
+            for passage in self._passages(lines, words, size, notice):
+                counts = Counter(passage)
+                known = {t: n * self.weight[t] for t, n in counts.items() if t in self.weight}
+                rare = [{"term": t, "times": n} for t, n in counts.items() if t not in self.weight]
+                dot, square = sum(x * notice.get(t, 0.0) for t, x in known.items()), sum(x * x for x in known.values())
+                most, sure = (dot / math.sqrt(square + sum((r["times"] * w) ** 2 for r in rare)) for w in self.rare_weights)
+                least = max(least, sure)
+                found.append((most, {"place": -i, "license": NOTICES[i][0], "dot": dot, "square": square, "rare": rare}))
+        found = [f for f in found if f[0] >= least - 1e-9]
+        settled = [{"similarity": round(most, 9), "place": f["place"], "license": f["license"]}
+                   for most, f in found if not f["rare"]]
+        return (max(settled, key=lambda f: (f["similarity"], f["place"]), default=None),
+                [f for _, f in found if f["rare"]])
+
+
+def _count_terms(files: DataFrame) -> DataFrame:
+    """How many files hold each term (``term``, ``files_with``); the null term counts all files."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: Counter = Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                held.update({None, *TERM.findall((text or "").lower())})
+                if len(held) > COUNTED_AT_ONCE:
+                    yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())],
+                                                     ["term", "n"])
+                    held.clear()
+        yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())],
+                                         ["term", "n"])
+
+    return files.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(
+        F.sum("n").alias("files_with"))
+
+
+def _closest_notices(files: DataFrame, kept: list[Column | str], min_similarity: float) -> DataFrame:
+    """``kept`` columns of ``files`` and ``_own``, the closest notice in the text or null.
+
+    Passages with rare terms are few; their terms' counts are joined to them.
+    """
+    counts = cut_lineage(_count_terms(files))
+    total = (counts.where("term is null").first() or {"files_with": 0})["files_with"]
+    known = sorted({t for _, notice in NOTICES for t in TERM.findall(notice.lower())})
+    common = F.col("term").isin(known) | (F.col("files_with") * COMMON_SHARE >= total)
+    matcher = NoticeMatcher({r["term"]: r["files_with"] for r in counts.where("term is not null").where(common).collect()},
+                            total, min_similarity)
+
+    kind = StructType.fromDDL(f"best {BEST}, open {OPEN}")
+    arrow_kind = to_arrow_type(kind)
+
+    @F.arrow_udf(kind)
+    def match(texts: pa.Array) -> pa.Array:
+        found = [matcher.closest(t) for t in texts.to_pylist()]
+        return pa.array([{"best": best, "open": passages} for best, passages in found], arrow_kind)
+
+    scanned = cut_lineage(files.select(*kept, F.monotonically_increasing_id().alias("_row"), match("text").alias("_found")))
+    weight = F.log((1 + F.lit(total)) / (1 + F.col("files_with"))) + 0.05
+    similarity = F.round(F.col("dot") / F.sqrt(F.col("square") + F.col("rare_square")), 9)
+    joined = (scanned.select("_row", F.posexplode("_found.open").alias("_passage", "_open"))
+              .select("_row", "_passage", "_open.*").withColumn("rare", F.explode("rare"))
+              .select("*", "rare.term", "rare.times").join(counts, "term")
+              .groupBy("_row", "_passage", "place", "license", "dot", "square")
+              .agg(F.sum(F.pow(F.col("times") * weight, F.lit(2))).alias("rare_square"))
+              .select("_row", F.struct(similarity.alias("similarity"), "place", "license").alias("_joined"))
+              .where(F.col("_joined.similarity") >= min_similarity)
+              .groupBy("_row").agg(F.max("_joined").alias("_joined")))
+    return cut_lineage(scanned.join(joined, "_row", "left").withColumn(
+        "_own", F.greatest("_found.best", "_joined")).drop("_row", "_found", "_joined"))
 
 
 def _directory(path: Column) -> Column:
@@ -105,17 +175,8 @@ def scan_licenses(files: DataFrame, min_similarity: float = 0.6) -> DataFrame:
     Inheritance is worked out once per directory, so a directory with many
     files does not weigh on the join of its ancestors.
     """
-    counts, total = _files_with_terms(files)
-    matcher = NoticeMatcher(counts, total, min_similarity)
-
-    @F.arrow_udf("struct<license:string,similarity:double>")
-    def match(texts: pa.Array) -> pa.Array:
-        found = [matcher.best(t) for t in texts.to_pylist()]
-        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
-                                           pa.array([f[1] for f in found], pa.float64())], ["license", "similarity"])
-
     kept = [c for c in files.columns if c not in ("text", "license", "similarity", "inherited_from")]
-    own = cut_lineage(files.select(*kept, match("text").alias("_own"), _directory(F.col("path")).alias("_dir")))
+    own = _closest_notices(files, [*kept, _directory(F.col("path")).alias("_dir")], min_similarity)
     granted = own.where(F.col("path").rlike(LICENCE_FILE) & F.col("_own.license").isNotNull()).groupBy(
         F.col("_dir").alias("_from")).agg(F.min(F.struct(
             (-F.col("_own.similarity")).alias("minus"), F.col("_own.license").alias("license"))).alias("grant"))

@@ -152,6 +152,26 @@ def test_licences_come_from_notices_or_the_nearest_folder(spark):
                      None: (None, None)}
 
 
+@pytest.mark.parametrize("common_share", [1, 1000])
+def test_notices_are_found_within_longer_lines(spark, monkeypatch, common_share):
+    monkeypatch.setattr(licenses, "COMMON_SHARE", common_share)
+    # Made-up files around the usual wording of notices.
+    files = {
+        "apache": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+                  "compliance with the License. You may obtain a copy of the License at the address below.",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+               "associated documentation files, to deal in the Software without restriction, including the rights to use",
+        "short": "Copyright (c) 2020 Ann Example. Released under the MIT License. See the LICENSE file for details.",
+        "broken": "# This work is licensed under the GNU\n# General Public License,\n# version 3. Enjoy",
+        "swapped": "Released zealously under MIT License",
+        "none": "The people released the birds under the bridge, free of charge",
+    }
+    rows = [*files.items(), *((f"x{i}", f"ordinary words number {i} of the day") for i in range(60))]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).where("license is not null")
+    assert {r["path"]: r["license"] for r in found.collect()} == {
+        "apache": "Apache-2.0", "mit": "MIT", "short": "MIT", "broken": "GPL-3.0", "swapped": "MIT"}
+
+
 def test_audit_names_the_damaged_records(spark):
     pages = spark.createDataFrame([(i, f"u{i}", "x" * (i * 7 % 5000)) for i in range(300)] + [(None, None, None)],
                                   "page_id long, url string, html string")
