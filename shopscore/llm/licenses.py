@@ -37,6 +37,9 @@ TERM = re.compile(r"[a-z0-9]+(?:[.][0-9]+)*")
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 
 
+#: Result of a file that reserves all rights and has no other notice.
+RESERVED = "All-Rights-Reserved"
+RESERVED_WORDS = ("all", "rights", "reserved")
 #: Terms in at least one of so many files are weighed during the scan; rarer ones are joined afterwards.
 COMMON_SHARE = 1000
 COUNTED_AT_ONCE = 500_000
@@ -48,6 +51,12 @@ def _weight(files_with: float, files: int) -> float:
     return math.log((1 + files) / (1 + files_with)) + 0.05
 
 
+def reserves_rights(text: str | None) -> bool:
+    """Whether a text says that all rights are reserved, across line ends too."""
+    text = (text or "").lower()
+    return RESERVED_WORDS[-1] in text and f" {' '.join(RESERVED_WORDS)} " in f" {' '.join(TERM.findall(text))} "
+
+
 class NoticeMatcher:
     """Closest notice for a text by TF-IDF cosine with its passages.
 
@@ -127,6 +136,7 @@ def _count_terms(files: DataFrame) -> DataFrame:
 def _closest_notices(files: DataFrame, kept: list[Column | str], min_similarity: float) -> DataFrame:
     """``kept`` columns of ``files`` and ``_own``, the closest notice in the text or null.
 
+    Reserved rights count where no notice is found: most notices that grant some stand below such a line.
     Passages with rare terms are few; their terms' counts are joined to them.
     """
     counts = cut_lineage(_count_terms(files))
@@ -136,13 +146,13 @@ def _closest_notices(files: DataFrame, kept: list[Column | str], min_similarity:
     matcher = NoticeMatcher({r["term"]: r["files_with"] for r in counts.where("term is not null").where(common).collect()},
                             total, min_similarity)
 
-    kind = StructType.fromDDL(f"best {BEST}, open {OPEN}")
+    kind = StructType.fromDDL(f"best {BEST}, open {OPEN}, reserved boolean")
     arrow_kind = to_arrow_type(kind)
 
     @F.arrow_udf(kind)
     def match(texts: pa.Array) -> pa.Array:
-        found = [matcher.closest(t) for t in texts.to_pylist()]
-        return pa.array([{"best": best, "open": passages} for best, passages in found], arrow_kind)
+        found = [(*matcher.closest(t), reserves_rights(t)) for t in texts.to_pylist()]
+        return pa.array([dict(zip(kind.names, f, strict=True)) for f in found], arrow_kind)
 
     scanned = cut_lineage(files.select(*kept, F.monotonically_increasing_id().alias("_row"), match("text").alias("_found")))
     weight = F.log((1 + F.lit(total)) / (1 + F.col("files_with"))) + 0.05
@@ -155,8 +165,10 @@ def _closest_notices(files: DataFrame, kept: list[Column | str], min_similarity:
               .select("_row", F.struct(similarity.alias("similarity"), "place", "license").alias("_joined"))
               .where(F.col("_joined.similarity") >= min_similarity)
               .groupBy("_row").agg(F.max("_joined").alias("_joined")))
+    reserved = F.when(F.col("_found.reserved"), F.struct(
+        F.lit(1.0).alias("similarity"), F.lit(-len(NOTICES)).alias("place"), F.lit(RESERVED).alias("license")))
     return cut_lineage(scanned.join(joined, "_row", "left").withColumn(
-        "_own", F.greatest("_found.best", "_joined")).drop("_row", "_found", "_joined"))
+        "_own", F.coalesce(F.greatest("_found.best", "_joined"), reserved)).drop("_row", "_found", "_joined"))
 
 
 def _directory(path: Column) -> Column:
@@ -170,7 +182,7 @@ def scan_licenses(files: DataFrame, min_similarity: float = 0.6) -> DataFrame:
     ``inherited_from``, the directory whose licence file decided, or null if
     the file has a notice itself. Files without any have a null ``license``.
     Where a directory has several licence files, the closest notice counts,
-    then the first by name. Null paths inherit nothing.
+    then the first by name; reserved rights count last. Null paths inherit nothing.
 
     Inheritance is worked out once per directory, so a directory with many
     files does not weigh on the join of its ancestors.
@@ -179,7 +191,7 @@ def scan_licenses(files: DataFrame, min_similarity: float = 0.6) -> DataFrame:
     own = _closest_notices(files, [*kept, _directory(F.col("path")).alias("_dir")], min_similarity)
     granted = own.where(F.col("path").rlike(LICENCE_FILE) & F.col("_own.license").isNotNull()).groupBy(
         F.col("_dir").alias("_from")).agg(F.min(F.struct(
-            (-F.col("_own.similarity")).alias("minus"), F.col("_own.license").alias("license"))).alias("grant"))
+            (F.col("_own.license") == RESERVED).alias("reserved"), (-F.col("_own.similarity")).alias("minus"), F.col("_own.license").alias("license"))).alias("grant"))
     parts = F.split("_dir", "/")
     above = own.select("_dir").where("_dir is not null").distinct().select("_dir", F.explode(F.concat(
         F.array(F.lit("")), F.transform(F.sequence(F.lit(1), F.size(parts)),

@@ -172,6 +172,17 @@ def test_notices_are_found_within_longer_lines(spark, monkeypatch, common_share)
         "apache": "Apache-2.0", "mit": "MIT", "short": "MIT", "broken": "GPL-3.0", "swapped": "MIT"}
 
 
+def test_reserved_rights_are_a_result_of_their_own(spark):
+    # Made-up files.
+    files = [("a/LICENSE", "Released under the MIT License."), ("a/own.txt", "Copyright 2020 Ann Example. All rights\n# reserved."),
+             ("a/plain.txt", "it is reserved for all"), ("a/NOTICE", "All rights reserved."),
+             ("b/both.txt", "All rights reserved. It was later released under an MIT License")]
+    found = {r["path"]: (r["license"], r["inherited_from"]) for r in licenses.scan_licenses(
+        spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {"a/LICENSE": ("MIT", None), "a/own.txt": ("All-Rights-Reserved", None), "a/plain.txt": ("MIT", "a"),
+                     "a/NOTICE": ("All-Rights-Reserved", None), "b/both.txt": ("MIT", None)}
+
+
 def test_audit_names_the_damaged_records(spark):
     pages = spark.createDataFrame([(i, f"u{i}", "x" * (i * 7 % 5000)) for i in range(300)] + [(None, None, None)],
                                   "page_id long, url string, html string")
