@@ -9,8 +9,6 @@ shard's own blocks repeats all of its documents first.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -95,12 +93,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), s
     result. Equal rows are laid out side by side, so reruns agree. A source's
     taken words differ from its target by less than a few blocks per shard.
 
-    The texts are read once: later steps work on a checkpoint of the sizes. A
-    large source is spread over as many shards as its rows need.
+    The texts are read once: later steps work on a checkpoint of the sizes. Each
+    source is spread over as many shards as its own rows need, so a small one
+    fills its blocks however large the others are.
     """
     sized = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    shards = max(1, math.ceil(sized.count() / rows_per_shard))
-    rows = sized.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards)))
+    shards = sized.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / rows_per_shard).alias("shards"))
+    rows = _attach(sized, F.broadcast(shards), ["source"]).withColumn(
+        "shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), "shards")).drop("shards")
     shard_sizes = cut_lineage(rows.groupBy("source", "shard").agg(F.sum("size").alias("words")))
     targets = source_targets(shard_sizes.groupBy("source").agg(F.sum("words").alias("source_size")),
                              weights, share, most_repeats)

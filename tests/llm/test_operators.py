@@ -45,6 +45,15 @@ def test_mix_comes_near_its_targets(spark, docs):
     assert mixing.mix_sources(_empty(spark)).count() == 0
 
 
+def test_small_sources_meet_their_targets_beside_large_ones(spark):
+    rows = spark.range(20040).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") < 40, "small").otherwise("large").alias("source"),
+        F.when(F.col("id") < 40, F.repeat(F.lit("word "), F.lit(10))).otherwise("some more words").alias("text"))
+    small = mixing.mix_sources(rows, rows_per_shard=40).where("source = 'small'").agg(
+        F.sum("taken").alias("taken"), F.max("target").alias("target")).first()
+    assert small["target"] == 800 and abs(small["taken"] - small["target"]) <= 48
+
+
 def test_shards_differ_by_one_row(spark, docs):
     rows = ring_shards.shard_documents(docs, cells=64, virtual_nodes=8).collect()
     slots = {}
