@@ -17,9 +17,10 @@ import json
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +29,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopscore.llm.text import pieces
 from shopscore.session import checkpoint_root
 from shopscore.sources.tables import read_table
 
 BLOCKS = ("part int, block int, first long, doc_ids array<long>, lengths array<int>, width int, packed binary")
 #: Latin letters whose lower case is one letter, then ASCII marks other than the apostrophe.
 PLAIN_WORD = r"^(?P<stem>[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}]+)(?P<tail>[!-&(-/:-@\[-`{-~]*)$"
-#: Words kept per worker process.
+#: Words kept per worker process, and bytes of text tokenized at once.
 KNOWN_WORDS = 1 << 19
+PIECE_BYTES = 1 << 22
+#: What a tokenizer must do to text before its model for the ids of a text to be those of its words.
+NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -62,9 +68,10 @@ class WordTokenizer:
     """Token ids of whole texts, each distinct word tokenized once.
 
     Made for byte-level BPE that drops white space and lower-cases: a text's
-    ids are those of its words one after the other. Words come back often, so their ids are kept, up to a
-    fixed number of words. Marks behind a plain word are always tokens of
-    their own, so the word is looked up without them.
+    ids are those of its words one after the other. Words come back often, so
+    their ids are kept in one row; a full store forgets the words that did not
+    come back. Marks behind a plain word are always tokens of their own, so
+    the word is looked up without them.
     """
 
     def __init__(self, definition: str) -> None:
@@ -73,54 +80,104 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.words: dict[str, list[int]] = {}
-        self.stems: dict[str, list[int]] = {}
-        self.rests: dict[str, list[int]] = {}
-
-    def _stem(self, stem: str) -> list[int]:
-        """Ids of a word of plain letters in lower case, straight from the tokenizer's model."""
-        if stem not in self.stems:
+        self._keep({})
+
+    def _keep(self, words: dict[str, list[int]]) -> None:
+        """Start the store anew with ``words`` and their ids."""
+        self.places = {word: i for i, word in enumerate(words)}
+        self.ids = array("I", chain.from_iterable(words.values()))
+        self.ends = array("q", [0, *accumulate(map(len, words.values()))])
+        self.again = np.zeros(2 * KNOWN_WORDS, bool)
+
+    def _forget(self) -> None:
+        """Drop the words that occurred in one slice only."""
+        self._keep({word: self._known(i) for word, i in self.places.items() if self.again[i]})
+
+    def _known(self, place: int) -> array:
+        return self.ids[self.ends[place]:self.ends[place + 1]]
+
+    def _learn(self, word: str, ids: Iterable[int]) -> int:
+        self.places[word] = place = len(self.places)
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
+        return place
+
+    def _plain(self, stem: str) -> int:
+        """Place of a word of plain letters in lower case, whose ids come straight from the tokenizer's model."""
+        place = self.places.get(stem)
+        if place is None:
             text = stem if stem.isascii() else self.bytes.pre_tokenize_str(stem)[0][0]
-            self.stems[stem] = [t.id for t in self.tokenizer.model.tokenize(text)]
-        return self.stems[stem]
-
-    def _rest(self, text: str) -> list[int]:
-        if text not in self.rests:
-            self.rests[text] = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return self.rests[text]
-
-    def _word_ids(self, words: list[str]) -> list[list[int]]:
-        for cache in (self.words, self.stems, self.rests):
-            if len(cache) > KNOWN_WORDS:
-                cache.clear()
-        new = [w for w in words if w not in self.words]
+            place = self._learn(stem, [t.id for t in self.tokenizer.model.tokenize(text)])
+        return place
+
+    def _any(self, text: str) -> int:
+        place = self.places.get(text)
+        return self._learn(text, self.tokenizer.encode(text, add_special_tokens=False).ids) if place is None else place
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Where the ids of every word are kept; new words are tokenized."""
+        if len(self.places) > KNOWN_WORDS:
+            self._forget()
+        places = np.fromiter((self.places.get(w, -1) for w in words), np.int64, len(words))
+        old = places[places >= 0]
+        self.again[old[old < len(self.again)]] = True
+        missing = np.flatnonzero(places < 0)
+        new = [words[i] for i in missing.tolist()]
         parts = pc.extract_regex(pa.array(new, pa.string()), PLAIN_WORD)
         stems, tails = pc.utf8_lower(pc.struct_field(parts, "stem")), pc.struct_field(parts, "tail")
-        for word, stem, tail in zip(new, stems.to_pylist(), tails.to_pylist(), strict=True):
-            self.words[word] = self._rest(word) if stem is None else (
-                self._stem(stem) + self._rest(tail) if tail else self._stem(stem))
-        return [self.words[w] for w in words]
+        for i, word, stem, tail in zip(missing.tolist(), new, stems.to_pylist(), tails.to_pylist(), strict=True):
+            if stem is None:
+                places[i] = self._any(word)
+            elif tail or stem != word:
+                ids = self._known(self._plain(stem))
+                places[i] = self._learn(word, ids + self._known(self._any(tail)) if tail else ids)
+            else:
+                places[i] = self._plain(stem)
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids per text, and all ids in a row. A null text counts as empty."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
         coded = words.flatten().dictionary_encode()
-        ids = self._word_ids(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        table = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
-        starts = np.cumsum(sizes) - sizes
-        word = coded.indices.to_numpy()
-        count = sizes[word]
+        place = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        table, bounds = np.array(self.ids, np.uint32), np.array(self.ends)
+        start, count = bounds[place], bounds[place + 1] - bounds[place]
         ends = np.concatenate([[0], np.cumsum(count)])
-        flat = table[np.arange(ends[-1]) + np.repeat(starts[word] - ends[:-1], count)]
-        bounds = ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
-        return np.diff(bounds), flat
+        flat = table[np.arange(ends[-1]) + np.repeat(start - ends[:-1], count)]
+        per_text = ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        return np.diff(per_text), flat
+
+
+class TextTokenizer:
+    """Token ids of whole texts by any tokenizer, each text on its own."""
+
+    def __init__(self, definition: str) -> None:
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids per text, and all ids in a row. A null text counts as empty."""
+        ids = [self.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts.to_pylist()]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        return sizes, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+
+
+def splits_into_words(definition: str) -> bool:
+    """Whether a tokenizer treats the words of a text one by one, as :class:`WordTokenizer` does."""
+    parts = json.loads(definition)
+    normalizers = (parts["normalizer"] or {}).get("normalizers", [])
+    splitters = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return (parts["model"]["type"] == "BPE" and [n["type"] for n in normalizers] == NORMALIZERS
+            and [p["type"] for p in splitters] == ["Split", "ByteLevel"]
+            and splitters[0]["pattern"] == {"Regex": SPLIT} and not splitters[1]["add_prefix_space"])
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
+def _tokenizer(definition: str) -> WordTokenizer | TextTokenizer:
     """One tokenizer per worker process, so that later tasks know the words of earlier ones."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition) if splits_into_words(definition) else TextTokenizer(definition)
 
 
 def write_packed(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_ids: int = 1 << 16) -> None:
@@ -150,12 +207,10 @@ def write_packed(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
                 "packed": pack(all_ids, width)}], schema=arrow_schema)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                some = batch.slice(at, 1024)
-                sizes, flat = tokenizer.encode(some.column("text"))
-                ends = np.cumsum(sizes)
-                for doc_id, size, end in zip(some.column("doc_id").to_pylist(), sizes.tolist(), ends.tolist(),
-                                             strict=True):
+            doc_ids = iter(batch.column("doc_id").to_pylist())
+            for some in pieces(batch.column("text"), PIECE_BYTES):
+                sizes, flat = tokenizer.encode(some)
+                for doc_id, size, end in zip(doc_ids, sizes.tolist(), np.cumsum(sizes).tolist()):
                     ids.append(doc_id)
                     lengths.append(size + 1)
                     runs += [flat[end - size:end], np.array([end_id], np.uint32)]

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopscore.llm.text import pieces
 from shopscore.sources.tables import read_table
 
 PASSAGE_WORDS = 64
@@ -150,8 +151,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_training_docs: int = 4
 
     @F.arrow_udf("struct<passages:int,features:array<double>>")
     def encode(texts: pa.Array) -> pa.Array:
-        features, passages = encode_passages(texts)
-        ends = np.concatenate([[0], np.cumsum(passages)]) * features.shape[1]
+        encoded = [encode_passages(some) for some in pieces(texts)]
+        features = np.concatenate([np.zeros((0, FEATURES)), *(f for f, _ in encoded)])
+        passages = np.concatenate([np.zeros(0, np.int64), *(p for _, p in encoded)])
+        ends = np.concatenate([[0], np.cumsum(passages)]) * FEATURES
         return pa.StructArray.from_arrays(
             [pa.array(passages, pa.int32()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), features.ravel())],
             ["passages", "features"])
@@ -171,8 +174,8 @@ def quality_score(text: Column, model: AttentionModel | None) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(*encode_passages(texts)), pa.float64()) if len(texts) else pa.array(
-            [], pa.float64())
+        scores = [model.score(*encode_passages(some)) for some in pieces(texts)]
+        return pa.array(np.concatenate([np.zeros(0), *scores]))
 
     return score(text)
 

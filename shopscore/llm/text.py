@@ -1,7 +1,12 @@
-"""Text measures shared by the corpus operators."""
+"""Text measures and helpers shared by the corpus operators."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +24,16 @@ def first_words(text: Column, words: Column) -> Column:
     pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     leading = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
     return F.rtrim(F.array_join(F.slice(pieces, F.lit(1), (words + leading).cast("int")), ""))
+
+
+def pieces(texts: pa.Array, max_bytes: int = 1 << 21) -> Iterator[pa.Array]:
+    """Consecutive slices of a batch, each with about ``max_bytes`` of text or a single longer one.
+
+    A batch may hold thousands of long texts; working on slices bounds what a
+    worker process holds beside it.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
+    for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)], strict=True):
+        if stop > start:
+            yield texts.slice(start, stop - start)

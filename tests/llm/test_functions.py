@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from shopscore.llm import decontaminate, exact_topk, packed_ids, quality, simhash
 
@@ -30,8 +31,6 @@ def test_packed_ids_are_read_back_from_any_place(width):
 
 
 def test_word_tokenizer_equals_the_whole_text():
-    from tokenizers import Tokenizer
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         own = packed_ids.WordTokenizer(file.read())
@@ -80,3 +79,25 @@ def test_attention_finds_bags_with_one_bad_passage():
 def test_passages_of_odd_texts():
     features, passages = quality.encode_passages(pa.array([None, "", "word", "a b " * 100]))
     assert passages.tolist() == [1, 1, 1, 4] and np.isfinite(features).all() and (features[:2] == 0).all()
+
+
+def test_other_tokenizers_take_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    assert not packed_ids.splits_into_words(definition)
+    texts = ["Two  words", None, "", " Über, it's\n"]
+    sizes, ids = packed_ids.TextTokenizer(definition).encode(pa.array(texts))
+    plain = [Tokenizer.from_str(definition).encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert sizes.tolist() == [len(p) for p in plain] and ids.tolist() == [i for p in plain for i in p]
+
+
+def test_forgotten_words_are_tokenized_again(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    assert packed_ids.splits_into_words(definition)
+    monkeypatch.setattr(packed_ids, "KNOWN_WORDS", 20)
+    own, plain = packed_ids.WordTokenizer(definition), Tokenizer.from_str(definition)
+    for i in range(40):
+        text = f"Always, the same. word{i} Über{i}, {'x' * i} tail"
+        sizes, ids = own.encode(pa.array([text]))
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids and sizes.tolist() == [len(ids)]
