@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopscore.llm.text import pieces
 from shopscore.session import cut_lineage
 from shopscore.sources.tables import read_table
 
@@ -26,6 +29,8 @@ SEGMENT_WORDS = 1 << 16
 #: A bitmap of fixed size says which phrases can occur in the benchmark.
 BITMAP_BITS = 1 << 24
 BUCKET_BITS = 1 << 15
+#: Letters of scripts that write words without spaces between them.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 @lru_cache(maxsize=2)
@@ -81,30 +86,72 @@ def greedy_tiles(doc_at: np.ndarray, item_at: np.ndarray, phrase_words: int) ->
                 tiles.append((a, b, n))
 
 
-def _phrases(text: Column, phrase_words: int, possible: np.ndarray | None = None) -> Column:
-    """Array of (place, hash) of the phrases in a text, and its number of words; only possible ones if given.
+def _words_apart(text: Column) -> Column:
+    """A text as bytes, in upper case, with letters of scripts that don't part words standing alone.
 
     Letters are compared in upper case, as some differ in lower case only (``ß`` and ``ss``).
     """
+    return F.regexp_replace(F.upper(text), UNSPACED, " $0 ").cast("binary")
 
-    @F.arrow_udf("struct<words:int,phrases:array<struct<at:int,hash:long>>>")
+
+def _phrases(text: Column, lengths: list[int], possible: np.ndarray | None = None) -> Column:
+    """Array of (place, length, hash) of the phrases of some lengths in a text; only possible ones if given."""
+
+    @F.arrow_udf("array<struct<at:int,length:int,hash:long>>")
     def find(texts: pa.Array) -> pa.Array:
-        words, places, hashes = [], [], []
-        for text in texts.to_pylist():
-            n, found = phrase_hashes(text, phrase_words)
-            at = np.arange(len(found)) if possible is None else np.flatnonzero(
-                possible[(found % np.uint64(BITMAP_BITS)).astype(np.int64)])
-            words.append(n)
-            places.append(at)
-            hashes.append(found[at].view(np.int64))
-        ends = np.concatenate([[0], np.cumsum([len(a) for a in places])])
-        flat = pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *places]), pa.int32()),
-                                           pa.array(np.concatenate([np.zeros(0, np.int64), *hashes]))], ["at", "hash"])
-        return pa.StructArray.from_arrays([pa.array(words, pa.int32()),
-                                           pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
-                                          ["words", "phrases"])
-
-    return find(F.upper(text).cast("binary"))
+        counts, places, sizes, hashes = [0], [], [], []
+        for text in chain.from_iterable(some.to_pylist() for some in pieces(texts)):
+            counts.append(0)
+            for length in lengths:
+                found = phrase_hashes(text, length)[1] + np.uint64(length)
+                at = np.arange(len(found)) if possible is None else np.flatnonzero(
+                    possible[(found % np.uint64(BITMAP_BITS)).astype(np.int64)])
+                counts[-1] += len(at)
+                places.append(at)
+                sizes.append(np.full(len(at), length))
+                hashes.append(found[at].view(np.int64))
+        none = np.zeros(0, np.int64)
+        flat = pa.StructArray.from_arrays(
+            [pa.array(np.concatenate([none, *places]), pa.int32()), pa.array(np.concatenate([none, *sizes]), pa.int32()),
+             pa.array(np.concatenate([none, *hashes]))], ["at", "length", "hash"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), flat)
+
+    return find(_words_apart(text))
+
+
+def _item_phrases(benchmark: DataFrame, phrase_words: int, min_cover: float) -> DataFrame:
+    """Phrases of every item (``item_id``, ``words``, ``length``, ``item_at``, ``hash``) and whether each is ``telling``.
+
+    Items that share a template share its phrases. An item's most common
+    phrases, as long as they cover less of it than ``min_cover``, prove nothing
+    alone: whoever holds enough of the item also holds one of the others. Only
+    those are telling.
+    """
+
+    @F.arrow_udf("int")
+    def count_words(texts: pa.Array) -> pa.Array:
+        return pa.array([phrase_hashes(t, 1)[0] for t in texts.to_pylist()], pa.int32())
+
+    sized = benchmark.select("item_id", "text", count_words(_words_apart(F.col("text"))).alias("words"))
+    found = sized.where("words > 0").select(
+        "item_id", "words", F.explode(_phrases(F.col("text"), list(range(1, phrase_words + 1)))).alias("phrase")).select(
+        "item_id", "words", "phrase.length", F.col("phrase.at").alias("item_at"), "phrase.hash").where(
+        F.col("length") == F.least("words", F.lit(phrase_words))).distinct()
+    known = cut_lineage(found)
+    common = known.groupBy("hash").agg(F.count_distinct("item_id").alias("items"))
+
+    def judge(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["items", "hash", "item_at"], ascending=[False, True, True])
+        length, words = int(rows["length"].iloc[0]), int(rows["words"].iloc[0])
+        first = np.full(words, len(rows))
+        for ahead in range(length):
+            np.minimum.at(first, np.minimum(rows["item_at"].to_numpy() + ahead, words - 1), np.arange(len(rows)))
+        covered = np.cumsum(np.bincount(first, minlength=len(rows) + 1))[:len(rows)]
+        return rows.assign(telling=covered / words >= min_cover).drop(columns="items")
+
+    kind = dict(known.dtypes)["item_id"]
+    return cut_lineage(known.join(common, "hash").select(*known.columns, "items").groupBy("item_id", "words").applyInPandas(
+        judge, f"item_id {kind}, words int, length int, item_at int, hash long, telling boolean"))
 
 
 def _possible(phrases: DataFrame) -> np.ndarray:
@@ -124,30 +171,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, phrase_words: int = 5, min
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. Case and punctuation don't count. Returns ``doc_id``,
     ``item_id``, ``cover`` (0 to 1) and ``tiles`` (places in document and item,
-    and length, in words). Items shorter than a phrase can't be told from
-    ordinary prose and match nothing, like null and empty texts. Rows that
-    share an id are judged as one. Empty tables give an empty result.
+    and length, in words). An item shorter than a phrase is one phrase of its
+    own length. In scripts without spaces every letter is a word. Null and
+    empty texts match nothing, nor do documents without an id. Rows that share
+    an id are judged as one. Empty
+    tables give an empty result.
 
     Documents are read once; only phrases that the benchmark's bitmap allows
-    leave the scan.
+    leave the scan, and only those that tell items apart make a pair.
     """
-    items = cut_lineage(benchmark.select("item_id", _phrases(F.col("text"), phrase_words).alias("found")).select(
-        "item_id", F.col("found.words").alias("words"), F.explode("found.phrases").alias("phrase")).select(
-        "item_id", "words", F.col("phrase.at").alias("item_at"), F.col("phrase.hash").alias("hash")))
-    possible = _possible(items)
-    seeds = docs.select("doc_id", _phrases(F.col("text"), phrase_words, possible).alias("found")).select(
-        "doc_id", F.explode("found.phrases").alias("phrase")).select(
-        "doc_id", F.col("phrase.at").alias("doc_at"), F.col("phrase.hash").alias("hash"))
-    pairs = (seeds.join(items, "hash").groupBy("doc_id", "item_id").agg(
-        F.max("words").alias("words"), F.collect_list(F.struct("doc_at", "item_at")).alias("shared"))
-        .where(F.size(F.array_distinct("shared.item_at")) * phrase_words >= F.col("words") * min_cover))
+    items = _item_phrases(benchmark, phrase_words, min_cover)
+    lengths = sorted(r[0] for r in items.select("length").distinct().collect())
+    seeds = cut_lineage(docs.select("doc_id", F.explode(_phrases(F.col("text"), lengths, _possible(items))).alias(
+        "phrase")).select("doc_id", F.col("phrase.at").alias("doc_at"), "phrase.hash"))
+    suspects = seeds.join(items.where("telling").select("hash", F.col("item_id").alias("suspect")), "hash").select(
+        "doc_id", "suspect").distinct()
+    same_item = F.col("item_id").eqNullSafe(F.col("suspect")) & (F.col("hash") == F.col("seed"))
+    pairs = (seeds.withColumnRenamed("hash", "seed").join(suspects, "doc_id").join(items.drop("telling"), same_item)
+             .groupBy("doc_id", "item_id").agg(F.max("words").alias("words"), F.max("length").alias("length"),
+                                               F.collect_list(F.struct("doc_at", "item_at")).alias("shared"))
+             .where(F.size(F.array_distinct("shared.item_at")) * F.col("length") >= F.col("words") * min_cover))
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.to_pylist()
             for row in rows:
                 places = np.array([(s["doc_at"], s["item_at"]) for s in row.pop("shared")])
-                tiles = greedy_tiles(places[:, 0], places[:, 1], phrase_words)
+                tiles = greedy_tiles(places[:, 0], places[:, 1], row.pop("length"))
                 row["cover"] = sum(t[2] for t in tiles) / row.pop("words")
                 row["tiles"] = [dict(zip(("doc_at", "item_at", "words"), t, strict=True)) for t in tiles]
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([

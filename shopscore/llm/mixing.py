@@ -82,7 +82,7 @@ def _attach(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: float = 1.5,
                 most_repeats: int = 2, block_words: int = 16, rows_per_shard: int = 4096,
-                seed: int = 7) -> DataFrame:
+                seed: int = 7, keep: tuple[str, ...] = ()) -> DataFrame:
     """How many words of every document the mix takes.
 
     Returns one row per row of ``docs`` (columns ``doc_id``, ``source``,
@@ -92,12 +92,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), s
     null and empty texts have size 0 and take 0; an empty table gives an empty
     result. Equal rows are laid out side by side, so reruns agree. A source's
     taken words differ from its target by less than a few blocks per shard.
+    Columns named in ``keep`` are handed through.
 
     The texts are read once: later steps work on a checkpoint of the sizes. Each
     source is spread over as many shards as its own rows need, so a small one
     fills its blocks however large the others are.
     """
-    sized = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sized = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                                    F.xxhash64("text").alias("digest"), *keep))
     shards = sized.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / rows_per_shard).alias("shards"))
     rows = _attach(sized, F.broadcast(shards), ["source"]).withColumn(
         "shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), "shards")).drop("shards")
@@ -117,13 +119,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), s
                            (quota % own_blocks * block_words).alias("front_words"))
 
     seeded = Window.partitionBy("source", "shard").orderBy(
-        F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size").rowsBetween(
+        F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size", "digest").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     placed = rows.withColumn("end", F.sum("size").over(seeded))
     in_front = F.greatest(F.lit(0), F.least("end", "front_words") - (F.col("end") - F.col("size")))
     return _attach(placed, quotas, ["source", "shard"]).select(
         "doc_id", "size", "source", "source_size", "target",
-        (F.col("passes") * F.col("size") + in_front).cast("long").alias("taken"))
+        (F.col("passes") * F.col("size") + in_front).cast("long").alias("taken"), *keep)
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
@@ -132,21 +134,23 @@ def take_mix(docs: DataFrame, **options) -> DataFrame:
     A document whose words are taken twice appears as two rows; one that is
     taken in part keeps its first words; one that is not taken is left out.
     ``n_chars``, where present, is set to the length of the text that remains.
-    Ids are taken to be unique: rows that share one are treated alike.
+    Every row counts on its own, also where ids are null or repeated: rows are
+    numbered in a checkpoint, so the plan finds each of them again.
     """
-    plan = mix_sources(docs, **options).groupBy("doc_id").agg(
-        F.max("taken").alias("_taken"), F.max("size").alias("_size"))
-    joined = docs.join(plan.where("_taken > 0").withColumnRenamed("doc_id", "_id"),
-                       F.col("doc_id").eqNullSafe(F.col("_id")))
-    part = F.col("_taken") % F.col("_size")
-    copies = F.concat(F.array_repeat(F.col("_size"), F.floor(F.col("_taken") / F.col("_size")).cast("int")),
+    rows = cut_lineage(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")))
+    plan = mix_sources(rows.select("doc.doc_id", "doc.source", "doc.text", "row"), keep=("row",), **options)
+    size = F.greatest(F.col("size"), F.lit(1))
+    part = F.col("taken") % size
+    copies = F.concat(F.array_repeat(F.col("size"), F.floor(F.col("taken") / size).cast("int")),
                       F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<bigint>")))
-    mixed = joined.withColumn("_words", F.explode(copies)).withColumn(
-        "text", F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(
-            first_words(F.col("text"), F.col("_words"))))
+    mixed = rows.join(plan.where("taken > 0").select("row", "size", copies.alias("copies")), "row").select(
+        "doc", "size", F.explode("copies").alias("words"))
+    text = F.when(F.col("words") == F.col("size"), F.col("doc.text")).otherwise(
+        first_words(F.col("doc.text"), F.col("words")))
+    changed = {"text": text}
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return mixed.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources_job(spark: SparkSession, base_dir: str) -> DataFrame:

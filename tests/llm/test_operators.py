@@ -209,3 +209,69 @@ def test_quality_scores_every_document(spark, docs):
     rows = quality.score_quality(docs, labels).collect()
     assert len(rows) == 70 and all(0 <= r["score"] <= 1 and r["predicted"] == (r["score"] >= 0.7) for r in rows)
     assert quality.keep_good(docs, labels.limit(0)).count() == 70
+
+
+def _plain_cover(doc, item, phrase=5, least=0.6):
+    """Share of an item's words under greedy tiles, by comparing every place with every other."""
+    doc, item = ("".join(c if c.isalnum() else " " for c in t.upper()).split() for t in (doc, item))
+    phrase, marked_d, marked_i, covered = min(phrase, len(item)), set(), set(), 0
+    while True:
+        best = (phrase - 1, 0, 0)
+        for j in range(len(item)):
+            for i in range(len(doc)):
+                n = 0
+                while (i + n < len(doc) and j + n < len(item) and doc[i + n] == item[j + n]
+                       and i + n not in marked_d and j + n not in marked_i):
+                    n += 1
+                if n > best[0]:
+                    best = (n, i, j)
+        n, i, j = best
+        if n < phrase or not item:
+            return covered / max(1, len(item))
+        marked_d |= set(range(i, i + n))
+        marked_i |= set(range(j, j + n))
+        covered += n
+
+
+def test_leaks_equal_plain_tiling_with_a_shared_template(spark):
+    rng = np.random.default_rng(3)
+    words = [f"w{i}" for i in range(60)]
+    template = "answer the next question in one short sentence please"
+    items = [(i, f"{template} " + " ".join(rng.choice(words, 12))) for i in range(12)]
+    items += [(20, "w1 w2 rare"), (21, ""), (22, None), (23, "w7 w8 w9 w10"), (2, items[2][1])]
+    docs = [(i, f"{template} " + " ".join(rng.choice(words, 20))) for i in range(6)]
+    for i, (_, text) in enumerate(items[:12]):
+        own = text.split()
+        docs.append((100 + i, "so " + " ".join(own[10:] + ["x"] + own[:10])))
+        docs.append((200 + i, " ".join(own[12:]) + " and more"))
+    docs += [(300, "w1, w2 (Rare) w7 w8 w9 w10"), (301, None), (302, "")]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string")).collect()
+    want = {(d, i): c for d, t in docs for i, s in items if (c := _plain_cover(t or "", s or "")) >= 0.6}
+    assert {(r["doc_id"], r["item_id"]): r["cover"] for r in found} == pytest.approx(want)
+    assert {(300, 20), (300, 23), (100, 0)} <= set(want)
+
+
+def test_a_shared_template_makes_no_pairs(spark):
+    template = "answer the next question in one short sentence please"
+    items = spark.range(200).selectExpr("id AS item_id", f"concat('{template} ', array_join(transform(sequence(1, 12), "
+                                        "k -> concat('w', id, 'x', k)), ' ')) AS text")
+    phrases = decontaminate._item_phrases(items, 5, 0.6)
+    assert phrases.where("telling").groupBy("hash").count().where("count > 1").count() == 0
+
+
+def test_items_without_spaces_are_found(spark):
+    # Invented sentences in Chinese letters.
+    items = spark.createDataFrame([(1, "\u5927\u5c71\u5ddd\u6c34\u706b\u91d1\u6728\u571f")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "\u5c0f\u5927\u5c71\u5ddd\u6c34\u706b\u91d1\u6728\u571f\u4eba"), (2, "\u5927\u5c71 \u5c0f\u4eba")],
+                                 "doc_id long, text string")
+    assert [(r["doc_id"], r["cover"]) for r in decontaminate.find_leaks(docs, items).collect()] == [(1, 1.0)]
+
+
+def test_mixed_corpus_has_the_planned_words(spark):
+    rows = [(None if i % 2 else i // 4, " ".join(["word"] * (i % 30)), f"s{i % 3}", "en", "clash") for i in range(400)]
+    docs = spark.createDataFrame(rows + rows[:50], "doc_id long, text string, source string, lang string, _id string")
+    plan = mixing.mix_sources(docs, rows_per_shard=40).agg(F.sum("taken")).first()[0]
+    mixed = mixing.take_mix(docs, rows_per_shard=40)
+    assert mixed.columns == docs.columns
+    assert mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == plan
