@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopscore.functions.text import is_returned_lenient, order_result, text_number, whole_number
-from shopscore.plans.retail.lines import CURRENT_LINES_CTE, current_lines_all_columns, pct, sql_number
-from shopscore.session import checkpoint_root
-from shopscore.sources.sinks import read_csv, read_current, write_csv, write_version, table_job
+from shopscore.plans.retail.lines import (CURRENT_LINES_CTE, current_lines_all_columns, pct, sql_number,
+                                          write_current_lines)
+from shopscore.session import checkpoint_root, cut_lineage
+from shopscore.sources.sinks import (path_exists, read_csv, read_partitions, replace_partitions, replace_table,
+                                     table_folder, write_csv)
 from shopscore.sources.tables import RETAIL_TXN, read_table
 
 CURATED_COLUMNS = [
@@ -58,20 +60,15 @@ def quarantined_lines(raw: DataFrame) -> DataFrame:
     return cleaned.withColumn("reason", _quarantine_reason()).where(F.col("reason").isNotNull())
 
 
-def write_curated(raw: DataFrame, table_dir: str, quarantine_dir: str) -> dict:
-    """Write the curated table (partitioned by order_year) and the quarantine as new versions.
+def write_curated(raw: DataFrame, name: str = "curated_sales") -> DataFrame:
+    """Replace the sales table (partitioned by order_year) and the table of quarantined lines, ``<name>_quarantine``.
 
-    The cleaned current lines are checkpointed once so both outputs come from
-    one dedup pass; each output is published atomically, so a rerun after a
-    stop simply writes the same table again as a newer version.
+    The cleaned current lines are checkpointed once, so both come from one
+    deduplication. Returns the sales table.
     """
-    checkpoint_root(raw.sparkSession)
-    cleaned = clean_lines(current_lines_all_columns(raw)).withColumn("reason", _quarantine_reason()).checkpoint(eager=True)
-    table = write_version(cleaned.where(F.col("reason").isNull()).drop("reason"), table_dir,
-                          partition_by=["order_year"],
-                          metadata={"high_water_mark": cleaned.agg(F.max(F.unix_micros("ingested_at"))).first()[0]})
-    write_version(cleaned.where(F.col("reason").isNotNull()), quarantine_dir)
-    return table
+    cleaned = cut_lineage(clean_lines(current_lines_all_columns(raw)).withColumn("reason", _quarantine_reason()))
+    replace_table(cleaned.where(F.col("reason").isNotNull()), f"{name}_quarantine")
+    return replace_table(cleaned.where(F.col("reason").isNull()).drop("reason"), name, ["order_year"])
 
 
 def merge_lines(existing: DataFrame | None, new_raw: DataFrame) -> DataFrame:
@@ -102,27 +99,46 @@ def merge_retail_increment(raw: DataFrame, since=None) -> DataFrame:
     return merge_lines(curate_retail_txn(old), new)
 
 
-def run_increment(spark: SparkSession, raw_dir: str, table_dir: str) -> dict:
-    """Merge lines landed since the table's recorded high-water mark and commit a new version.
+def sales_folders(table_dir: str) -> tuple[str, str]:
+    """Folders of an incrementally merged sales table: its lines, and the load times merged so far."""
+    return f"{table_dir.rstrip('/')}/lines", f"{table_dir.rstrip('/')}/merged_up_to"
+
+
+def merged_up_to(spark: SparkSession, table_dir: str) -> int | None:
+    """Load time, in microseconds since 1970, up to which lines are in the sales table."""
+    marks = sales_folders(table_dir)[1]
+    return spark.read.parquet(marks).agg(F.max("ingested_at")).first()[0] if path_exists(spark, marks) else None
 
-    Only rows with ``ingested_at`` above the mark are read (the filter is
-    pushed into the Parquet scan); the new mark is stored in the same commit
-    as the data, so a rerun after a stop starts from the last committed mark.
-    The mark is kept in microseconds since 1970, free of any time zone.
-    """
-    raw = read_table(spark, raw_dir, "retail_txn")
-    from shopscore.sources.sinks import read_pointer
 
-    pointer = read_pointer(spark, table_dir)
-    existing = read_current(spark, table_dir)
-    new = raw
-    if pointer and pointer.get("high_water_mark"):
-        new = raw.where(F.col("ingested_at") > F.timestamp_micros(F.lit(pointer["high_water_mark"])))
-    mark = new.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
-    if mark is None:
-        return pointer or {}
-    merged = merge_lines(existing, new)
-    return write_version(merged, table_dir, partition_by=["order_year"], metadata={"high_water_mark": mark})
+def read_sales(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The merged sales table, or None before the first increment."""
+    stored = read_partitions(spark, sales_folders(table_dir)[0])
+    return None if stored is None else stored.select(*CURATED_COLUMNS)
+
+
+def run_increment(spark: SparkSession, raw: DataFrame, table_dir: str) -> list[int]:
+    """Merge the landed lines loaded since the last run into the sales table and return the order years rewritten.
+
+    Only rows with ``ingested_at`` above the mark are read (the filter reaches
+    the Parquet scan). Years that neither get a line nor lose one keep their
+    files. The new mark is added after the lines are stored, so a run that was
+    cut short merges the same lines again, which changes nothing.
+    """
+    folder, marks = sales_folders(table_dir)
+    mark, stored = merged_up_to(spark, table_dir), read_sales(spark, table_dir)
+    new = raw if mark is None else raw.where(F.col("ingested_at") > F.timestamp_micros(F.lit(mark)))
+    fresh = cut_lineage(current_lines_all_columns(new))
+    newest = fresh.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+    if newest is None:
+        return []
+    years = fresh.select("order_year")
+    if stored is not None:
+        years = years.union(stored.join(fresh, "transaction_id", "left_semi").select("order_year"))
+    touched = sorted(r[0] for r in years.distinct().collect())
+    existing = None if stored is None else stored.where(F.col("order_year").isin(touched))
+    replace_partitions(merge_lines(existing, fresh), folder, "order_year", touched)
+    spark.range(1).select(F.lit(newest).alias("ingested_at")).write.mode("append").parquet(marks)
+    return touched
 
 
 def export_retail_csv(raw: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
@@ -206,23 +222,23 @@ def _raw_job(fn):
     return job
 
 
-curate_retail_txn_job = table_job(_raw_job(curate_retail_txn), "curated_sales", ["order_year"])
+def curate_retail_txn_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the sales table and its quarantine with the landed lines and return the sales table."""
+    return write_curated(read_table(spark, base_dir, "retail_txn"))
 
 
 def merge_retail_increment_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the sales table from all but the last 30 days of loads, then merge the rest into it.
+    """Build a sales table from all but the last 30 days of loads, then merge the rest into it.
 
-    The increment runs against the committed table and its high-water mark, as it does after every load.
+    Both steps run as they do after every load: from the table's mark on.
     """
     raw = read_table(spark, base_dir, "retail_txn")
-    since = raw.agg(F.unix_micros(F.max("ingested_at") - F.expr("INTERVAL 30 DAYS"))).first()[0]
-    table_dir = f"{checkpoint_root(spark).rstrip('/')}/tables/merged_sales_{uuid.uuid4().hex}"
-    stored = curate_retail_txn(raw.where(F.unix_micros("ingested_at") <= F.lit(since)))
-    if since is None:
-        return stored
-    write_version(stored, table_dir, partition_by=["order_year"], metadata={"high_water_mark": since})
-    record = run_increment(spark, base_dir, table_dir)
-    return spark.read.schema(stored.schema).parquet(f"{table_dir}/{record['version']}").select(*CURATED_COLUMNS)
+    since = raw.select(F.max("ingested_at") - F.expr("INTERVAL 30 DAYS")).scalar()
+    table_dir = table_folder(spark, f"merged_sales_{uuid.uuid4().hex}")
+    run_increment(spark, raw.where(F.col("ingested_at") <= since), table_dir)
+    run_increment(spark, raw, table_dir)
+    stored = read_sales(spark, table_dir)
+    return curate_retail_txn(raw) if stored is None else stored
 
 
 retail_repeat_report_job = _raw_job(retail_repeat_report)
@@ -324,12 +340,8 @@ EXPORT_RETAIL_CSV_SQL = f"WITH {CURRENT_LINES_CTE}\nSELECT * FROM cur"
 
 
 def retail_current_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Materialise current order lines (partitioned by order_year) in the shared folder and return them."""
-    from shopscore.plans.retail.lines import read_current_lines, write_current_lines
-
-    target = checkpoint_root(spark).rstrip("/") + f"/tables/current_lines_{dt.datetime.now():%Y%m%d%H%M%S%f}"
-    write_current_lines(read_table(spark, base_dir, "retail_txn"), target)
-    return read_current_lines(spark, target)
+    """Replace the table of current order lines (partitioned by order_year) and return it."""
+    return write_current_lines(read_table(spark, base_dir, "retail_txn"))
 
 
 RETAIL_CURRENT_LINES_SQL = f"WITH {CURRENT_LINES_CTE}\nSELECT * FROM cur"

@@ -18,7 +18,7 @@ from shopscore.operators.ranking import global_rank, top_k
 from shopscore.operators.stats import exact_percentiles, quintile_edges, quintile_score
 from shopscore.plans.retail.lines import last_years, lines_job as _job, pct, recent_years, retail_sql, revenue, with_totals
 from shopscore.session import checkpoint_root
-from shopscore.sources.sinks import table_job
+from shopscore.sources.sinks import replacing_table
 
 def _all():
     return Window.partitionBy()
@@ -296,7 +296,7 @@ churn_risk_job = _job(churn_risk)
 churn_recency_job = _job(churn_recency)
 persona_spend_job = _job(persona_spend)
 persona_top_offer_job = _job(persona_top_offer)
-customer_profiles_job = table_job(_job(customer_profiles), "customer_profiles")
+customer_profiles_job = replacing_table(_job(customer_profiles), "customer_profiles")
 
 
 _RFM_CTES = """

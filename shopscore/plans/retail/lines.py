@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shopscore.functions.text import text_number
 from shopscore.operators.dedup import latest_per_key, latest_version
-from shopscore.sources.tables import read_table, use_utc
+from shopscore.sources.sinks import replace_table
+from shopscore.sources.tables import read_table
 
 MONTH_NAME_FMT = "MMMM"
 MONTH_ABBR_FMT = "MMM"
@@ -141,25 +142,11 @@ def sql_number(col: str) -> str:
             f"THEN CAST(trim({col}) AS DOUBLE) END)")
 
 
-def write_current_lines(raw: DataFrame, table_dir: str) -> dict:
-    """Materialise current lines as a new version of ``table_dir``, partitioned by order_year.
+def write_current_lines(raw: DataFrame, name: str = "current_lines") -> DataFrame:
+    """Replace the table ``name`` with the current lines, partitioned by order_year, and return it.
 
     Dashboards accept any DataFrame of current lines; reading this table
     instead of the landed one skips the per-query deduplication, and the
     order-year windows become partition filters on the scan.
     """
-    from shopscore.sources.sinks import write_version
-
-    return write_version(current_lines_all_columns(raw), table_dir, partition_by=["order_year"])
-
-
-def read_current_lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The live version of a table written by :func:`write_current_lines`, in the landed column order."""
-    from shopscore.sources.sinks import read_current
-    from shopscore.sources.tables import RETAIL_TXN
-
-    use_utc(spark)
-    table = read_current(spark, table_dir, schema=RETAIL_TXN)
-    if table is None:
-        raise FileNotFoundError(f"no committed version under {table_dir}")
-    return table.select(*RETAIL_TXN.fieldNames())
+    return replace_table(current_lines_all_columns(raw), name, ["order_year"])

@@ -114,12 +114,12 @@ def top5_monthly_trend(lines: DataFrame, k: int = 5, years_back: int = 5) -> Dat
     """Monthly revenue of the k largest subcategories over the last six years."""
     per = recent_years(lines.groupBy("order_year", F.date_format("order_date", "yyyy-MM").alias("year_month"),
                                      "subcategory").agg(revenue().alias("revenue")), years_back)
-    per = per.groupBy("year_month", "subcategory").agg(F.sum("revenue").alias("revenue"))
+    per = per.where("subcategory is not null").groupBy("year_month", "subcategory").agg(F.sum("revenue").alias("revenue"))
     # Months times subcategories: few enough rows to rank in one window.
     total = F.sum("revenue").over(Window.partitionBy("subcategory"))
     ranked = per.withColumn("_total", total).withColumn("_k", F.dense_rank().over(
         Window.orderBy(F.col("_total").desc(), F.col("subcategory"))))
-    return ranked.where((F.col("_k") <= k) & F.col("subcategory").isNotNull()).select(
+    return ranked.where(F.col("_k") <= k).select(
         "year_month", "subcategory", "revenue")
 
 
@@ -286,8 +286,8 @@ SELECT CAST(rank AS INT) rank, subcategory, revenue, revenue / (SELECT sum(reven
 FROM r WHERE rank <= 15""", 5)
 
 TOP5_MONTHLY_TREND_SQL = retail_sql("""
-, top AS (SELECT subcategory FROM (SELECT subcategory, sum(final_amount_inr) r FROM win GROUP BY 1)
-          ORDER BY r DESC, subcategory NULLS FIRST LIMIT 5)
+, top AS (SELECT subcategory FROM (SELECT subcategory, sum(final_amount_inr) r FROM win
+                                  WHERE subcategory IS NOT NULL GROUP BY 1) ORDER BY r DESC, subcategory LIMIT 5)
 SELECT strftime(order_date, '%Y-%m') year_month, subcategory, sum(final_amount_inr) revenue
 FROM win WHERE subcategory IN (SELECT subcategory FROM top) GROUP BY 1, 2""", 5)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopscore.functions.text import text_number
 from shopscore.operators.dedup import latest_per_key
 from shopscore.operators.ranking import global_rank, top_k
-from shopscore.sources.sinks import table_job
+from shopscore.sources.sinks import replace_table, replacing_table
 from shopscore.sources.tables import read_table
 
 INTERNATIONAL_FORMATS = ["Test", "ODI", "T20"]
@@ -128,7 +128,11 @@ def _stats_job(fn):
     return job
 
 
-career_stats_long_job = table_job(_stats_job(career_stats_long), "career_stats")
+def career_stats_long_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the career tables, long and with one column per format, and return the long one."""
+    long = replace_table(career_stats_long(read_table(spark, base_dir, "player_stats")), "career_stats")
+    replace_table(career_stats_wide(long), "career_stats_wide")
+    return long
 format_profile_job = _stats_job(format_profile)
 top_run_scorers_job = _stats_job(top_run_scorers)
 highest_by_format_job = _stats_job(highest_by_format)
@@ -209,4 +213,4 @@ SELECT player_id, player_name, kind, stat, max(value) FILTER (WHERE format = 'Te
        max(value) FILTER (WHERE format = 'League') AS "League" FROM long GROUP BY 1, 2, 3, 4"""
 
 
-career_stats_wide_job = table_job(_career_stats_wide_rows, "career_stats_wide")
+career_stats_wide_job = replacing_table(_career_stats_wide_rows, "career_stats_wide")

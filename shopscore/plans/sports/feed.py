@@ -17,7 +17,7 @@ from shopscore.functions.cricket import (epoch_millis_ts, host_country, margin_n
 from shopscore.functions.text import digits_number
 from shopscore.operators.dedup import latest_per_key
 from shopscore.operators.ranking import global_rank, top_k
-from shopscore.sources.sinks import table_job
+from shopscore.sources.sinks import merging_table
 from shopscore.sources.tables import read_table
 
 
@@ -212,7 +212,11 @@ def _feed_job(fn):
     return job
 
 
-flatten_match_feed_job = table_job(_feed_job(flatten_match_feed), "matches")
+def _read_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "match_feed")
+
+
+flatten_match_feed_job = merging_table(_read_feed, flatten_match_feed, "matches", "match_id")
 recent_matches_job = _feed_job(recent_matches)
 team_wins_job = _feed_job(team_wins)
 last_n_results_job = _feed_job(last_n_results)

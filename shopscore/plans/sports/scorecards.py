@@ -17,7 +17,7 @@ from shopscore.functions.text import text_number, title_name
 from shopscore.operators.dedup import first_n_per_key, latest_per_key
 from shopscore.operators.ranking import global_rank
 from shopscore.plans.sports.feed import current_matches
-from shopscore.sources.sinks import table_job
+from shopscore.sources.sinks import merging_table
 from shopscore.sources.tables import read_table
 
 PARTNERSHIP_RECORD = T.StructType([
@@ -344,9 +344,13 @@ def _sc_feed_job(fn):
     return job
 
 
-scorecard_batting_job = table_job(_sc_job(scorecard_batting), "batting")
-scorecard_bowling_job = table_job(_sc_job(scorecard_bowling), "bowling")
-scorecard_partnerships_job = table_job(_sc_job(scorecard_partnerships), "partnerships")
+def _read_scorecards(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "scorecards")
+
+
+scorecard_batting_job = merging_table(_read_scorecards, scorecard_batting, "batting", "match_id")
+scorecard_bowling_job = merging_table(_read_scorecards, scorecard_bowling, "bowling", "match_id")
+scorecard_partnerships_job = merging_table(_read_scorecards, scorecard_partnerships, "partnerships", "match_id")
 century_partnerships_job = _sc_job(century_partnerships)
 player_consistency_job = _sc_job(player_consistency)
 innings_points_job = _sc_job(innings_points)

@@ -1,121 +1,141 @@
-"""Writers: versioned table folders with an atomic pointer, and CSV export.
-
-Without a table format on the classpath, a table is a folder of immutable
-versions (``v000001``, ``v000002``, ...) plus numbered commit files ``_commit.NNNNNN.json``;
-the highest-numbered commit names the live version. A writer writes a complete new version and only then
-publishes its commit, so a job that dies half-way leaves the old version live
-and a rerun simply writes the next version. Readers of an older version keep
-reading it undisturbed. Works on any Hadoop file system through Spark's JVM.
+"""Writers: tables replaced as a whole, tables merged partition by partition, and CSV export.
+
+A replaced table is written beside its predecessor and then put behind a view
+of the table's name, so readers of the old one finish undisturbed. A merged
+table keeps what earlier loads put in: a load rewrites only the partitions that
+it touches, which Spark swaps when all of them are written. Repeating a load
+changes nothing, so a load that was cut short is simply run again.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopscore.session import checkpoint_root
 
-COMMIT_NAME = "_commit.{:06d}.json"
-COMMIT_GLOB = "_commit.*.json"
+#: Marks a row that only keeps a partition's place. Spark leaves partitions without new rows as they were.
+PLACE = "_place"
+BUCKET = "_bucket"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on whatever file system the path names."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def _join(a: str, b: str) -> str:
-    return a.rstrip("/") + "/" + b
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Folder of a stored table in the session's shared folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/tables/{name}"
 
 
-def read_pointer(spark: SparkSession, table_dir: str) -> dict | None:
-    """The live version's commit record (the highest-numbered commit file), or None."""
-    fs, root = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return None
-    jvm = spark.sparkContext._jvm
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(_join(table_dir, COMMIT_GLOB)))
-    names = sorted(st.getPath().getName() for st in (statuses or []))
-    if not names:
-        return None
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(_join(table_dir, names[-1])))
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        text = reader.readLine()
-    finally:
-        stream.close()
-    return json.loads(text)
+def replace_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` as a new table, point the view ``name`` at it and return it.
 
+    Earlier tables of that name stay until someone drops them.
+    """
+    spark = rows.sparkSession
+    version = f"{name}_{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).option("path", table_folder(spark, version)).saveAsTable(version)
+    columns = ", ".join(f"`{c}`" for c in rows.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {columns} FROM `{version}`")
+    return spark.table(version).select(*[F.col(f"`{c}`") for c in rows.columns])
 
-def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
-                  metadata: dict | None = None, fmt: str = "parquet") -> dict:
-    """Write ``df`` as the next version of ``table_dir`` and publish it atomically.
 
-    ``metadata`` (for example an incremental high-water mark) is stored in the
-    commit record together with the version name.
-    """
-    spark = df.sparkSession
-    current = read_pointer(spark, table_dir)
-    number = (current["number"] + 1) if current else 1
-    version = f"v{number:06d}-{uuid.uuid4().hex[:12]}"
-    writer = df.write.format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(_join(table_dir, version))
-    record = {"number": number, "version": version, **(metadata or {})}
-    commit_record(spark, table_dir, record)
-    return record
-
-
-def commit_record(spark: SparkSession, table_dir: str, record: dict) -> None:
-    """Publish ``record`` as commit number ``record["number"]``.
-
-    The record is written aside and renamed to a new, numbered name; a rename
-    to a fresh name is atomic, and readers pick the highest number, so a
-    crash leaves either the old or the new commit visible, never neither.
-    """
-    number = int(record["number"])
-    fs, final = _fs(spark, _join(table_dir, COMMIT_NAME.format(number)))
-    _, tmp = _fs(spark, _join(table_dir, f".tmp-commit-{number:06d}"))
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(json.dumps(record, default=str), "utf-8"))
-    finally:
-        out.close()
-    if not fs.rename(tmp, final):
-        raise RuntimeError(f"commit {number} of {table_dir} already exists")
-
-
-def read_current(spark: SparkSession, table_dir: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
-    """The live version of a versioned table, or None when it has no version yet."""
-    record = read_pointer(spark, table_dir)
-    if record is None:
+def replacing_table(rows: Callable[[SparkSession, str], DataFrame], name: str,
+                    partition_by: Sequence[str] = ()) -> Callable[[SparkSession, str], DataFrame]:
+    """A job that replaces the table ``name`` with ``rows(spark, base_dir)`` and returns it."""
+
+    def job(spark: SparkSession, base_dir: str) -> DataFrame:
+        return replace_table(rows(spark, base_dir), name, partition_by)
+
+    job.__doc__ = f"Replace the table ``{name}`` with what the landed tables under ``base_dir`` give, and return it."
+    return job
+
+
+def replace_partitions(rows: DataFrame, folder: str, column: str, values: Sequence[int]) -> None:
+    """Make ``rows`` the content of the partitions ``values`` (integers) of a stored table; others keep their files."""
+    places = rows.sparkSession.createDataFrame([(v,) for v in values], f"{column} int").withColumn(PLACE, F.lit(True))
+    full = rows.withColumn(PLACE, F.lit(False)).unionByName(places, allowMissingColumns=True)
+    (full.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(folder))
+
+
+def read_partitions(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Rows of a table written by :func:`replace_partitions`, or None if there is none yet."""
+    if not path_exists(spark, folder):
         return None
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(_join(table_dir, record["version"]))
+    return spark.read.parquet(folder).where(~F.col(PLACE)).drop(PLACE)
 
 
-def table_job(job: Callable[[SparkSession, str], DataFrame], name: str,
-              partition_by: list[str] | None = None) -> Callable[[SparkSession, str], DataFrame]:
-    """A job that publishes its result as the next version of table ``name`` and returns the table read back.
+def merge_documents(rows: DataFrame, folder: str, owner: str, newer: Sequence[str],
+                    documents: DataFrame | None = None, buckets: int = 32) -> None:
+    """Put newly loaded rows into a stored table in place of their owners' earlier rows.
 
-    Tables lie in the session's shared folder. Readers of older versions are undisturbed.
+    An owner (a match, a team) has the rows of one document. Its rows are
+    replaced if the new document is at least as new by the ``newer`` columns,
+    which all of its rows carry; other owners' rows stay. ``documents`` names
+    the owners of the load where some may have no rows. The table lies in
+    ``buckets`` partitions by owner; choose more for a larger table.
+    """
+    spark = rows.sparkSession
+    bucket = F.pmod(F.xxhash64(owner), F.lit(buckets)).cast("int")
+    age = F.max(F.struct(*newer))
+    loaded = (rows if documents is None else documents).where(F.col(owner).isNotNull()).groupBy(owner).agg(age.alias("_age"))
+    touched = sorted(r[0] for r in loaded.select(bucket).distinct().collect())
+    merged = rows.where(F.col(owner).isNotNull()).withColumn(BUCKET, bucket)
+    stored = read_partitions(spark, folder)
+    if stored is not None:
+        here = stored.where(F.col(BUCKET).isin(touched))
+        ages = here.groupBy(owner).agg(age.alias("_stored_age"))
+        winners = loaded.join(ages, owner, "left").where(
+            F.col("_stored_age").isNull() | (F.col("_stored_age") <= F.col("_age"))).select(owner)
+        merged = here.join(winners, owner, "left_anti").unionByName(merged.join(winners, owner, "left_semi"))
+    if touched:
+        replace_partitions(merged, folder, BUCKET, touched)
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Rows of a table written by :func:`merge_documents`, or None if there is none yet."""
+    stored = read_partitions(spark, folder)
+    return None if stored is None else stored.drop(BUCKET)
+
+
+def merging_table(read: Callable[[SparkSession, str], DataFrame], rows: Callable[[DataFrame], DataFrame], name: str,
+                  owner: str) -> Callable[[SparkSession, str], DataFrame]:
+    """A job that merges ``rows`` of the landed documents into the table ``name`` of their landing folder.
+
+    ``read(spark, base_dir)`` gives the documents, with ``fetched_at``. The
+    table keeps what earlier loads from that folder put in; the job returns
+    the rows of the owners that are landed now.
     """
 
-    def publish(spark: SparkSession, base_dir: str) -> DataFrame:
-        rows = job(spark, base_dir)
-        table_dir = _join(checkpoint_root(spark), f"tables/{name}")
-        record = write_version(rows, table_dir, partition_by=partition_by)
-        return spark.read.schema(rows.schema).parquet(_join(table_dir, record["version"])).select(*rows.columns)
-
-    publish.__doc__ = f"Write the table ``{name}`` from the landed tables under ``base_dir`` and return it."
-    return publish
+    def job(spark: SparkSession, base_dir: str) -> DataFrame:
+        landed = read(spark, base_dir)
+        found = rows(landed)
+        stamped, documents = with_fetch_time(found, landed, owner)
+        folder = table_folder(spark, f"{name}-{hashlib.sha256(base_dir.encode()).hexdigest()[:12]}")
+        merge_documents(stamped, folder, owner, ["fetched_at"], documents)
+        stored = read_documents(spark, folder)
+        if stored is None:
+            return found
+        return stored.join(documents.select(owner), owner, "left_semi").select(*found.columns)
+
+    job.__doc__ = f"Merge the documents under ``base_dir`` into the table ``{name}`` and return their rows."
+    return job
+
+
+def with_fetch_time(rows: DataFrame, documents: DataFrame, owner: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with the time their owner's newest document was fetched, and these times per owner."""
+    if "fetched_at" in rows.columns:
+        return rows, rows.groupBy(owner).agg(F.max("fetched_at").alias("fetched_at"))
+    times = documents.groupBy(owner).agg(F.max("fetched_at").alias("fetched_at"))
+    return rows.join(times, owner), times
 
 
 # Options that make a CSV export read back to exactly the same rows: keep

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopscore.plans.sports.feed import flatten_entries, match_entries
-from shopscore.sources.sinks import read_current
+from shopscore.sources.sinks import merge_documents, path_exists, read_documents
 from shopscore.streaming.common import job_folders, read_table_stream
-from shopscore.streaming.sinks import append_batch, read_appended, upsert_keyed
+from shopscore.streaming.sinks import append_batch, read_appended
 from shopscore.sources.tables import SCHEMAS
 
 STATUS_ORDER = ["ts", "snapshot_id"]
@@ -36,7 +36,7 @@ def start_latest_status(snapshots: DataFrame, table_dir: str, checkpoint_dir: st
     """Keep a keyed latest-status table up to date from a stream of polls."""
     updates = latest_status_updates(snapshots, watermark)
     writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, bid: upsert_keyed(df, bid, table_dir, ["match_id"], STATUS_ORDER)))
+              .foreachBatch(lambda df, _: merge_documents(df, table_dir, "match_id", STATUS_ORDER)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -50,7 +50,7 @@ def store_new_polls(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     """
     spark = batch.sparkSession
     polls = batch.dropDuplicates(["snapshot_id"])
-    if _exists(spark, table_dir):
+    if path_exists(spark, table_dir):
         time = F.unix_micros("ts")
         first, last = batch.agg(F.min(time), F.max(time)).first()
         stored = spark.read.parquet(table_dir).where(
@@ -84,25 +84,20 @@ def start_match_feed(feed: DataFrame, table_dir: str, checkpoint_dir: str,
     """Upsert feed documents arriving as files into the matches table by match_id, newest wins."""
     updates = feed_match_updates(feed)
     writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, bid: upsert_keyed(df, bid, table_dir, ["match_id"], FEED_ORDER)))
+              .foreachBatch(lambda df, _: merge_documents(df, table_dir, "match_id", FEED_ORDER)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def updates_schema(spark: SparkSession, fn, table: str = "match_snapshots"):
     """Schema of a keyed stream table (the update frame built over an empty batch)."""
     return fn(spark.createDataFrame([], SCHEMAS[table])).schema
 
 
 def _current_or_empty(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """The keyed table's live version, or an empty frame when no micro-batch has committed yet."""
-    current = read_current(spark, table_dir)
+    """The keyed table, or an empty frame when no micro-batch had rows yet."""
+    current = read_documents(spark, table_dir)
     return current if current is not None else spark.createDataFrame([], schema)
 
 
@@ -125,7 +120,7 @@ def stream_dedup_snapshots_job(spark: SparkSession, base_dir: str) -> DataFrame:
     q = start_dedup_snapshots(read_table_stream(spark, base_dir, "match_snapshots"),
                               out, ckpt)
     q.awaitTermination()
-    if not _exists(spark, out):
+    if not path_exists(spark, out):
         return spark.createDataFrame([], SCHEMAS["match_snapshots"])
     return read_appended(spark, out, SCHEMAS["match_snapshots"]).select(*SCHEMAS["match_snapshots"].fieldNames())
 

@@ -5,13 +5,13 @@ order_date is more than ``late_days`` before the greatest order_date of the
 lines that arrived before it; late lines are not counted, and per
 transaction only the latest-arriving counted version counts.
 
-Each micro-batch flags its late lines against the running maximum committed
-by earlier batches plus a distributed prefix maximum inside the batch
-(:func:`~shopscore.operators.ranking.prefix_max_before`), appends the
-counted lines to a per-batch log folder and commits the new running maximum
-with the batch id. Per-batch work is proportional to the batch; a replayed
-batch rewrites its own folder and is skipped once committed. Results are
-aggregates over the log's latest version per transaction. Velocity windows
+Each micro-batch flags its late lines against the greatest order_date of
+earlier batches plus a distributed prefix maximum inside the batch
+(:func:`~shopscore.operators.ranking.prefix_max_before`) and appends the others
+to its folder of a log. Then it writes by how much it changes each day's totals:
+the new versions of its transactions count in, the versions that they replace
+count out. Results are sums of these changes, a few rows per day and batch. A
+replayed batch writes the same log and the same changes again. Velocity windows
 and alerts are emitted once their days can no longer receive counted lines
 (older than the running maximum minus ``late_days``) and at the end of input.
 """
@@ -20,20 +20,24 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopscore.functions.text import text_number
 from shopscore.operators.dedup import latest_version
 from shopscore.operators.ranking import prefix_max_before
-from shopscore.sources.sinks import commit_record, read_pointer
+from shopscore.session import cut_lineage
+from shopscore.sources.sinks import path_exists
 from shopscore.streaming.common import job_folders, read_table_stream
 from shopscore.sources.tables import SCHEMAS
 from shopscore.streaming.sinks import append_batch
 
 ORDER_COLUMNS = ["transaction_id", "order_date", "final_amount_inr", "delivery_days", "return_status",
                  "ingested_at"]
+#: Totals kept per order date; all of them can be added up and taken back.
+DAY_SUMS = {"revenue": "double", "lines": "long", "delivery_days": "double", "deliveries": "long", "returned": "long",
+            "settled_lines": "long"}
 
 
 def flag_late(rows: DataFrame, prior_max, late_days: int) -> DataFrame:
@@ -60,31 +64,46 @@ def settled_from_log(log: DataFrame, late_days: int) -> DataFrame:
     return counted_from_log(rows.where(~F.col("_closed")).drop("_closed"))
 
 
-def daily_revenue(counted: DataFrame) -> DataFrame:
-    """Revenue and lines per order date with month-to-date revenue."""
-    per = counted.groupBy("order_date").agg(F.sum("final_amount_inr").alias("revenue"),
-                                            F.count(F.lit(1)).alias("lines"))
+def day_totals(log: DataFrame, late_days: int) -> DataFrame:
+    """Totals per order date of the lines in ``log``, by the counted and by the settled (``settled_lines``) versions."""
+    def add(rows: DataFrame, **values: Column) -> DataFrame:
+        return rows.select("order_date", *[values.get(c, F.lit(0)).cast(t).alias(c) for c, t in DAY_SUMS.items()])
+
+    days = text_number("delivery_days")
+    counted = add(counted_from_log(log), revenue=F.col("final_amount_inr"), lines=F.lit(1),
+                  delivery_days=F.coalesce(days, F.lit(0)), deliveries=days.isNotNull().cast("int"),
+                  returned=F.coalesce(F.col("return_status") == "Returned", F.lit(False)).cast("int"))
+    settled = add(settled_from_log(log, late_days), settled_lines=F.lit(1))
+    return _add_up(counted.unionByName(settled))
+
+
+def _add_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("order_date").agg(*[F.sum(c).alias(c) for c in DAY_SUMS])
+
+
+def daily_revenue(days: DataFrame) -> DataFrame:
+    """Revenue and lines per order date with month-to-date revenue, from day totals."""
     # At most 31 days per month partition.
     w = Window.partitionBy(F.trunc("order_date", "month")).orderBy("order_date").rowsBetween(
         Window.unboundedPreceding, 0)
-    return per.withColumn("month_to_date", F.sum("revenue").over(w))
+    return days.where("lines > 0").select("order_date", "revenue", "lines", F.sum("revenue").over(w).alias("month_to_date"))
 
 
-def order_velocity(counted: DataFrame, days: int = 7) -> DataFrame:
-    """Lines in every window [d, d + days) holding at least one counted line, and lines per day."""
-    per = counted.groupBy("order_date").agg(F.count(F.lit(1)).alias("n"))
-    starts = per.select(F.explode(F.sequence(F.date_sub("order_date", days - 1), F.col("order_date")))
-                        .alias("window_start"), "n")
-    win = starts.groupBy("window_start").agg(F.sum("n").cast("bigint").alias("lines"))
-    return win.select("window_start", F.date_add("window_start", days).alias("window_end"), "lines",
-                      (F.col("lines") / float(days)).alias("orders_per_day"))
+def order_velocity(days: DataFrame, length: int = 7) -> DataFrame:
+    """Lines in every window of ``length`` days that holds a settled line, and lines per day, from day totals."""
+    starts = days.where("settled_lines > 0").select(
+        F.explode(F.sequence(F.date_sub("order_date", length - 1), F.col("order_date"))).alias("window_start"),
+        "settled_lines")
+    win = starts.groupBy("window_start").agg(F.sum("settled_lines").alias("lines"))
+    return win.select("window_start", F.date_add("window_start", length).alias("window_end"), "lines",
+                      (F.col("lines") / float(length)).alias("orders_per_day"))
 
 
-def order_alerts(counted: DataFrame, late_days_alert: float = 5, return_pct_alert: float = 8) -> DataFrame:
-    """One row per (order_date, alert) whose day breaches the delivery or return threshold."""
-    per = counted.groupBy("order_date").agg(
-        F.avg(text_number("delivery_days")).alias("_d"),
-        (F.count_if(F.col("return_status") == "Returned") / F.count(F.lit(1)) * 100.0).alias("_r"))
+def order_alerts(days: DataFrame, late_days_alert: float = 5, return_pct_alert: float = 8) -> DataFrame:
+    """One row per (order_date, alert) whose day breaches the delivery or return threshold, from day totals."""
+    per = days.where("lines > 0").select(
+        "order_date", F.try_divide("delivery_days", "deliveries").alias("_d"),
+        (F.col("returned") / F.col("lines") * 100.0).alias("_r"))
     logistics = per.where(F.col("_d") > late_days_alert).select("order_date", F.lit("logistics").alias("alert"),
                                                                F.col("_d").alias("value"))
     quality = per.where(F.col("_r") > return_pct_alert).select("order_date", F.lit("quality").alias("alert"),
@@ -97,52 +116,55 @@ OPEN_SUFFIX = "_open"
 
 
 class OrderStreamStore:
-    """Folders of one order stream: counted-line log, committed state and emitted outputs."""
+    """Folders of one order stream: counted-line log, changes per day and emitted outputs."""
 
     def __init__(self, root: str, late_days: int = 180, emit: bool = True):
         self.root = root.rstrip("/")
         self.late_days = late_days
         self.emit = emit
         self.log_dir = self.root + "/log"
-        self.state_dir = self.root + "/state"
+        self.days_dir = self.root + "/days"
         self.windows_dir = self.root + "/emitted_windows"
         self.alerts_dir = self.root + "/emitted_alerts"
 
     def log(self, spark: SparkSession) -> DataFrame:
-        """Lines that were not late when they arrived."""
+        """Lines that were not late when they arrived, with the batch that brought them."""
         rows = _read_if_exists(spark, self.log_dir)
         if rows is None:
-            rows = spark.createDataFrame([], SCHEMAS["retail_txn"]).withColumn("newest_before", F.col("order_date"))
-        return rows.select(*ORDER_COLUMNS, "newest_before")
+            rows = spark.createDataFrame([], SCHEMAS["retail_txn"]).withColumn("newest_before", F.col("order_date")).withColumn(
+                "batch_id", F.lit(0))
+        return rows.select(*ORDER_COLUMNS, "newest_before", "batch_id")
 
-    def counted(self, spark: SparkSession) -> DataFrame:
-        return counted_from_log(self.log(spark).drop("newest_before"))
-
-    def velocity(self, spark: SparkSession) -> DataFrame:
-        return order_velocity(settled_from_log(self.log(spark), self.late_days))
+    def days(self, spark: SparkSession) -> DataFrame:
+        """Totals per order date: the sum of all batches' changes."""
+        changes = _read_if_exists(spark, self.days_dir)
+        return day_totals(self.log(spark), self.late_days) if changes is None else _add_up(changes)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = read_pointer(spark, self.state_dir)
-        if state is not None and state["batch_id"] >= batch_id:
-            return
-        prior = dt.date.fromisoformat(state["max_order_date"]) if state and state.get("max_order_date") else None
-        number = (state["number"] + 1) if state else 1
+        """Take in one micro-batch."""
         if batch.isEmpty():
-            commit_record(spark, self.state_dir, {"number": number, "batch_id": batch_id,
-                                                  "max_order_date": prior.isoformat() if prior else None})
             return
-        rows = batch.select(*ORDER_COLUMNS)
-        flagged = flag_late(rows, prior, self.late_days)
+        spark = batch.sparkSession
+        earlier = _read_if_exists(spark, self.days_dir)
+        prior = None if earlier is None else earlier.where(F.col("batch_id") < batch_id).agg(F.max("newest")).first()[0]
+        flagged = flag_late(batch.select(*ORDER_COLUMNS), prior, self.late_days)
         append_batch(flagged.where(~F.col("late")).drop("late"), batch_id, self.log_dir)
-        batch_max = flagged.agg(F.max("order_date")).first()[0]
-        new_max = max([d for d in (prior, batch_max) if d is not None], default=None)
-        # Days become final only when the running maximum moves, so windows and
-        # alerts are recomputed only in batches that advance it.
-        if self.emit and new_max is not None and (prior is None or new_max > prior):
-            self._emit_final(spark, batch_id, new_max - dt.timedelta(days=self.late_days))
-        commit_record(spark, self.state_dir, {"number": number, "batch_id": batch_id,
-                                              "max_order_date": new_max.isoformat() if new_max else None})
+        own = self.log(spark).where(F.col("batch_id") == batch_id)
+        newest = own.agg(F.max("order_date")).first()[0]
+        newest = max((d for d in (prior, newest) if d is not None), default=None)
+        append_batch(self._changes(spark, batch_id).withColumn("newest", F.lit(newest).cast("date")), batch_id, self.days_dir)
+        # Days become final only when the running maximum moves.
+        if self.emit and newest is not None and (prior is None or newest > prior):
+            self._emit_final(spark, batch_id, newest - dt.timedelta(days=self.late_days))
+
+    def _changes(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What a batch adds to each day's totals; only its own transactions leave the scan of the log."""
+        log = self.log(spark).where(F.col("batch_id") <= batch_id)
+        own = log.where(F.col("batch_id") == batch_id).select("transaction_id").distinct()
+        versions = cut_lineage(log.join(own, "transaction_id", "left_semi"))
+        before = day_totals(versions.where(F.col("batch_id") < batch_id), self.late_days)
+        return _add_up(day_totals(versions, self.late_days).unionByName(
+            before.select("order_date", *[(-F.col(c)).alias(c) for c in DAY_SUMS])))
 
     def _emit_final(self, spark: SparkSession, tag: int | None, final_before) -> None:
         """Emit windows and alerts of days before ``final_before`` that no earlier batch has emitted.
@@ -150,8 +172,8 @@ class OrderStreamStore:
         With ``final_before`` None, those that can still change go to a folder
         of their own, which every run replaces.
         """
-        windows = self.velocity(spark)
-        alerts = order_alerts(self.counted(spark))
+        days = self.days(spark)
+        windows, alerts = order_velocity(days), order_alerts(days)
         if final_before is not None:
             windows = windows.where(F.col("window_end") <= F.lit(final_before))
             alerts = alerts.where(F.col("order_date") < F.lit(final_before))
@@ -174,29 +196,23 @@ class OrderStreamStore:
         self._emit_final(spark, None, None)
 
     def emitted_windows(self, spark: SparkSession) -> DataFrame:
-        return self._emitted(spark, self.windows_dir, ["window_start"], self.velocity)
+        return self._emitted(spark, self.windows_dir, ["window_start"], order_velocity)
 
     def emitted_alerts(self, spark: SparkSession) -> DataFrame:
-        return self._emitted(spark, self.alerts_dir, ["order_date", "alert"],
-                             lambda s: order_alerts(self.counted(s)))
+        return self._emitted(spark, self.alerts_dir, ["order_date", "alert"], order_alerts)
 
     def _emitted(self, spark: SparkSession, out: str, keys: list[str], compute) -> DataFrame:
         """Final rows, and the open ones of the last run that have not become final since."""
         final, still_open = _read_if_exists(spark, out), _read_if_exists(spark, out + OPEN_SUFFIX)
         if final is None:
-            return compute(spark) if still_open is None else still_open
+            return compute(self.days(spark)) if still_open is None else still_open
         final = final.drop("batch_id")
         return final if still_open is None else final.unionByName(
             still_open.join(final.select(*keys), keys, "left_anti"))
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    return spark.read.parquet(path)
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def start_order_stream(orders: DataFrame, store: OrderStreamStore, checkpoint_dir: str,
@@ -221,7 +237,7 @@ def _run(spark: SparkSession, base_dir: str, name: str, emit: bool = True) -> Or
 def stream_daily_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream ``retail_txn`` under ``base_dir`` and return daily and month-to-date revenue."""
     store = _run(spark, base_dir, "daily_revenue", emit=False)
-    return daily_revenue(store.counted(spark)).select("order_date", "revenue", "lines", "month_to_date")
+    return daily_revenue(store.days(spark))
 
 
 def stream_order_velocity_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,51 +1,12 @@
-"""Exactly-once sinks for ``foreachBatch``: keyed upserts and per-batch appends.
+"""Sinks for ``foreachBatch`` that write every micro-batch once.
 
-Each commit records the micro-batch id. A batch replayed after a restart
-(Spark re-runs the last uncommitted batch from its checkpoint) is skipped
-when its id is already committed, or rewrites the same per-batch folder, so
-nothing is lost or written twice.
+A batch replayed after a restart (Spark re-runs the last uncommitted batch from
+its checkpoint) writes its own folder again, so nothing is lost or kept twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from shopscore.sources.sinks import commit_record, read_current, read_pointer, write_version
-
-
-def upsert_keyed(batch: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str],
-                 newer: Sequence[str] | None = None) -> None:
-    """Replace rows of ``table_dir`` by key with the batch's rows and commit a new version.
-
-    With ``newer`` (ordering columns), a batch row only replaces a stored row
-    that is not newer, so an older document never overwrites a newer one.
-    """
-    spark = batch.sparkSession
-    pointer = read_pointer(spark, table_dir)
-    if pointer is not None and pointer.get("batch_id", -1) >= batch_id:
-        return
-    current = read_current(spark, table_dir)
-    if batch.isEmpty():
-        # Stateful queries run batches without new rows (to evict state): record
-        # the batch id against the live version instead of rewriting the table.
-        if pointer is not None:
-            commit_record(spark, table_dir, {**pointer, "number": pointer["number"] + 1, "batch_id": batch_id})
-        return
-    if current is None:
-        merged = batch
-    else:
-        both = current.unionByName(batch.select(*current.columns))
-        if newer:
-            from shopscore.operators.dedup import latest_per_key
-
-            merged = latest_per_key(both, list(keys), [F.col(c).desc() for c in newer])
-        else:
-            kept = current.join(batch.select(*keys), list(keys), "left_anti")
-            merged = kept.unionByName(batch.select(*current.columns))
-    write_version(merged, table_dir, metadata={"batch_id": batch_id})
 
 
 def append_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopscore.operators.dedup import latest_per_key
 from shopscore.plans.sports.feed import current_matches
-from shopscore.sources.sinks import read_current
+from shopscore.sources.sinks import merge_documents, read_documents
 from shopscore.sources.tables import SCHEMAS, read_table
 from shopscore.streaming import matches, orders
 from shopscore.streaming.common import read_landed_stream
@@ -47,7 +47,7 @@ def test_latest_status_over_batches_and_restart(spark, sf001, scratch):
     matches.start_latest_status(src, out, ckpt).awaitTermination()
     want = latest_per_key(snaps, ["match_id"], [F.col("ts").desc(), F.col("snapshot_id").desc()])
     cols = matches.STATUS_COLUMNS
-    assert _set(read_current(spark, out), cols) == _set(want, cols)
+    assert _set(read_documents(spark, out), cols) == _set(want, cols)
 
 
 def test_dedup_snapshots_stores_each_poll_once(spark, sf001, scratch):
@@ -69,7 +69,7 @@ def test_match_feed_stream_equals_batch(spark, sf001, scratch):
     matches.start_match_feed(read_landed_stream(spark, land, "match_feed", max_files_per_trigger=1),
                              out, ckpt).awaitTermination()
     cols = matches.MATCH_STREAM_COLUMNS
-    assert _set(read_current(spark, out), cols) == _set(current_matches(docs), cols)
+    assert _set(read_documents(spark, out), cols) == _set(current_matches(docs), cols)
 
 
 def _batch_counted(pdf, late_days=180):
@@ -99,7 +99,7 @@ def test_order_streams_equal_brute_force(spark, sf001, scratch):
     want_daily = counted.groupby("order_date").agg(revenue=("final_amount_inr", "sum"),
                                                     lines=("transaction_id", "count"))
     got_daily = {r["order_date"]: (r["revenue"], r["lines"]) for r in
-                 orders.daily_revenue(store.counted(spark)).collect()}
+                 orders.daily_revenue(store.days(spark)).collect()}
     assert set(got_daily) == set(want_daily.index)
     for d, row in want_daily.iterrows():
         assert np.isclose(got_daily[d][0], row["revenue"]) and got_daily[d][1] == row["lines"]
@@ -113,19 +113,39 @@ def test_order_streams_equal_brute_force(spark, sf001, scratch):
     assert got_w[some] == int(((days.dt.date >= some) & (days.dt.date < some + dt.timedelta(days=7))).sum())
     alerts = store.emitted_alerts(spark)
     assert alerts.count() == alerts.select("order_date", "alert").distinct().count()
-    assert _set(alerts, ["order_date", "alert"]) == _set(orders.order_alerts(store.counted(spark)),
+    assert _set(alerts, ["order_date", "alert"]) == _set(orders.order_alerts(orders.day_totals(store.log(spark), 180)),
                                                          ["order_date", "alert"])
 
 
-def test_empty_batch_keeps_the_keyed_table(spark, scratch):
-    from shopscore.streaming.sinks import upsert_keyed
+def test_changes_of_a_batch_stay_with_its_days(spark, scratch):
+    day = dt.date(2024, 1, 1)
 
+    def lines(*rows):
+        return spark.createDataFrame(
+            [(t, day + dt.timedelta(d), float(a), "1", None, dt.datetime(2024, 2, at)) for t, d, a, at in rows],
+            "transaction_id string, order_date date, final_amount_inr double, delivery_days string, return_status string, "
+            "ingested_at timestamp")
+
+    store = orders.OrderStreamStore(os.path.join(scratch, "s"))
+    store.process(lines(("a", 0, 10, 1), ("b", 1, 20, 1), ("c", 2, 5, 1)), 0)
+    for _ in range(2):  # the second time it is a replay
+        store.process(lines(("b", 3, 30, 2), ("d", 0, 1, 2), ("a", 0, 10, 1)), 1)
+        changes = spark.read.parquet(store.days_dir).where("batch_id = 1 and (lines <> 0 or revenue <> 0)")
+        assert {((r["order_date"] - day).days, r["revenue"], r["lines"]) for r in changes.collect()} == {
+            (0, 1.0, 1), (1, -20.0, -1), (3, 30.0, 1)}
+        assert {((r["order_date"] - day).days, r["revenue"]) for r in orders.daily_revenue(store.days(spark)).collect()} == {
+            (0, 11.0), (2, 5.0), (3, 30.0)}
+
+
+def test_keyed_table_keeps_other_keys_and_newer_rows(spark, scratch):
     table = os.path.join(scratch, "keyed")
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    upsert_keyed(rows, 0, table, ["k"])
-    first = read_current(spark, table)
-    upsert_keyed(rows.limit(0), 1, table, ["k"])
-    upsert_keyed(spark.createDataFrame([(2, "c")], "k int, v string"), 2, table, ["k"])
-    upsert_keyed(spark.createDataFrame([(2, "d")], "k int, v string"), 2, table, ["k"])  # replayed id: skipped
-    assert sorted(map(tuple, first.collect())) == [(1, "a"), (2, "b")]
-    assert sorted(map(tuple, read_current(spark, table).collect())) == [(1, "a"), (2, "c")]
+    schema = "k int, at int, v string"
+    merge_documents(spark.createDataFrame([(k, 1, "a") for k in range(40)], schema), table, "k", ["at"])
+    files = {(r, f) for r, _, fs in os.walk(table) for f in fs if f.endswith(".parquet")}
+    merge_documents(spark.createDataFrame([], schema), table, "k", ["at"])
+    for _ in range(2):  # a replayed batch changes nothing
+        merge_documents(spark.createDataFrame([(2, 2, "c"), (3, 0, "old"), (None, 9, "x")], schema), table, "k", ["at"])
+    rows = {r["k"]: r["v"] for r in read_documents(spark, table).collect()}
+    assert rows == {**dict.fromkeys(range(40), "a"), 2: "c"}
+    left = {(r, f) for r, _, fs in os.walk(table) for f in fs if f.endswith(".parquet")}
+    assert len({r for r, _ in files - left}) <= 2

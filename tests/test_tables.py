@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopscore.plans.retail import curation
 from shopscore.plans.retail.lines import current_lines
-from shopscore.sources.sinks import read_current, read_pointer, write_version
+from shopscore.sources.sinks import replace_table
 from shopscore.sources.tables import RETAIL_TXN, read_table
 
 
@@ -35,21 +35,39 @@ def test_merge_equals_curating_everything(spark, sf001):
         assert _rows(merged) == _rows(full)
 
 
-def test_incremental_runs_commit_high_water_mark(spark, sf0001, scratch):
+def _files(folder):
+    return {os.path.join(r, f) for r, _, fs in os.walk(folder) for f in fs if f.endswith(".parquet")}
+
+
+def test_increments_rewrite_only_the_years_they_touch(spark, sf001, scratch):
+    raw = read_table(spark, sf001, "retail_txn")
     table = os.path.join(scratch, "sales")
-    first = curation.run_increment(spark, sf0001, table)
-    again = curation.run_increment(spark, sf0001, table)
-    assert first["high_water_mark"] and again == read_pointer(spark, table)
-    raw = read_table(spark, sf0001, "retail_txn")
-    want = curation.curate_retail_txn(raw).select(*curation.CURATED_COLUMNS)
-    assert _rows(read_current(spark, table).select(*curation.CURATED_COLUMNS)) == _rows(want)
+    first = raw.where("ingested_at < '2025-03-01'")
+    assert len(curation.run_increment(spark, first, table)) == 7
+    assert _rows(curation.read_sales(spark, table)) == _rows(curation.curate_retail_txn(first))
+    before = _files(table)
+    late = raw.where("ingested_at < '2025-03-01' or (ingested_at < '2025-06-01' and order_year >= 2024)")
+    assert curation.run_increment(spark, late, table) == [2024, 2025]
+    assert all("order_year=2024" in f or "order_year=2025" in f for f in before - _files(table))
+    assert _rows(curation.read_sales(spark, table)) == _rows(curation.curate_retail_txn(late))
+    assert curation.run_increment(spark, late, table) == []
+
+
+def test_a_year_that_loses_its_last_line_is_emptied(spark, sf0001, scratch):
+    row = read_table(spark, sf0001, "retail_txn").where("quantity = '2' and order_year = 2023").limit(1)
+    table = os.path.join(scratch, "sales")
+    curation.run_increment(spark, row, table)
+    moved = row.selectExpr("* except (order_year, ingested_at)", "2024 AS order_year",
+                           "ingested_at + interval 1 day AS ingested_at").select(*row.columns)
+    assert curation.run_increment(spark, moved, table) == [2023, 2024]
+    assert [r["order_year"] for r in curation.read_sales(spark, table).collect()] == [2024]
 
 
-def test_write_curated_partitions_and_quarantine(spark, sf0001, scratch):
+def test_curating_writes_both_tables(spark, sf0001):
     raw = read_table(spark, sf0001, "retail_txn")
-    rec = curation.write_curated(raw, os.path.join(scratch, "t"), os.path.join(scratch, "q"))
-    assert os.path.isdir(os.path.join(scratch, "t", rec["version"], "order_year=2025"))
-    assert read_current(spark, os.path.join(scratch, "q")).count() == curation.quarantined_lines(raw).count()
+    sales = curation.write_curated(raw, "sales_test")
+    assert _rows(sales) == _rows(curation.curate_retail_txn(raw)) == _rows(spark.table("sales_test"))
+    assert _rows(spark.table("sales_test_quarantine")) == _rows(curation.quarantined_lines(raw))
 
 
 def test_csv_export_round_trip(spark, sf0001, scratch):
@@ -106,13 +124,10 @@ def test_repeat_report_matches_pandas(spark, sf001):
     assert got == want
 
 
-def test_versions_are_immutable(spark, scratch):
-    table = os.path.join(scratch, "v")
-    a = write_version(spark.range(3), table)
-    b = write_version(spark.range(5), table)
-    assert (a["number"], b["number"]) == (1, 2)
-    assert read_current(spark, table).count() == 5
-    assert spark.read.parquet(os.path.join(table, a["version"])).count() == 3
+def test_readers_of_a_replaced_table_finish_undisturbed(spark):
+    old = replace_table(spark.range(3), "replaced_test")
+    replace_table(spark.range(5), "replaced_test")
+    assert (old.count(), spark.table("replaced_test").count()) == (3, 5)
 
 
 def test_reading_pins_utc(spark, sf0001):
@@ -125,12 +140,11 @@ def test_reading_pins_utc(spark, sf0001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_dashboards_over_materialised_lines(spark, sf001, scratch):
+def test_dashboards_over_materialised_lines(spark, sf001):
     from shopscore.plans.retail import customers, executive, lines, trends
 
     raw = read_table(spark, sf001, "retail_txn")
-    lines.write_current_lines(raw, os.path.join(scratch, "lines"))
-    stored = lines.read_current_lines(spark, os.path.join(scratch, "lines"))
+    stored = lines.write_current_lines(raw, "lines_test")
     fresh = lines.current_lines(raw)
     from tests.compare import _close, _key
 
