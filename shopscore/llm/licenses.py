@@ -21,18 +21,23 @@ from pyspark.sql.types import StructType
 
 from shopscore.session import cut_lineage
 
-#: Notices by which each licence is recognised.
+#: Notices by which each family of licences is recognised.
 NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it under the terms of the GNU General Public License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("GPL", "This work is licensed under the GNU General Public License, version 3"),
+    ("GPL", "This program is free software: you can redistribute it under the terms of the GNU General Public License"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("MPL", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("CC", "Licensed under CC BY-NC 4.0"),
+    ("CC", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 )
+#: How a denial goes on that names the family: "not released under the MIT License".
+FAMILY_WORDS = {"Apache": "apache", "MIT": "mit", "GPL": "gnu|gpl", "BSD": "bsd", "MPL": "mozilla|mpl", "CC": "cc|creative"}
+#: Elements of Creative Commons licences, in the order of their names.
+CC_ELEMENTS = {"noncommercial": "NC", "nc": "NC", "noderivatives": "ND", "noderivs": "ND", "nd": "ND", "sharealike": "SA", "sa": "SA"}
+GNU_KINDS = {"affero ": "AGPL", "lesser ": "LGPL", "library ": "LGPL", None: "GPL"}
 TERM = re.compile(r"[a-z0-9]+(?:[.][0-9]+)*")
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 
@@ -57,6 +62,34 @@ def reserves_rights(text: str | None) -> bool:
     return RESERVED_WORDS[-1] in text and f" {' '.join(RESERVED_WORDS)} " in f" {' '.join(TERM.findall(text))} "
 
 
+def exact_name(family: str, text: str) -> str | None:
+    """The licence of a family that a text names, from the words that tell its members apart.
+
+    The first mention decides, as licences name others further down. Without a
+    version the family's name stands alone; a text that denies the licence has none.
+    """
+    words = " ".join(TERM.findall(text.lower()))
+    if re.search(rf"\b(not|never) ([a-z]+ )?under (the |an? )?({FAMILY_WORDS[family]})\b", words):
+        return None
+    if family == "MIT":
+        return "MIT"
+    if family == "BSD":
+        if "advertising materials" in words:
+            return "BSD-4-Clause"
+        two = "redistributions in binary form" in words and "neither the name" not in words
+        return "BSD-2-Clause" if two else "BSD-3-Clause"
+    if family == "CC":
+        plain = words.replace("non commercial", "nc").replace("share alike", "sa").replace("no derivatives", "nd")
+        found = re.search(rf"\b(?:attribution|by)((?: (?:{'|'.join(CC_ELEMENTS)}))*)(?: (\d\.\d))?\b", plain)
+        elements = {CC_ELEMENTS[e] for e in found[1].split()} if found else set()
+        return "-".join(["CC-BY", *sorted(elements), *([found[2]] if found and found[2] else [])])
+    mention = re.search({"Apache": r"\bapache\b()", "MPL": r"\bmozilla public\b()",
+                         "GPL": r"\bgnu (affero |lesser |library )?general public\b"}[family], words)
+    name = GNU_KINDS[mention[1] if mention else None] if family == "GPL" else family
+    version = re.search(r"\b(?:version|v|license) ?(\d(?:\.\d)?)\b", words[mention.start() if mention else 0:])
+    return f"{name}-{version[1] if '.' in version[1] else version[1] + '.0'}" if version else name
+
+
 class NoticeMatcher:
     """Closest notice for a text by TF-IDF cosine with its passages.
 
@@ -146,12 +179,16 @@ def _closest_notices(files: DataFrame, kept: list[Column | str], min_similarity:
     matcher = NoticeMatcher({r["term"]: r["files_with"] for r in counts.where("term is not null").where(common).collect()},
                             total, min_similarity)
 
-    kind = StructType.fromDDL(f"best {BEST}, open {OPEN}, reserved boolean")
+    kind = StructType.fromDDL(f"best {BEST}, open {OPEN}, reserved boolean, names map<string,string>")
     arrow_kind = to_arrow_type(kind)
 
     @F.arrow_udf(kind)
     def match(texts: pa.Array) -> pa.Array:
-        found = [(*matcher.closest(t), reserves_rights(t)) for t in texts.to_pylist()]
+        found = []
+        for text in texts.to_pylist():
+            best, others = matcher.closest(text)
+            families = {f["license"] for f in ([best] if best else []) + others}
+            found.append((best, others, reserves_rights(text), [(f, exact_name(f, text)) for f in families]))
         return pa.array([dict(zip(kind.names, f, strict=True)) for f in found], arrow_kind)
 
     scanned = cut_lineage(files.select(*kept, F.monotonically_increasing_id().alias("_row"), match("text").alias("_found")))
@@ -167,8 +204,12 @@ def _closest_notices(files: DataFrame, kept: list[Column | str], min_similarity:
               .groupBy("_row").agg(F.max("_joined").alias("_joined")))
     reserved = F.when(F.col("_found.reserved"), F.struct(
         F.lit(1.0).alias("similarity"), F.lit(-len(NOTICES)).alias("place"), F.lit(RESERVED).alias("license")))
-    return cut_lineage(scanned.join(joined, "_row", "left").withColumn(
-        "_own", F.coalesce(F.greatest("_found.best", "_joined"), reserved)).drop("_row", "_found", "_joined"))
+    best = F.greatest("_found.best", "_joined")
+    name = F.element_at("_found.names", best["license"])
+    named = F.when(name.isNotNull(), F.struct(best["similarity"].alias("similarity"), best["place"].alias("place"),
+                                              name.alias("license")))
+    return cut_lineage(scanned.join(joined, "_row", "left").withColumn("_own", F.coalesce(named, reserved)).drop(
+        "_row", "_found", "_joined"))
 
 
 def _directory(path: Column) -> Column:

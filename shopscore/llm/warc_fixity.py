@@ -16,6 +16,7 @@ from shopscore.session import cut_lineage
 #: Bytes covered by a node on each level within a file; the last covers any file.
 RANGES = (1 << 16, 1 << 20, 1 << 24, 1 << 50)
 FILE_GROUPS = 256
+UNNUMBERED_FILES = 1024
 
 
 def archive_pages(pages: DataFrame, pages_per_file: int = 1024) -> DataFrame:
@@ -23,17 +24,23 @@ def archive_pages(pages: DataFrame, pages_per_file: int = 1024) -> DataFrame:
 
     Returns ``file``, ``offset``, ``record_id`` and ``record`` (the bytes).
     Pages with neighbouring ids share a file. A null page is an empty record;
-    pages without an id go to a file of their own.
+    pages without an id are spread over some files of their own.
     """
     body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     head = F.concat(F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"),
                     F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">\r\nWARC-Target-URI: "),
                     F.coalesce("url", F.lit("")), F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
                     F.length(body).cast("string"), F.lit("\r\n\r\n"))
-    number = F.coalesce(F.floor(F.col("page_id") / pages_per_file).cast("string"), F.lit("other"))
+    number = F.coalesce(F.floor(F.col("page_id") / pages_per_file).cast("string"), F.concat(
+        F.lit("other-"), F.pmod(F.xxhash64("url", "html"), F.lit(UNNUMBERED_FILES)).cast("string")))
     records = pages.select(F.concat(F.lit("pages-"), number, F.lit(".warc")).alias("file"),
                            F.col("page_id").alias("record_id"),
                            F.concat(F.encode(head, "UTF-8"), body, F.encode(F.lit("\r\n\r\n"), "UTF-8")).alias("record"))
+    return lay_out(records)
+
+
+def lay_out(records: DataFrame) -> DataFrame:
+    """``records`` (``file``, ``record_id``, ``record``) with their ``offset``, one after the other in each file."""
     size = F.length("record").cast("long")
     before = Window.partitionBy("file").orderBy("record_id", "record").rowsBetween(Window.unboundedPreceding, 0)
     return records.select("file", (F.sum(size).over(before) - size).alias("offset"), "record_id", "record")
@@ -72,30 +79,42 @@ def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
 
     Returns ``file``, ``offset``, ``record_id`` and ``damage``: ``changed``,
     ``missing`` (from the replica) or ``extra``. Equal replicas, empty ones
-    included, give an empty result. Repeated records at one offset are compared
-    as a set.
+    included, give an empty result. Below a differing range, records are
+    matched by id and content, so those that only moved, because one before
+    them was lost, are not damaged. Records without an id are told apart by
+    their offset.
     """
     ours, theirs = fixity_tree(original), fixity_tree(replica)
     steps = [1, *[w // v for w, v in zip(RANGES, (1, *RANGES), strict=False)]]
-    suspects = None
-    for level in range(len(ours) - 1, -1, -1):
-        sides = []
-        for tree, name in ((ours, "ours"), (theirs, "theirs")):
-            nodes = tree[level].withColumnRenamed("hash", name)
-            if suspects is not None:
-                if level == len(ours) - 2:
-                    parent = [F.lit("").alias("_file"), F.lit(0).cast("long").alias("_at")]
-                elif level == len(ours) - 3:
-                    parent = [F.lit("").alias("_file"), F.pmod(F.xxhash64("file"), F.lit(FILE_GROUPS)).alias("_at")]
-                else:
-                    parent = [F.col("file").alias("_file"), F.floor(F.col("at") / steps[level + 1]).alias("_at")]
-                nodes = nodes.select("*", *parent).join(suspects, ["_file", "_at"], "left_semi").drop("_file", "_at")
-            sides.append(nodes)
-        if level:
-            suspects = sides[0].join(sides[1], ["file", "at"], "full").where(
-                ~F.col("ours").eqNullSafe(F.col("theirs"))).select(F.col("file").alias("_file"), F.col("at").alias("_at"))
-    a, b = sides[0], sides[1].withColumnRenamed("record_id", "their_id")
-    damage = F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "extra").otherwise("changed")
-    return a.join(b, ["file", "at"], "full").where(~F.col("ours").eqNullSafe(F.col("theirs"))).select(
-        "file", F.col("at").alias("offset"), F.coalesce("record_id", "their_id").alias("record_id"),
-        damage.alias("damage"))
+    top = len(ours) - 1
+    suspects = _differing(ours[top], theirs[top])
+    for level in range(top - 1, 0, -1):
+        if suspects.isEmpty():
+            break
+        suspects = _differing(*(_below(tree[level], suspects, level, top, steps) for tree in (ours, theirs)))
+    a, b = (_below(tree[0], suspects, 0, top, steps).withColumn("side", F.lit(side)) for tree, side in ((ours, 1), (theirs, -1)))
+    own_place = F.when(F.col("record_id").isNull(), F.col("at")).alias("place")
+    unmatched = a.unionByName(b).groupBy("file", "record_id", own_place, "hash").agg(
+        F.sum("side").alias("surplus"), F.min("at").alias("at")).where("surplus <> 0")
+    lost, added = F.max(F.col("surplus") > 0), F.max(F.col("surplus") < 0)
+    return unmatched.groupBy("file", "record_id", "place").agg(
+        F.coalesce(F.min(F.when(F.col("surplus") > 0, F.col("at"))), F.min("at")).alias("offset"),
+        F.when(lost & added, "changed").when(lost, "missing").otherwise("extra").alias("damage")).select(
+        "file", "offset", "record_id", "damage")
+
+
+def _differing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Places of the nodes in which two levels differ, written so that each level is compared once."""
+    return cut_lineage(ours.join(theirs.withColumnRenamed("hash", "other"), ["file", "at"], "full").where(
+        ~F.col("hash").eqNullSafe(F.col("other"))).select(F.col("file").alias("_file"), F.col("at").alias("_at")))
+
+
+def _below(nodes: DataFrame, suspects: DataFrame, level: int, top: int, steps: list[int]) -> DataFrame:
+    """The nodes of a level whose parents are among the suspects."""
+    if level == top - 1:
+        parent = [F.lit("").alias("_file"), F.lit(0).cast("long").alias("_at")]
+    elif level == top - 2:
+        parent = [F.lit("").alias("_file"), F.pmod(F.xxhash64("file"), F.lit(FILE_GROUPS)).alias("_at")]
+    else:
+        parent = [F.col("file").alias("_file"), F.floor(F.col("at") / steps[level + 1]).alias("_at")]
+    return nodes.select("*", *parent).join(suspects, ["_file", "_at"], "left_semi").drop("_file", "_at")

@@ -201,6 +201,11 @@ def test_audit_names_the_damaged_records(spark):
         F.col("record_id") == 7, F.encode(F.lit("?"), "UTF-8")).otherwise(F.col("record")))
     found = warc_fixity.audit_replicas(records, damaged).collect()
     assert {(r["record_id"], r["damage"]) for r in found} == {(7, "changed"), (250, "missing")}
+    # Laid out anew, all later records of the two files have moved.
+    moved = warc_fixity.audit_replicas(records, warc_fixity.lay_out(damaged.drop("offset"))).collect()
+    assert {(r["record_id"], r["damage"]) for r in moved} == {(7, "changed"), (250, "missing")} and len(moved) == 2
+    back = warc_fixity.audit_replicas(warc_fixity.lay_out(damaged.drop("offset")), records).collect()
+    assert {(r["record_id"], r["damage"]) for r in back} == {(7, "changed"), (250, "extra")}
     assert warc_fixity.audit_replicas(records, records).count() == 0
 
 
@@ -275,3 +280,25 @@ def test_mixed_corpus_has_the_planned_words(spark):
     mixed = mixing.take_mix(docs, rows_per_shard=40)
     assert mixed.columns == docs.columns
     assert mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == plan
+
+
+@pytest.mark.parametrize(("notice", "name"), [
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License", "CC-BY-4.0"),
+    ("Licensed under CC BY-ND 4.0", "CC-BY-ND-4.0"), ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+    ("Licensed under CC BY-NC-SA 3.0", "CC-BY-NC-SA-3.0"),
+    ("This program is free software; you can redistribute it under the terms of the GNU General Public License as "
+     "published by the Free Software Foundation; either version 2 of the License, or any later version", "GPL-2.0"),
+    ("This library is free software; you can redistribute it under the terms of the GNU Lesser General Public License; "
+     "either version 2.1 of the License, or any later version", "LGPL-2.1"),
+    ("This program is free software: you can redistribute it under the terms of the GNU Affero General Public License, "
+     "version 3", "AGPL-3.0"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted. 1. Redistributions "
+     "of source code must retain the notice. 2. Redistributions in binary form must reproduce it.", "BSD-2-Clause"),
+    ("Licensed under the Apache License, Version 1.1", "Apache-1.1"), ("This is not released under the MIT License", None),
+])
+def test_variants_get_their_own_name(notice, name):
+    best, others = licenses.NoticeMatcher({}, 1000, 0.6).closest(notice)
+    families = {f["license"] for f in ([best] if best else []) + others}
+    assert {licenses.exact_name(f, notice) for f in families} == {name}
