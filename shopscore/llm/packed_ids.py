@@ -20,7 +20,7 @@ import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ BLOCKS = ("part int, block int, first long, doc_ids array<long>, lengths array<i
 PLAIN_WORD = r"^(?P<stem>[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}]+)(?P<tail>[!-&(-/:-@\[-`{-~]*)$"
 #: Words kept per worker process, and bytes of text tokenized at once.
 KNOWN_WORDS = 1 << 19
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 21
 #: What a tokenizer must do to text before its model for the ids of a text to be those of its words.
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -80,18 +80,19 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._keep({})
-
-    def _keep(self, words: dict[str, list[int]]) -> None:
-        """Start the store anew with ``words`` and their ids."""
-        self.places = {word: i for i, word in enumerate(words)}
-        self.ids = array("I", chain.from_iterable(words.values()))
-        self.ends = array("q", [0, *accumulate(map(len, words.values()))])
+        self.places: dict[str, int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
         self.again = np.zeros(2 * KNOWN_WORDS, bool)
 
     def _forget(self) -> None:
         """Drop the words that occurred in one slice only."""
-        self._keep({word: self._known(i) for word, i in self.places.items() if self.again[i]})
+        ends, keep = np.array(self.ends), self.again[:len(self.places)]
+        keep = np.pad(keep, (0, len(self.places) - len(keep)))
+        sizes = np.diff(ends)
+        self.ids = array("I", np.array(self.ids)[np.repeat(keep, sizes)].tobytes())
+        self.ends = array("q", np.concatenate([[0], np.cumsum(sizes[keep])]).astype(np.int64).tobytes())
+        self.places = {word: i for i, word in enumerate(compress(self.places, keep.tolist()))}
+        self.again[:] = False
 
     def _known(self, place: int) -> array:
         return self.ids[self.ends[place]:self.ends[place + 1]]
