@@ -16,6 +16,7 @@ from shopscore.llm.mixing import take_mix
 from shopscore.llm.packed_ids import packed_ids
 from shopscore.llm.quality import keep_good
 from shopscore.llm.simhash import keep_one_per_group
+from shopscore.llm.text import small_batches
 from shopscore.session import checkpoint_root
 from shopscore.sources.tables import read_table
 
@@ -59,6 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = f"{checkpoint_root(spark).rstrip('/')}/corpus/{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        with small_batches(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

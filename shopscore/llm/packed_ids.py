@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopscore.llm.text import pieces
+from shopscore.llm.text import pieces, small_batches
 from shopscore.session import checkpoint_root
 from shopscore.sources.tables import read_table
 
@@ -227,7 +227,8 @@ def write_packed(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
                               ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())),
                               ("width", pa.int32()), ("packed", pa.binary())])
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(blocks, BLOCKS).write.parquet(folder)
+    with small_batches(docs.sparkSession):
+        ordered.mapInArrow(blocks, BLOCKS).write.parquet(folder)
 
 
 def read_packed(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,7 +246,8 @@ def read_packed(spark: SparkSession, folder: str) -> DataFrame:
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 ends = np.cumsum(row["lengths"])
                 starts = ends - row["lengths"]
                 ids = unpack(row["packed"], row["width"], 0, int(ends[-1]))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: A word is a run of characters other than the ASCII white space.
@@ -37,3 +38,19 @@ def pieces(texts: pa.Array, max_bytes: int = 1 << 21) -> Iterator[pa.Array]:
     for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)], strict=True):
         if stop > start:
             yield texts.slice(start, stop - start)
+
+
+@contextmanager
+def small_batches(spark: SparkSession, max_bytes: int = 1 << 22) -> Iterator[None]:
+    """Pass rows to Python in batches of about ``max_bytes`` for the jobs that run inside the block.
+
+    Spark's default is 10,000 rows or 64 MB a batch. The executor and its Python worker each hold
+    several copies of one, and keep that memory for later batches.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(max_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -4,11 +4,12 @@ import hashlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shopscore.llm import (chat_format, decontaminate, exact_topk, licenses, mixing, packed_ids, quality, ring_shards,
-                           simhash, warc_fixity)
+                           simhash, text, warc_fixity)
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -302,3 +303,18 @@ def test_variants_get_their_own_name(notice, name):
     best, others = licenses.NoticeMatcher({}, 1000, 0.6).closest(notice)
     families = {f["license"] for f in ([best] if best else []) + others}
     assert {licenses.exact_name(f, notice) for f in families} == {name}
+
+
+def test_small_batches_bound_what_python_receives(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    texts = spark.range(0, 1000, 1, 1).select(F.repeat(F.lit("x"), 1000).alias("text"))
+
+    def count(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    with text.small_batches(spark, 100_000):
+        sizes = [r["n"] for r in texts.mapInArrow(count, "n long").collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 200
+    assert spark.conf.get(name) == before
