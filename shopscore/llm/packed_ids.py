@@ -20,7 +20,7 @@ import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, compress
+from itertools import chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -211,7 +211,8 @@ def write_packed(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
             doc_ids = iter(batch.column("doc_id").to_pylist())
             for some in pieces(batch.column("text"), PIECE_BYTES):
                 sizes, flat = tokenizer.encode(some)
-                for doc_id, size, end in zip(doc_ids, sizes.tolist(), np.cumsum(sizes).tolist()):
+                own_ids = islice(doc_ids, len(some))
+                for doc_id, size, end in zip(own_ids, sizes.tolist(), np.cumsum(sizes).tolist(), strict=True):
                     ids.append(doc_id)
                     lengths.append(size + 1)
                     runs += [flat[end - size:end], np.array([end_id], np.uint32)]

@@ -1,12 +1,15 @@
 """Corpus operators on small tables with odd rows, against brute force or exact round trips."""
 
 import hashlib
+import os
+import zlib
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shopscore.llm import (chat_format, decontaminate, exact_topk, licenses, mixing, packed_ids, quality, ring_shards,
                            simhash, text, warc_fixity)
@@ -318,3 +321,17 @@ def test_small_batches_bound_what_python_receives(spark):
         sizes = [r["n"] for r in texts.mapInArrow(count, "n long").collect()]
     assert sum(sizes) == 1000 and max(sizes) <= 200
     assert spark.conf.get(name) == before
+
+
+def test_packed_ids_belong_to_their_documents_across_pieces(spark, monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        plain = Tokenizer.from_str(file.read())
+    monkeypatch.setattr(packed_ids, "PIECE_BYTES", 200)
+    texts = [f"word number {i} " * (i % 9) for i in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    want, start = [], 0
+    for i, value in enumerate(texts):
+        ids = np.array([*plain.encode(value, add_special_tokens=False).ids, 2], "<u4")
+        want.append((i, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    assert sorted(map(tuple, packed_ids.packed_ids(docs).collect())) == want
