@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from shopscore.plans.retail import curation
@@ -63,6 +64,12 @@ def test_a_year_that_loses_its_last_line_is_emptied(spark, sf0001, scratch):
     assert [r["order_year"] for r in curation.read_sales(spark, table).collect()] == [2024]
 
 
+def _plan(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
 def test_curating_writes_both_tables(spark, sf0001):
     raw = read_table(spark, sf0001, "retail_txn")
     sales = curation.write_curated(raw, "sales_test")
@@ -167,3 +174,12 @@ def test_dashboard_scan_reads_only_needed_columns(spark, sf0001):
     plan = executive.state_revenue_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     schemas = [line for line in plan.split("\n") if "ReadSchema" in line or "FileScan" in line]
     assert schemas and all("product_name" not in s and "delivery_days" not in s for s in schemas)
+
+
+def _sorts_before_the_shuffle(df, capsys):
+    return "Sort" in _plan(df, capsys).rsplit("Exchange ", 1)[1]
+
+
+@pytest.mark.parametrize("rows", [curation.quarantined_lines])
+def test_no_input_split_is_sorted(spark, sf0001, capsys, rows):
+    assert not _sorts_before_the_shuffle(rows(read_table(spark, sf0001, "retail_txn")), capsys)
