@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopscore.functions.text import is_returned_lenient, order_result, text_number, whole_number
-from shopscore.plans.retail.lines import (CURRENT_LINES_CTE, current_lines_all_columns, pct, sql_number,
+from shopscore.plans.retail.lines import (CURRENT_LINES_CTE, current_lines, current_lines_all_columns, pct, sql_number,
                                           write_current_lines)
 from shopscore.session import checkpoint_root, cut_lineage
 from shopscore.sources.sinks import (path_exists, read_csv, read_partitions, replace_partitions, replace_table,
                                      table_folder, write_csv)
 from shopscore.sources.tables import RETAIL_TXN, read_table
 
+#: So many transaction ids, some 100 MB in memory, are sent to every task of a join.
+BROADCAST_IDS = 1_000_000
+
 CURATED_COLUMNS = [
     "transaction_id", "order_date", "order_year", "customer_id", "customer_state", "customer_city",
     "customer_tier", "category", "subcategory", "brand", "product_name", "quantity", "final_amount_inr",
@@ -78,7 +81,7 @@ def merge_lines(existing: DataFrame | None, new_raw: DataFrame) -> DataFrame:
     version itself is quarantined (it then leaves the table), so the result
     equals curating every landed row at once.
     """
-    fresh = clean_lines(current_lines_all_columns(new_raw))
+    fresh = clean_lines(new_raw)
     both = fresh if existing is None else existing.select(*CURATED_COLUMNS).unionByName(fresh)
     merged = current_lines_all_columns(both)
     return merged.where(_quarantine_reason().isNull())
@@ -116,27 +119,39 @@ def read_sales(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return None if stored is None else stored.select(*CURATED_COLUMNS)
 
 
+def _few(ids: DataFrame) -> DataFrame:
+    """Checkpointed ids, sent to every task if they are few: a join then leaves the sales table's rows where they are."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def run_increment(spark: SparkSession, raw: DataFrame, table_dir: str) -> list[int]:
     """Merge the landed lines loaded since the last run into the sales table and return the order years rewritten.
 
     Only rows with ``ingested_at`` above the mark are read (the filter reaches
     the Parquet scan). Years that neither get a line nor lose one keep their
-    files. The new mark is added after the lines are stored, so a run that was
-    cut short merges the same lines again, which changes nothing.
+    files; in the others, only stored lines that were sent again are compared
+    with the new ones. The new mark is added after the lines are stored, so a
+    run that was cut short merges the same lines again, which changes nothing.
     """
     folder, marks = sales_folders(table_dir)
     mark, stored = merged_up_to(spark, table_dir), read_sales(spark, table_dir)
     new = raw if mark is None else raw.where(F.col("ingested_at") > F.timestamp_micros(F.lit(mark)))
-    fresh = cut_lineage(current_lines_all_columns(new))
-    newest = fresh.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+    loads = new.groupBy("order_year").agg(F.max(F.unix_micros("ingested_at"))).collect()
+    newest = max((r[1] for r in loads if r[1] is not None), default=None)
     if newest is None:
         return []
-    years = fresh.select("order_year")
-    if stored is not None:
-        years = years.union(stored.join(fresh, "transaction_id", "left_semi").select("order_year"))
-    touched = sorted(r[0] for r in years.distinct().collect())
-    existing = None if stored is None else stored.where(F.col("order_year").isin(touched))
-    replace_partitions(merge_lines(existing, fresh), folder, "order_year", touched)
+    if stored is None:
+        touched, kept, merged = sorted(r[0] for r in loads), None, merge_lines(None, new)
+    else:
+        sent = _few(cut_lineage(new.select(F.col("transaction_id").alias("_sent")).distinct()))
+        again = F.col("transaction_id").eqNullSafe(F.col("_sent"))
+        resent = cut_lineage(stored.join(sent, again, "left_semi"))
+        years = current_lines(new.select("transaction_id", "order_year", "ingested_at")).select("order_year")
+        touched = sorted(r[0] for r in years.union(resent.select("order_year")).distinct().collect())
+        ids = _few(resent.select(F.col("transaction_id").alias("_sent")))
+        kept = stored.where(F.col("order_year").isin(touched)).join(ids, again, "left_anti")
+        merged = merge_lines(resent, new)
+    replace_partitions(merged if kept is None else kept.unionByName(merged), folder, "order_year", touched)
     spark.range(1).select(F.lit(newest).alias("ingested_at")).write.mode("append").parquet(marks)
     return touched
 

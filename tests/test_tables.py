@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopscore.plans.retail import curation
 from shopscore.plans.retail.lines import current_lines
+from shopscore.session import cut_lineage
 from shopscore.sources.sinks import replace_table
 from shopscore.sources.tables import RETAIL_TXN, read_table
 
@@ -70,6 +71,29 @@ def _plan(df, capsys):
     return capsys.readouterr().out
 
 
+def test_a_merge_deals_lines_out_once(spark, sf0001, capsys):
+    raw = read_table(spark, sf0001, "retail_txn")
+    stored = cut_lineage(curation.curate_retail_txn(raw.where("order_year < 2023")))
+    assert _plan(curation.merge_lines(stored, raw), capsys).count("Exchange ") == 1
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 1000])
+def test_only_lines_sent_again_change_in_a_stored_year(spark, sf0001, scratch, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(curation, "BROADCAST_IDS", broadcast_ids)
+    first = cut_lineage(read_table(spark, sf0001, "retail_txn").where("order_year = 2023 and quantity = '2'"))
+    table = os.path.join(scratch, "sales")
+    curation.run_increment(spark, first, table)
+    ids = [r[0] for r in first.select("transaction_id").distinct().orderBy("transaction_id").limit(2).collect()]
+    later = first.where(F.col("transaction_id").isin(ids)).withColumn(
+        "ingested_at", F.expr("ingested_at + interval 3 years")).withColumn(
+        "quantity", F.when(F.col("transaction_id") == ids[0], "0").otherwise("7"))
+    assert curation.run_increment(spark, later, table) == [2023]
+    both = first.unionByName(later)
+    sales = _rows(curation.read_sales(spark, table))
+    assert sales == _rows(curation.curate_retail_txn(both))
+    assert len(sales) == first.select("transaction_id").distinct().count() - 1
+
+
 def test_curating_writes_both_tables(spark, sf0001):
     raw = read_table(spark, sf0001, "retail_txn")
     sales = curation.write_curated(raw, "sales_test")
