@@ -204,6 +204,7 @@ def _sorts_before_the_shuffle(df, capsys):
     return "Sort" in _plan(df, capsys).rsplit("Exchange ", 1)[1]
 
 
-@pytest.mark.parametrize("rows", [curation.quarantined_lines, curation.export_retail_csv])
+@pytest.mark.parametrize("rows", [curation.quarantined_lines, curation.export_retail_csv,
+                                  curation.curate_retail_txn])
 def test_no_input_split_is_sorted(spark, sf0001, capsys, rows):
     assert not _sorts_before_the_shuffle(rows(read_table(spark, sf0001, "retail_txn")), capsys)
