@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopscore.functions.text import norm_status
 from shopscore.operators.dedup import latest_version
-from shopscore.plans.retail.lines import last_years, lines_job, pct, quantity_num, read_lines, read_stock, retail_sql, sql_number
+from shopscore.plans.retail.lines import last_years, lines_job as _job, pct, quantity_num, read_lines, read_stock, retail_sql, sql_number
 from shopscore.session import cut_lineage
 from shopscore.sources.tables import read_table
 
@@ -160,8 +160,8 @@ def revenue_restatement_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue_restatement(read_table(spark, base_dir, "retail_txn"))
 
 
-price_elasticity_job = lines_job(price_elasticity)
-churn_prediction_job = lines_job(churn_prediction)
+price_elasticity_job = _job(price_elasticity)
+churn_prediction_job = _job(churn_prediction)
 
 
 # Reference SQL (DuckDB dialect) used by the tests as an independent statement of each query.
